@@ -1,0 +1,17 @@
+"""Session queries against their reference SQL, on regular and odd tables."""
+
+import pytest
+
+from editpulse.plans import sessions as plans
+from editpulse.plans import sql
+from tests.compare import assert_same_rows
+
+QUERIES = ["session_summary"]
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, name, scale, request):
+    tables = request.getfixturevalue("sf001" if scale == "sf0.01" else "odd")
+    df = getattr(plans, name)(spark, tables)
+    assert assert_same_rows(df, sql.load(name), tables) > 0
