@@ -39,6 +39,19 @@ def large_list_channels(channels: DataFrame) -> DataFrame:
     return channels.where(F.col("large_list")).select("channel").distinct()
 
 
+def bounded_channel_list(channel_names: DataFrame, limit: int = MAX_INLINE_CHANNELS):
+    """The distinct non-null ``channel`` values, or None if there are more than ``limit``.
+
+    At most ``limit + 1`` rows reach the driver whatever the table's size.
+    """
+    rows = (channel_names.select("channel").where(F.col("channel").isNotNull())
+            .limit(limit + 1).collect())
+    names = sorted({r[0] for r in rows})
+    if len(rows) > limit:
+        return None
+    return names
+
+
 def keep_channels(edits: DataFrame, channel_names: DataFrame) -> DataFrame:
     """Keep edits whose channel is one of ``channel_names.channel``.
 
@@ -47,8 +60,17 @@ def keep_channels(edits: DataFrame, channel_names: DataFrame) -> DataFrame:
     lookup longer than :data:`MAX_INLINE_CHANNELS` falls back to a semi join
     that Spark plans by the measured size of each side.
     """
-    names = channel_names.select("channel").where(F.col("channel").isNotNull())
-    rows = names.distinct().limit(MAX_INLINE_CHANNELS + 1).collect()
-    if len(rows) <= MAX_INLINE_CHANNELS:
-        return edits.where(F.col("channel").isin([r[0] for r in rows]))
-    return edits.join(names, on="channel", how="left_semi")
+    names = bounded_channel_list(channel_names)
+    if names is not None:
+        return edits.where(F.col("channel").isin(names))
+    return edits.join(channel_names.select("channel").distinct(), on="channel", how="left_semi")
+
+
+def flag_known_channels(edits: DataFrame, channel_names: DataFrame, out: str = "_known") -> DataFrame:
+    """Add boolean ``out``: whether the edit's channel appears in ``channel_names``."""
+    names = bounded_channel_list(channel_names)
+    if names is not None:
+        return edits.withColumn(out, F.coalesce(F.col("channel").isin(names), F.lit(False)))
+    known = channel_names.select("channel").distinct().withColumn(out, F.lit(True))
+    return (edits.join(known, on="channel", how="left")
+            .withColumn(out, F.coalesce(F.col(out), F.lit(False))))

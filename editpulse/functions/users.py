@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: One decimal number 0..255 (no sign, no spaces).
-_OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
+#: One decimal number 0..255 of one to three digits (no sign, no spaces).
+_OCTET = r"(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 #: Four such numbers joined by dots and nothing else.
 IPV4_PATTERN = rf"\A{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"

@@ -44,11 +44,12 @@ def gap_ms(gap_minutes: int) -> int:
 
 
 def session_cells(edits: DataFrame, width_ms: int, keys: Sequence[str] = ("user",),
-                  time_col: str = "ts_ms", bytes_col: str = "byte_diff",
+                  time_col: str = "ts_ms", bytes_col: str | None = "byte_diff",
                   last_arrival: bool = False, channel_set: bool = False) -> DataFrame:
     """Collapse edits to one row per key and time cell of ``width_ms``.
 
-    Columns: keys, ``_cell``, ``first_ms``, ``last_ms``, ``edits``, ``bytes``;
+    Columns: keys, ``_cell``, ``first_ms``, ``last_ms``, ``edits``, and
+    ``bytes`` unless ``bytes_col`` is None;
     with ``last_arrival`` also ``last_seq`` and ``last_seq_ms``, the largest
     ``seq`` in the cell and its event time; with ``channel_set`` also
     ``channels``, the distinct channels of the cell.  Rows with a null time
@@ -58,8 +59,9 @@ def session_cells(edits: DataFrame, width_ms: int, keys: Sequence[str] = ("user"
         F.min(time_col).alias("first_ms"),
         F.max(time_col).alias("last_ms"),
         F.count(F.lit(1)).alias("edits"),
-        F.sum(F.col(bytes_col).cast("long")).alias("bytes"),
     ]
+    if bytes_col is not None:
+        aggs.append(F.sum(F.col(bytes_col).cast("long")).alias("bytes"))
     if last_arrival:
         aggs += [F.max("seq").alias("last_seq"),
                  F.max_by(time_col, "seq").alias("last_seq_ms")]
@@ -157,7 +159,7 @@ def assign_sessions(edits: DataFrame, gap_minutes: int = 60,
     ``(key, cell)``, a join spread by cell rather than by user.
     """
     g = gap_ms(gap_minutes)
-    cells = session_cells(edits, g, keys, time_col)
+    cells = session_cells(edits, g, keys, time_col, bytes_col=None)
     per_session = Window.partitionBy(*keys, "session_no")
     cell_sessions = number_sessions(cells, g, keys).select(
         *keys, CELL,
@@ -178,7 +180,7 @@ def session_counts_by_gap(edits: DataFrame, gaps_minutes: Sequence[int],
     """
     gaps = sorted({int(x) for x in gaps_minutes})
     width = gap_ms(gaps[0])
-    cells = session_cells(edits, width, keys, time_col)
+    cells = session_cells(edits, width, keys, time_col, bytes_col=None)
     w = Window.partitionBy(*keys).orderBy(CELL)
     step = F.col("first_ms") - F.lag("last_ms").over(w)
     per_gap = (cells
