@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -26,32 +28,30 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_datetime64().astype("datetime64[us]")
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(_norm_value(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
-    if hasattr(v, "item"):
-        return _norm_value(v.item())
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return pd.Timestamp(v).tz_localize(None).to_datetime64().astype("datetime64[us]") \
-            if getattr(v, "tzinfo", None) is None else \
-            pd.Timestamp(v).tz_convert("UTC").tz_localize(None).to_datetime64().astype("datetime64[us]")
+    if isinstance(v, np.generic):
+        v = v.item()
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        ts = pd.Timestamp(v)
+        if ts is pd.NaT:
+            return None
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.to_datetime64().astype("datetime64[us]")
     return v
 
 
 def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
     out = []
     for rec in pdf[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(_norm_value(v) if not (isinstance(v, float) and math.isnan(v)) else None
-                         for v in rec))
+        out.append(tuple(_norm_value(v) for v in rec))
     return out
 
 

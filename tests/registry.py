@@ -20,6 +20,6 @@ def find_query(name):
         except ModuleNotFoundError:
             continue
         fn = getattr(mod, name, None)
-        if callable(fn):
+        if callable(fn) and getattr(fn, "__module__", None) == mod_name:
             return fn
     raise LookupError(name)
