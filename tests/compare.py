@@ -38,6 +38,8 @@ def _norm_value(v):
         v = v.item()
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return np.datetime64(v.isoformat(), "us")
     if isinstance(v, (pd.Timestamp, datetime.datetime)):
         ts = pd.Timestamp(v)
         if ts is pd.NaT:

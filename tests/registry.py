@@ -9,6 +9,7 @@ MODULES = [
     "editpulse.plans.feed",
     "editpulse.plans.topics",
     "editpulse.plans.watermarks",
+    "editpulse.plans.merges",
     "editpulse.plans.jobs",
 ]
 
