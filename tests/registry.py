@@ -10,6 +10,7 @@ MODULES = [
     "editpulse.plans.topics",
     "editpulse.plans.watermarks",
     "editpulse.plans.merges",
+    "editpulse.plans.streams",
     "editpulse.plans.jobs",
 ]
 
