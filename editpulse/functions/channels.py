@@ -52,6 +52,19 @@ def bounded_channel_list(channel_names: DataFrame, limit: int = MAX_INLINE_CHANN
     return names
 
 
+_LIST_CACHE: dict = {}
+
+
+def cached_channel_list(spark, table_path: str, channel_names: DataFrame,
+                        limit: int = MAX_INLINE_CHANNELS):
+    """:func:`bounded_channel_list`, remembered per lookup file and its modification time."""
+    from editpulse.sources.tables import file_version
+    key = (table_path, file_version(spark, table_path), channel_names.semanticHash(), limit)
+    if key not in _LIST_CACHE:
+        _LIST_CACHE[key] = bounded_channel_list(channel_names, limit)
+    return _LIST_CACHE[key]
+
+
 def keep_channels(edits: DataFrame, channel_names: DataFrame) -> DataFrame:
     """Keep edits whose channel is one of ``channel_names.channel``.
 

@@ -37,13 +37,19 @@ def with_keys(edits: DataFrame) -> DataFrame:
     return edits.where(F.col("user").isNotNull() & F.col("ts_ms").isNotNull())
 
 
-def dedupe_by_seq(edits: DataFrame) -> DataFrame:
+def dedupe_by_seq(edits: DataFrame, columns=None) -> DataFrame:
     """One row per arrival number ``seq``; redelivered copies are identical.
 
-    The shuffle is keyed by ``seq``, which spreads evenly whatever the user
-    mix, and copies met in the same task are dropped before it.
+    Because copies agree on every column, the distinct rows of a projection
+    that includes ``seq`` hold each ``seq`` once.  ``distinct`` is a hash
+    aggregate on the projected columns: copies meeting in one task collapse
+    before the shuffle, and the shuffle hash includes ``seq``, so it spreads
+    evenly whatever the user mix.  Pass the columns the caller needs.
     """
-    return edits.dropDuplicates(["seq"])
+    cols = list(columns) if columns else list(edits.columns)
+    if "seq" not in cols:
+        cols = ["seq"] + cols
+    return edits.select(*cols).distinct()
 
 
 def is_future(tolerance_ms: int = 0) -> Column:

@@ -45,15 +45,18 @@ def gap_ms(gap_minutes: int) -> int:
 
 def session_cells(edits: DataFrame, width_ms: int, keys: Sequence[str] = ("user",),
                   time_col: str = "ts_ms", bytes_col: str | None = "byte_diff",
-                  last_arrival: bool = False, channel_set: bool = False) -> DataFrame:
+                  last_arrival: bool = False, channel_set: bool = False,
+                  channel_names: Sequence[str] | None = None) -> DataFrame:
     """Collapse edits to one row per key and time cell of ``width_ms``.
 
     Columns: keys, ``_cell``, ``first_ms``, ``last_ms``, ``edits``, and
     ``bytes`` unless ``bytes_col`` is None;
     with ``last_arrival`` also ``last_seq`` and ``last_seq_ms``, the largest
-    ``seq`` in the cell and its event time; with ``channel_set`` also
-    ``channels``, the distinct channels of the cell.  Rows with a null time
-    are the caller's to remove.
+    ``seq`` in the cell and its event time; with ``channel_set`` also the
+    distinct channels of the cell: ``channel_mask``, one bit per name of
+    ``channel_names`` when that short list is given (a cheap ``bit_or``),
+    else ``channels``, a set.  Rows with a null time are the caller's to
+    remove.
     """
     aggs = [
         F.min(time_col).alias("first_ms"),
@@ -65,7 +68,9 @@ def session_cells(edits: DataFrame, width_ms: int, keys: Sequence[str] = ("user"
     if last_arrival:
         aggs += [F.max("seq").alias("last_seq"),
                  F.max_by(time_col, "seq").alias("last_seq_ms")]
-    if channel_set:
+    if channel_set and _maskable(channel_names):
+        aggs.append(F.bit_or(_channel_bit(channel_names)).alias("channel_mask"))
+    elif channel_set:
         aggs.append(F.collect_set("channel").alias("channels"))
     return (edits
             .withColumn(CELL, floor_to(time_col, width_ms))
@@ -90,7 +95,8 @@ def number_sessions(cells: DataFrame, gap: int, keys: Sequence[str] = ("user",))
 
 def session_totals(edits: DataFrame, gap_minutes: int, keys: Sequence[str] = ("user",),
                    time_col: str = "ts_ms", bytes_col: str = "byte_diff",
-                   last_arrival: bool = False, channel_set: bool = False) -> DataFrame:
+                   last_arrival: bool = False, channel_set: bool = False,
+                   channel_names: Sequence[str] | None = None) -> DataFrame:
     """Per key and session: ``start_ms``, ``last_ms``, ``count``, ``bytes``.
 
     With ``last_arrival`` also ``last_seq_ms``, the event time of the
@@ -98,7 +104,8 @@ def session_totals(edits: DataFrame, gap_minutes: int, keys: Sequence[str] = ("u
     ``channels``, the distinct channels of the session.
     """
     g = gap_ms(gap_minutes)
-    cells = session_cells(edits, g, keys, time_col, bytes_col, last_arrival, channel_set)
+    cells = session_cells(edits, g, keys, time_col, bytes_col, last_arrival, channel_set,
+                          channel_names)
     aggs = [
         F.min("first_ms").alias("start_ms"),
         F.max("last_ms").alias("last_ms"),
@@ -107,9 +114,37 @@ def session_totals(edits: DataFrame, gap_minutes: int, keys: Sequence[str] = ("u
     ]
     if last_arrival:
         aggs.append(F.max_by("last_seq_ms", "last_seq").alias("last_seq_ms"))
-    if channel_set:
+    masked = channel_set and _maskable(channel_names)
+    if masked:
+        aggs.append(F.bit_or("channel_mask").alias("channel_mask"))
+    elif channel_set:
         aggs.append(F.array_distinct(F.flatten(F.collect_list("channels"))).alias("channels"))
-    return number_sessions(cells, g, keys).groupBy(*keys, "session_no").agg(*aggs)
+    totals = number_sessions(cells, g, keys).groupBy(*keys, "session_no").agg(*aggs)
+    if masked:
+        totals = totals.withColumn("channels", channels_of_mask("channel_mask", channel_names))
+    return totals
+
+
+#: Channel lists up to this length are carried as bits of a long.
+MAX_MASK_CHANNELS = 63
+
+
+def _maskable(channel_names) -> bool:
+    return channel_names is not None and 0 < len(channel_names) <= MAX_MASK_CHANNELS
+
+
+def _channel_bit(channel_names: Sequence[str]):
+    bit = F.lit(0).cast("long")
+    for k, name in reversed(list(enumerate(channel_names))):
+        bit = F.when(F.col("channel") == F.lit(name), F.lit(1 << k).cast("long")).otherwise(bit)
+    return bit
+
+
+def channels_of_mask(mask: str, channel_names: Sequence[str]):
+    """The channel names whose bits are set in ``mask``, in the order given."""
+    bits = [F.when(F.col(mask).bitwiseAND(F.lit(1 << k)) != 0, F.lit(name))
+            for k, name in enumerate(channel_names)]
+    return F.filter(F.array(*bits), lambda name: name.isNotNull())
 
 
 def session_summary(edits: DataFrame, gap_minutes: int = 60, keys: Sequence[str] = ("user",),

@@ -94,7 +94,8 @@ def score_users(model, features: DataFrame) -> DataFrame:
 
 def bot_account_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bot scores of every user of the large-list channels, learned from the feed's flag."""
-    edits = Tables(spark, tables_dir).session_edits(dedupe=True)
+    edits = Tables(spark, tables_dir).session_edits(
+        dedupe=True, columns=("seq", "ts_ms", "user", "byte_diff", "is_bot", "is_minor", "is_new", "is_talk"))
     features = user_features(edits).na.fill(0.0, subset=FEATURES).cache()
     model = fit_bot_model(features)
     return score_users(model, features)

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.config import prepare_session
-from editpulse.functions.channels import keep_channels, large_list_channels
+from editpulse.functions.channels import cached_channel_list, keep_channels, large_list_channels
 from editpulse.operators.select import dedupe_by_seq, with_keys
 from editpulse.sources import tables as src
 
 
+#: Columns the session jobs read; deduplication keeps one row per ``seq`` of these.
+SESSION_COLUMNS = ("seq", "ts_ms", "channel", "user", "byte_diff")
+
+
 class Tables:
     """The stored tables under one folder, read with their declared schemas."""
 
@@ -40,19 +44,27 @@ class Tables:
         """Channels of the large workload (``large_list`` true)."""
         return large_list_channels(self.channels())
 
+    def large_list_names(self) -> list[str] | None:
+        """Sorted names of the large-list channels (None if too many to inline)."""
+        return cached_channel_list(self.spark, self.path("channels"), self.large_list())
+
     def large_list_edits(self) -> DataFrame:
         """Edits of the large-list channels, all rows, copies included."""
-        return keep_channels(self.edits(), self.large_list())
+        names = self.large_list_names()
+        if names is None:
+            return keep_channels(self.edits(), self.large_list())
+        return self.edits().where(F.col("channel").isin(names))
 
-    def session_edits(self, dedupe: bool = False, accepted_only: bool = False) -> DataFrame:
+    def session_edits(self, dedupe: bool = False, accepted_only: bool = False,
+                      columns=SESSION_COLUMNS) -> DataFrame:
         """Large-list edits with a user and an event time.
 
-        ``dedupe`` keeps one row per ``seq``; ``accepted_only`` leaves out
-        edits dated after their receipt time.
+        ``dedupe`` keeps one row per ``seq`` of the projection ``columns``;
+        ``accepted_only`` leaves out edits dated after their receipt time.
         """
         edits = with_keys(self.large_list_edits())
         if accepted_only:
             edits = edits.where(F.timestamp_millis("ts_ms") <= F.col("received_at"))
         if dedupe:
-            edits = dedupe_by_seq(edits)
+            edits = dedupe_by_seq(edits, columns)
         return edits

@@ -49,7 +49,8 @@ def _one_row_per_label(df: DataFrame, keys: list[str], labels: list[str], label_
 
 def channel_daily_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel and UTC day: edits, distinct editors, net bytes (copies removed)."""
-    edits = dedupe_by_seq(Tables(spark, tables_dir).edits().where(F.col("ts_ms").isNotNull()))
+    edits = dedupe_by_seq(Tables(spark, tables_dir).edits().where(F.col("ts_ms").isNotNull()),
+                          ["seq", "channel", "ts_ms", "user", "byte_diff"])
     return (edits.withColumn("day", utc_day("ts_ms"))
             .groupBy("channel", "day")
             .agg(F.count(F.lit(1)).alias("edits"),
@@ -59,7 +60,7 @@ def channel_daily_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bot_edit_share_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel, the share of edits flagged as made by bots."""
-    edits = dedupe_by_seq(Tables(spark, tables_dir).edits())
+    edits = dedupe_by_seq(Tables(spark, tables_dir).edits(), ["seq", "channel", "is_bot"])
     return (edits.groupBy("channel")
             .agg(F.count(F.lit(1)).alias("edits"),
                  F.sum(F.col("is_bot").cast("long")).alias("bot_edits"))
@@ -73,7 +74,8 @@ FLAG_COLUMNS = [("is_minor", "minor"), ("is_new", "new_pages"), ("is_unpatrolled
 
 def edit_flag_mix_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel, edits carrying each feed flag."""
-    edits = dedupe_by_seq(Tables(spark, tables_dir).edits())
+    edits = dedupe_by_seq(Tables(spark, tables_dir).edits(),
+                          ["seq", "channel"] + [flag for flag, _ in FLAG_COLUMNS])
     return (edits.groupBy("channel")
             .agg(F.count(F.lit(1)).alias("edits"),
                  *[F.sum(F.col(flag).cast("long")).alias(name) for flag, name in FLAG_COLUMNS]))
@@ -81,7 +83,7 @@ def edit_flag_mix_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_diff_percentiles_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel: exact edit count and approximate p01, p50, p99 of byte_diff."""
-    edits = dedupe_by_seq(Tables(spark, tables_dir).edits())
+    edits = dedupe_by_seq(Tables(spark, tables_dir).edits(), ["seq", "channel", "byte_diff"])
     qs = F.array(F.lit(0.01), F.lit(0.5), F.lit(0.99))
     return (edits.groupBy("channel")
             .agg(F.count(F.lit(1)).alias("edits"),
@@ -99,7 +101,8 @@ DELAY_LABELS = ["future", "<=1s", "<=10s", "<=1m", "<=1h", ">1h"]
 
 def arrival_delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel, receipt time minus event time in six buckets, with shares."""
-    edits = dedupe_by_seq(Tables(spark, tables_dir).edits().where(F.col("ts_ms").isNotNull()))
+    edits = dedupe_by_seq(Tables(spark, tables_dir).edits().where(F.col("ts_ms").isNotNull()),
+                          ["seq", "channel", "ts_ms", "received_at"])
     delay = F.unix_millis("received_at") - F.col("ts_ms")
     labelled = edits.withColumn(
         "bucket", F.when(delay < 0, F.lit("future")).otherwise(_buckets(delay, DELAY_BUCKETS, ">1h")))
@@ -136,7 +139,7 @@ def channel_rate_spikes(spark: SparkSession, tables_dir: str, threshold_sd: floa
     """
     edits = Tables(spark, tables_dir).edits().where(
         F.col("ts_ms").isNotNull() & (millis_to_time("ts_ms") <= F.col("received_at")))
-    counts = (dedupe_by_seq(edits)
+    counts = (dedupe_by_seq(edits, ["seq", "channel", "ts_ms"])
               .withColumn("_h", floor_to("ts_ms", MS_PER_HOUR))
               .groupBy("channel", "_h").agg(F.count(F.lit(1)).alias("edits")))
     spans = counts.groupBy("channel").agg(F.min("_h").alias("_lo"), F.max("_h").alias("_hi"))
@@ -163,7 +166,7 @@ def hot_titles_by_channel(spark: SparkSession, tables_dir: str, k: int = 10) ->
     The rank filter lets Spark keep only each task's best titles per channel
     before the shuffle, so a channel with many titles is not sorted in one task.
     """
-    edits = dedupe_by_seq(Tables(spark, tables_dir).edits())
+    edits = dedupe_by_seq(Tables(spark, tables_dir).edits(), ["seq", "channel", "title", "user"])
     per_title = (edits.groupBy("channel", "title")
                  .agg(F.count(F.lit(1)).alias("edits"), F.countDistinct("user").alias("editors")))
     w = Window.partitionBy("channel").orderBy(F.col("edits").desc(), F.col("title").asc())
@@ -175,7 +178,8 @@ def hot_titles_by_channel(spark: SparkSession, tables_dir: str, k: int = 10) ->
 def top_editors_by_bytes(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The 100 users with the most net bytes on the large-list channels."""
     t = Tables(spark, tables_dir)
-    edits = dedupe_by_seq(t.large_list_edits().where(F.col("user").isNotNull()))
+    edits = dedupe_by_seq(t.large_list_edits().where(F.col("user").isNotNull()),
+                          ["seq", "user", "byte_diff"])
     order = [F.col("bytes").desc(), F.col("user").asc()]
     top = (edits.groupBy("user")
            .agg(F.sum(F.col("byte_diff").cast("long")).alias("bytes"),

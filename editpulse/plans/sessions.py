@@ -90,8 +90,10 @@ def session_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _deduped_sessions(spark: SparkSession, tables_dir: str, channel_set: bool = False) -> DataFrame:
-    edits = Tables(spark, tables_dir).session_edits(dedupe=True)
-    return ses.session_totals(edits, 60, channel_set=channel_set)
+    t = Tables(spark, tables_dir)
+    names = t.large_list_names()
+    return ses.session_totals(t.session_edits(dedupe=True), 60, channel_set=channel_set,
+                              channel_names=sorted(names) if names is not None else None)
 
 
 def longest_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,8 +121,14 @@ def user_activity_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.sum("bytes").alias("bytes"),
                  millis_to_time(F.min("start_ms")).alias("first_edit"),
                  millis_to_time(F.max("last_ms")).alias("last_edit"),
-                 F.size(F.array_distinct(F.flatten(F.collect_list("channels"))))
-                 .cast("long").alias("channels")))
+                 _distinct_channels(sessions).alias("channels")))
+
+
+def _distinct_channels(sessions: DataFrame):
+    """Number of distinct channels over a group of sessions."""
+    if "channel_mask" in sessions.columns:
+        return F.bit_count(F.bit_or("channel_mask")).cast("long")
+    return F.size(F.array_distinct(F.flatten(F.collect_list("channels")))).cast("long")
 
 
 def daily_session_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
