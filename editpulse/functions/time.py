@@ -44,3 +44,12 @@ def utc_hour(ms) -> Column:
 def with_event_time(edits, ms_col: str = "ts_ms", out: str = "event_time"):
     """Add the event time column, ``ts_ms`` as a UTC instant (null stays null)."""
     return edits.withColumn(out, millis_to_time(ms_col))
+
+
+def with_watermark(edits, delay: str = "1 second", time_col: str = "event_time"):
+    """Declare event-time progress: the largest event time seen minus ``delay``.
+
+    The default one second matches the original job; ten seconds suits a
+    busy live feed.  Streams only; a batch frame is returned unchanged by Spark.
+    """
+    return edits.withWatermark(time_col, delay)

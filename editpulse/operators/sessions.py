@@ -233,3 +233,21 @@ def session_counts_by_gap(edits: DataFrame, gaps_minutes: Sequence[int],
             .agg(F.count(F.lit(1)).alias("sessions"),
                  F.sum((F.col("edits") == 1).cast("long")).alias("single_edit_sessions"),
                  F.sum("edits").alias("edits")))
+
+
+def session_windows(edits: DataFrame, gap_minutes: int, keys: Sequence[str] = ("user",),
+                    time_col: str = "event_time", bytes_col: str = "byte_diff") -> DataFrame:
+    """Sessions with Spark's ``session_window``: the form streams need.
+
+    Each edit opens ``[t, t + gap)`` and windows of one key that overlap or
+    touch merge.  Output: keys, ``start_at``, ``count``, ``bytes``,
+    ``end_at`` (last edit plus the gap).  With a watermark on ``time_col``
+    a stream emits each session once its end passes the watermark.
+    """
+    gap_ms(gap_minutes)
+    grouped = edits.groupBy(*keys, F.session_window(time_col, f"{int(gap_minutes)} minutes"))
+    sessions = grouped.agg(F.min(time_col).alias("start_at"),
+                           F.count(F.lit(1)).alias("count"),
+                           F.sum(F.col(bytes_col).cast("long")).alias("bytes"))
+    return sessions.select(*keys, "start_at", "count", "bytes",
+                           F.col("session_window.end").alias("end_at"))

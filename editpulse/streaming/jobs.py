@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from editpulse.config import JobConfig, state_store_conf
+from editpulse.functions.channels import names_for_codes
 from editpulse.functions.encode import contents_value, session_record_time, summary_value
-from editpulse.functions.time import millis_to_time
+from editpulse.functions.time import millis_to_time, with_event_time, with_watermark
 from editpulse.operators.contents import edit_contents
 from editpulse.operators.select import guard_future_events
+from editpulse.operators.sessions import session_windows
 from editpulse.sources import feed as fd
-from editpulse.streaming.metrics import count_messages
+from editpulse.sinks import stream_messages_to_kafka
+from editpulse.streaming.metrics import count_contents, count_summaries
 
 SUMMARY_COLUMNS = ["user", "start_at", "count", "bytes", "end_at"]
 
@@ -61,27 +64,22 @@ def session_stream(accepted: DataFrame, gap_minutes: int, delay: str = "1 second
     Append mode emits each session once, when the watermark (largest event
     time minus ``delay``) reaches its end, the last edit plus the gap.
     """
-    timed = accepted.withColumn("event_time", millis_to_time("ts_ms")).withWatermark("event_time", delay)
-    sessions = (timed.groupBy("user", F.session_window("event_time", f"{int(gap_minutes)} minutes"))
-                .agg(F.min("event_time").alias("start_at"),
-                     F.count(F.lit(1)).alias("count"),
-                     F.sum(F.col("byte_diff").cast("long")).alias("bytes")))
-    return sessions.select("user", "start_at", "count", "bytes",
-                           F.col("session_window.end").alias("end_at"))
+    timed = with_watermark(with_event_time(accepted), delay)
+    return session_windows(timed, gap_minutes)
 
 
 def summary_messages(sessions: DataFrame) -> DataFrame:
     """Sessions with their summary message and record time, counted as ``summaries``."""
     messages = sessions.select(*SUMMARY_COLUMNS, summary_value().alias("value"),
                                session_record_time().alias("record_time"))
-    return count_messages(messages, "summaries")
+    return count_summaries(messages)
 
 
 def contents_messages(edits: DataFrame) -> DataFrame:
     """Contents message and record time of every edit, counted as ``contents``."""
     messages = edit_contents(edits).select(
         contents_value().alias("value"), F.col("created_at").alias("record_time"))
-    return count_messages(messages, "contents")
+    return count_contents(messages)
 
 
 def start_file_sink(df: DataFrame, path: str, checkpoint: str, name: str,
@@ -125,3 +123,49 @@ def channel_count_stream(edits: DataFrame) -> DataFrame:
 def parsed_feed_stream(lines: DataFrame, pattern: str = fd.FEED_LINE_PATTERN) -> DataFrame:
     """Feed lines with their decode outcome and decoded fields (stateless)."""
     return fd.parse_feed_lines(lines, pattern)
+
+
+def summary_sink(messages: DataFrame, config: JobConfig, path: str, checkpoint: str,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Write summary messages to the summary topic, or to a folder without brokers."""
+    if config.kafka_bootstrap_servers:
+        return stream_messages_to_kafka(messages.select("value", "record_time"),
+                                        config.kafka_producer_options(), checkpoint,
+                                        topic=config.topic_summary, query_name="summaries")
+    return start_file_sink(messages, path, checkpoint, "summaries", trigger=trigger)
+
+
+def contents_sink(messages: DataFrame, config: JobConfig, path: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery | None:
+    """Write contents messages; an empty contents topic turns the branch off."""
+    if not config.topic_contents:
+        return None
+    if config.kafka_bootstrap_servers:
+        return stream_messages_to_kafka(messages, config.kafka_producer_options(), checkpoint,
+                                        topic=config.topic_contents, query_name="contents")
+    return start_file_sink(messages, path, checkpoint, "contents", trigger=trigger)
+
+
+def start_monitor(spark: SparkSession, edits: DataFrame, config: JobConfig, output: str,
+                  trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start the whole live job on a stream of edits: both branches, both sinks.
+
+    ``edits`` is a streaming frame of the edit schema (from Kafka, or from
+    a folder the collector fills).  The summary branch keeps accepted edits
+    of the configured channels and emits closed sessions; the contents
+    branch emits every edit of those channels at once.  Each branch has its
+    own checkpoint under ``output``; wait on them with
+    ``spark.streams.awaitAnyTermination()``.
+    """
+    apply_state_store(spark, config)
+    names = names_for_codes(config.codes)
+    accepted, _ = accepted_edits(edits, names, config.future_tolerance_ms)
+    sessions = session_stream(accepted, config.gap_minutes, config.watermark_delay)
+    queries = [summary_sink(summary_messages(sessions), config, f"{output}/summary",
+                            f"{output}/checkpoint-summary", trigger)]
+    chosen = edits.where(F.col("channel").isin(names))
+    contents = contents_sink(contents_messages(chosen), config, f"{output}/contents",
+                             f"{output}/checkpoint-contents", trigger)
+    if contents is not None:
+        queries.append(contents)
+    return queries

@@ -22,6 +22,16 @@ def count_messages(df: DataFrame, name: str) -> DataFrame:
     return df.observe(name, F.count(F.lit(1)).alias(name))
 
 
+def count_summaries(df: DataFrame) -> DataFrame:
+    """Count summary messages as they pass, as the ``summaries`` counter."""
+    return count_messages(df, "summaries")
+
+
+def count_contents(df: DataFrame) -> DataFrame:
+    """Count contents messages as they pass, as the ``contents`` counter."""
+    return count_messages(df, "contents")
+
+
 class CounterListener(StreamingQueryListener):
     """Totals observed counters and watermark drops of the queries it hears about."""
 

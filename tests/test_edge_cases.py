@@ -177,3 +177,37 @@ def test_missing_user_column_fails(spark, tmp_path):
                             for f in S.EDIT.fields]).write.parquet(typed)
     with pytest.raises(SchemaMismatch, match="byte_diff"):
         read_edits(spark, typed)
+
+
+def test_live_job_on_golden_edits(spark, golden, tmp_path):
+    from editpulse.config import JobConfig
+    from editpulse.streaming.jobs import start_monitor
+    from editpulse.streaming.metrics import CounterListener
+
+    feed_dir = os.path.join(str(tmp_path), "feed")
+    out = os.path.join(str(tmp_path), "out")
+    golden.write.parquet(feed_dir)
+    stream = spark.readStream.schema(S.EDIT).parquet(feed_dir)
+    config = JobConfig(codes=("en", "ko"), gap_minutes=5)
+    queries = start_monitor(spark, stream, config, out)
+    listener = CounterListener()
+    for q in queries:
+        q.processAllAvailable()
+    # a far-later edit of another user moves the watermark past every golden session
+    sentinel = golden.where("seq = 1").select(
+        F.lit(99).cast("long").alias("seq"), F.lit(BASE + 9_000_000).cast("long").alias("ts_ms"),
+        *[c for c in golden.columns if c not in ("seq", "ts_ms", "user", "received_at")],
+        F.lit("flush").alias("user"), F.timestamp_millis(F.lit(BASE + 9_000_500)).alias("received_at"))
+    sentinel.select(*golden.columns).write.mode("append").parquet(feed_dir)
+    for q in queries:
+        q.processAllAvailable()
+        q.processAllAvailable()
+        listener.poll(q)
+        q.stop()
+    summary = spark.read.parquet(os.path.join(out, "summary"))
+    contents = spark.read.parquet(os.path.join(out, "contents"))
+    assert sorted((r["user"], r["count"], r["bytes"]) for r in summary.collect()) == [
+        ("ann", 3, 7), ("bob", 1, 2), ("bob", 1, 7), ("cy", 2, 8), ("dee", 3, 4294967295)]
+    assert contents.count() == 11
+    assert listener.total("summaries") == 5
+    assert listener.total("contents") == 11
