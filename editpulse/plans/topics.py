@@ -25,12 +25,26 @@ _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 def json_object(value: Column | str = "value") -> Column:
     """The value as a VARIANT if it is exactly one JSON object, else null."""
     v = F.col(value) if isinstance(value, str) else value
-    parsed = F.try_parse_json(v)
+    return _object_or_null(F.try_parse_json(v), v)
+
+
+def _object_or_null(parsed: Column, text: Column) -> Column:
     is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    whole = F.rtrim(v).endswith("}")
+    whole = F.rtrim(text).endswith("}")
     return F.when(is_object & whole, parsed)
 
 
+def parse_once(value: Column | str, build) -> Column:
+    """``build(obj)`` with the value parsed a single time.
+
+    The parsed VARIANT is bound to a lambda variable, so every field check
+    and extraction in ``build`` reads it instead of parsing the text again.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    return F.transform(F.array(F.try_parse_json(v)),
+                       lambda parsed: build(_object_or_null(parsed, v)))[0]
+
+
 def _field_type(obj: Column, field: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(obj, f"$.{field}", "variant"))
 
@@ -67,17 +81,18 @@ def distinct_deliveries(records: DataFrame, topic: str) -> DataFrame:
 
 def parse_summary_messages(messages: DataFrame) -> DataFrame:
     """Add the summary fields and ``parsed``: whether the value fits the summary schema."""
-    obj = json_object("value")
-    start_at = _message_time(obj, "start_at")
-    parsed = (obj.isNotNull() & _is_string(obj, "user") & start_at.isNotNull()
+    def build(obj):
+        start_at = _message_time(obj, "start_at")
+        ok = (obj.isNotNull() & _is_string(obj, "user") & start_at.isNotNull()
               & _is_integer(obj, "count") & _is_integer(obj, "bytes"))
-    return messages.select(
-        "*",
-        F.coalesce(parsed, F.lit(False)).alias("parsed"),
-        _string(obj, "user").alias("user"),
-        start_at.alias("start_at"),
-        F.try_variant_get(obj, "$.count", "bigint").alias("count"),
-        F.try_variant_get(obj, "$.bytes", "bigint").alias("bytes"))
+        return F.struct(F.coalesce(ok, F.lit(False)).alias("parsed"),
+                        _string(obj, "user").alias("user"),
+                        start_at.alias("start_at"),
+                        F.try_variant_get(obj, "$.count", "bigint").alias("count"),
+                        F.try_variant_get(obj, "$.bytes", "bigint").alias("bytes"))
+    fields = ["parsed", "user", "start_at", "count", "bytes"]
+    return (messages.withColumn("_m", parse_once("value", build))
+            .select("*", *[F.col(f"_m.{f}").alias(f) for f in fields]).drop("_m"))
 
 
 CONTENTS_TEXT_FIELDS = ["title", "channel", "summaries", "url"]
@@ -85,17 +100,18 @@ CONTENTS_TEXT_FIELDS = ["title", "channel", "summaries", "url"]
 
 def parse_contents_messages(messages: DataFrame) -> DataFrame:
     """Add the contents fields and ``parsed``: whether the value fits the contents schema."""
-    obj = json_object("value")
-    created_at = _message_time(obj, "created_at")
-    parsed = obj.isNotNull() & _is_string(obj, "user") & created_at.isNotNull()
-    for f in CONTENTS_TEXT_FIELDS:
-        parsed = parsed & _is_string(obj, f, nullable=True)
-    return messages.select(
-        "*",
-        F.coalesce(parsed, F.lit(False)).alias("parsed"),
-        _string(obj, "user").alias("user"),
-        created_at.alias("created_at"),
-        *[_string(obj, f).alias(f) for f in CONTENTS_TEXT_FIELDS])
+    def build(obj):
+        created_at = _message_time(obj, "created_at")
+        ok = obj.isNotNull() & _is_string(obj, "user") & created_at.isNotNull()
+        for f in CONTENTS_TEXT_FIELDS:
+            ok = ok & _is_string(obj, f, nullable=True)
+        return F.struct(F.coalesce(ok, F.lit(False)).alias("parsed"),
+                        _string(obj, "user").alias("user"),
+                        created_at.alias("created_at"),
+                        *[_string(obj, f).alias(f) for f in CONTENTS_TEXT_FIELDS])
+    fields = ["parsed", "user", "created_at"] + CONTENTS_TEXT_FIELDS
+    return (messages.withColumn("_m", parse_once("value", build))
+            .select("*", *[F.col(f"_m.{f}").alias(f) for f in fields]).drop("_m"))
 
 
 def summary_topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,13 +167,17 @@ def topic_reconciliation_by_user(spark: SparkSession, tables_dir: str) -> DataFr
     records = Tables(spark, tables_dir).topic_records().where(
         F.col("topic").isin(SUMMARY_TOPIC, CONTENTS_TOPIC) & F.col("value").isNotNull())
     distinct = records.select("topic", "value").distinct()
-    obj = json_object("value")
     is_summary = F.col("topic") == F.lit(SUMMARY_TOPIC)
-    usable = obj.isNotNull() & _is_string(obj, "user") & (~is_summary | _is_integer(obj, "count"))
-    contributions = distinct.where(usable).select(
-        _string(obj, "user").alias("user"),
-        F.when(is_summary, F.try_variant_get(obj, "$.count", "bigint")).otherwise(F.lit(0))
-        .cast("long").alias("_announced"),
+
+    def build(obj):
+        usable = obj.isNotNull() & _is_string(obj, "user") & (~is_summary | _is_integer(obj, "count"))
+        return F.struct(F.coalesce(usable, F.lit(False)).alias("usable"),
+                        _string(obj, "user").alias("user"),
+                        F.try_variant_get(obj, "$.count", "bigint").alias("count"))
+    parsed = distinct.withColumn("_m", parse_once("value", build))
+    contributions = parsed.where("_m.usable").select(
+        F.col("_m.user").alias("user"),
+        F.when(is_summary, F.col("_m.count")).otherwise(F.lit(0)).cast("long").alias("_announced"),
         F.when(is_summary, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("_received"))
     return (contributions.groupBy("user")
             .agg(F.sum("_announced").alias("summary_edits"),
