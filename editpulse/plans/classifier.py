@@ -73,12 +73,12 @@ def is_holdout(user_col: str = "user"):
 
 def fit_bot_model(features: DataFrame):
     """Scale the features and fit a logistic regression to the flag majority."""
-    pipeline = Pipeline(stages=[
+    stages = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    return pipeline.fit(features.where(~is_holdout()))
+    return stages.fit(features.where(~is_holdout()))
 
 
 def score_users(model, features: DataFrame) -> DataFrame:

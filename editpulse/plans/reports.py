@@ -15,8 +15,9 @@ from editpulse.functions.channels import flag_known_channels
 from editpulse.functions.time import MS_PER_HOUR, MS_PER_MINUTE, floor_to, millis_to_time, utc_day
 from editpulse.functions.users import fold_name
 from editpulse.operators import sessions as ses
-from editpulse.operators.select import dedupe_by_seq, validation_reason
+from editpulse.operators.select import dedupe_by_seq, guard_future_events, validation_reason
 from editpulse.plans.common import Tables
+from editpulse.sources import feed as fd
 
 PERCENTILE_ACCURACY = 10_000
 
@@ -275,3 +276,40 @@ def validate_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (outcomes.where(F.col("_o.n") > 0)
             .groupBy("channel", F.col("_o.reason").alias("reason"))
             .agg(F.sum("_o.n").alias("rows")))
+
+
+def feed_edit_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel and UTC day: decodable feed lines against stored edits.
+
+    The collector turns feed lines into stored edits; a day where the two
+    counts part shows lost or invented edits.  Lines are counted by capture
+    day, edits (one per ``seq``) by event day.  Both sides are aggregated
+    before the full outer join, so the join sees one row per channel and day.
+    """
+    t = Tables(spark, tables_dir)
+    lines = (fd.decode_feed(t.feed_lines())
+             .groupBy("channel", utc_day("ts_ms").alias("day"))
+             .agg(F.count(F.lit(1)).alias("feed_edits")))
+    stored = (dedupe_by_seq(t.edits().where(F.col("ts_ms").isNotNull()), ["seq", "channel", "ts_ms"])
+              .groupBy("channel", utc_day("ts_ms").alias("day"))
+              .agg(F.count(F.lit(1)).alias("stored_edits")))
+    joined = lines.join(stored, ["channel", "day"], "full_outer")
+    return joined.select(
+        "channel", "day",
+        F.coalesce("feed_edits", F.lit(0).cast("long")).alias("feed_edits"),
+        F.coalesce("stored_edits", F.lit(0).cast("long")).alias("stored_edits"),
+        (F.coalesce("feed_edits", F.lit(0).cast("long"))
+         - F.coalesce("stored_edits", F.lit(0).cast("long"))).alias("difference"))
+
+
+def summary_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per large-list channel: rows the summary job accepts and sets aside, by reason.
+
+    Reasons in order: ``no_user``, ``no_time``, ``future`` (event time after
+    receipt); everything else is ``accepted``.  Copies count, as in the job.
+    """
+    edits = Tables(spark, tables_dir).large_list_edits()
+    marked = guard_future_events(edits).withColumn(
+        "reason", F.when(F.col("user").isNull(), F.lit("no_user"))
+        .otherwise(F.coalesce(F.col("reason"), F.lit("accepted"))))
+    return marked.groupBy("channel", "reason").agg(F.count(F.lit(1)).alias("rows"))
