@@ -211,3 +211,25 @@ def test_live_job_on_golden_edits(spark, golden, tmp_path):
     assert contents.count() == 11
     assert listener.total("summaries") == 5
     assert listener.total("contents") == 11
+
+
+def test_upsert_reapplied_day_changes_nothing(spark, tmp_path):
+    from editpulse.operators.intervals import merge_summaries
+    from editpulse.plans.merges import SessionTable, upsert_backfill_days
+    # pieces of two days, one session crossing midnight, one day summarised twice
+    rows = [("2024-03-01", "ann", "2024-03-01 23:10:00", "2024-03-02 00:10:00", 3, 5, 60),
+            ("2024-03-01", "ann", "2024-03-01 23:10:00", "2024-03-02 00:10:00", 3, 5, 60),
+            ("2024-03-02", "ann", "2024-03-02 00:05:00", "2024-03-02 01:00:00", 2, -1, 60),
+            ("2024-03-02", "ann", "2024-03-02 00:05:00", "2024-03-02 00:20:00", 1, 4, 5),
+            ("2024-03-02", "bob", "2024-03-02 08:00:00", "2024-03-02 09:00:00", 1, 9, 60)]
+    parts = spark.createDataFrame(rows, "d string, user string, s string, e string, count long, "
+                                        "bytes long, gap_minutes int").selectExpr(
+        "to_date(d) AS backfill_day", "user", "to_timestamp(s) AS start_at", "to_timestamp(e) AS end_at",
+        "count", "bytes", "gap_minutes")
+    table = SessionTable(spark, os.path.join(str(tmp_path), "sessions"))
+    first = sorted(upsert_backfill_days(spark, parts, table).collect())
+    again = sorted(upsert_backfill_days(spark, parts, SessionTable(spark, table.path)).collect())
+    whole = sorted(merge_summaries(parts).select(*first[0].__fields__).collect())
+    assert first == again == whole
+    assert [(r["user"], r["gap_minutes"], r["count"], r["parts"]) for r in first] == [
+        ("ann", 5, 1, 1), ("ann", 60, 5, 2), ("bob", 60, 1, 1)]
