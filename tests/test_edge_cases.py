@@ -233,3 +233,38 @@ def test_upsert_reapplied_day_changes_nothing(spark, tmp_path):
     assert first == again == whole
     assert [(r["user"], r["gap_minutes"], r["count"], r["parts"]) for r in first] == [
         ("ann", 5, 1, 1), ("ann", 60, 5, 2), ("bob", 60, 1, 1)]
+
+
+@pytest.mark.parametrize("store", ["default", "rocksdb"])
+def test_restart_keeps_open_sessions(spark, golden, tmp_path, store):
+    from editpulse.config import JobConfig, state_store_conf
+    from editpulse.streaming.jobs import start_monitor
+
+    feed_dir = os.path.join(str(tmp_path), "feed")
+    out = os.path.join(str(tmp_path), "out")
+    config = JobConfig(codes=("en", "ko"), gap_minutes=5, topic_contents="", state_store=store)
+    previous = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    try:
+        golden.where("seq <= 5").write.parquet(feed_dir)
+        first = start_monitor(spark, spark.readStream.schema(S.EDIT).parquet(feed_dir), config, out)
+        for q in first:
+            q.processAllAvailable()
+            q.stop()
+        # nothing is closed yet: the newest edit is within one gap of every session
+        golden.where("seq > 5").write.mode("append").parquet(feed_dir)
+        sentinel = golden.where("seq = 1").selectExpr(
+            "99L AS seq", f"{BASE + 9_000_000}L AS ts_ms",
+            *[c for c in golden.columns if c not in ("seq", "ts_ms")]).withColumn("user", F.lit("flush")) \
+            .withColumn("received_at", F.timestamp_millis(F.lit(BASE + 9_000_500)))
+        sentinel.select(*golden.columns).write.mode("append").parquet(feed_dir)
+        second = start_monitor(spark, spark.readStream.schema(S.EDIT).parquet(feed_dir), config, out)
+        for q in second:
+            q.processAllAvailable()
+            q.processAllAvailable()
+            q.stop()
+    finally:
+        key = "spark.sql.streaming.stateStore.providerClass"
+        spark.conf.set(key, previous or state_store_conf("default")[key])
+    summary = spark.read.parquet(os.path.join(out, "summary"))
+    assert sorted((r["user"], r["count"], r["bytes"]) for r in summary.collect()) == [
+        ("ann", 3, 7), ("bob", 1, 2), ("bob", 1, 7), ("cy", 2, 8), ("dee", 3, 4294967295)]
