@@ -74,3 +74,45 @@ def test_late_drop_report_totals(spark):
     rows = report.orderBy("batch_id").collect()
     assert rows, "the stream ran no batch"
     assert rows[-1]["total_dropped"] == sum(r["dropped_rows"] for r in rows)
+
+
+def _scripted(spark, tmp, batches, guard: bool):
+    """Run a 5-minute session stream over input files written one by one."""
+    import os
+
+    from pyspark.sql import types as T
+
+    from editpulse import schema as S
+    from editpulse.streaming import jobs as live
+    feed, out = os.path.join(tmp, "feed"), os.path.join(tmp, "out")
+    os.makedirs(feed)
+    stream = spark.readStream.schema(S.EDIT).parquet(feed)
+    if guard:
+        edits, _ = live.accepted_edits(stream, ["#en.wikipedia"])
+    else:
+        edits = stream
+    q = live.start_file_sink(live.session_stream(edits, 5), out, os.path.join(tmp, "cp"), "scripted")
+    base = 1704067200000
+    for i, batch in enumerate(batches):
+        # made-up edits: (user, offset_ms, received offset_ms)
+        rows = [(i * 100 + k, base + off, "#en.wikipedia", user, "T", 1, "", "u", False, False,
+                 False, False, False, False, None, base + recv) for k, (user, off, recv) in enumerate(batch)]
+        schema = T.StructType(S.EDIT.fields[:-1] + [T.StructField("received_at", T.TimestampType()),
+                                                      T.StructField("_recv", T.LongType())])
+        df = spark.createDataFrame(rows, schema).withColumn(
+            "received_at", F.timestamp_millis("_recv")).drop("_recv")
+        df.write.mode("append").parquet(feed)
+        q.processAllAvailable()
+    q.processAllAvailable()
+    q.stop()
+    return {r["user"]: r["count"] for r in spark.read.parquet(out).collect()}
+
+
+def test_future_row_without_guard_loses_valid_edits(spark, tmp_path):
+    century = 100 * 365 * 86_400_000
+    batches = [[("a", 0, 500), ("f", century, 600)], [("a", 1000, 1500)], [("a", 2000, 2500)],
+               [("flush", 9_000_000, 9_000_500)]]
+    unguarded = _scripted(spark, str(tmp_path / "unguarded"), batches, guard=False)
+    guarded = _scripted(spark, str(tmp_path / "guarded"), batches, guard=True)
+    assert unguarded.get("a") == 1
+    assert guarded["a"] == 3
