@@ -113,3 +113,15 @@ def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
         F.col("topic"), F.col("partition"), F.col("offset"),
         F.col("timestamp").alias("record_ts"),
         F.col("value").cast("string").alias("value"))
+
+
+def read_edits_from_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
+                          streaming: bool = True, options: dict | None = None) -> DataFrame:
+    """Edits published as JSON objects on a topic, parsed with the declared edit schema.
+
+    Fields missing from a message come out null, as they do in the stored
+    table; needs the Kafka connector on the classpath.
+    """
+    raw = read_kafka_topic(spark, bootstrap_servers, topic, streaming, options)
+    parsed = raw.select(F.from_json("value", S.EDIT, {"mode": "PERMISSIVE"}).alias("e"))
+    return parsed.select(*[F.col(f"e.`{f.name}`").alias(f.name) for f in S.EDIT.fields])
