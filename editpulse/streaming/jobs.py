@@ -37,10 +37,16 @@ from editpulse.streaming.metrics import count_contents, count_summaries
 SUMMARY_COLUMNS = ["user", "start_at", "count", "bytes", "end_at"]
 
 
+#: Merge session windows within each partition before the shuffle, so a busy
+#: user's edits of one micro-batch reach the state store as a few sessions.
+LOCAL_SESSION_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
 def apply_state_store(spark: SparkSession, config: JobConfig) -> None:
     """Choose the state store provider (``rocksdb`` keeps large state off-heap)."""
     for key, value in state_store_conf(config.state_store).items():
         spark.conf.set(key, value)
+    spark.conf.set(LOCAL_SESSION_MERGE, "true")
 
 
 def accepted_edits(edits: DataFrame, channel_names: Sequence[str],
