@@ -16,7 +16,9 @@ from editpulse.functions.time import MS_PER_HOUR, MS_PER_MINUTE, floor_to, milli
 from editpulse.functions.users import fold_name
 from editpulse.operators import sessions as ses
 from editpulse.operators.select import dedupe_by_seq, guard_future_events, validation_reason
+from editpulse.config import run_folder
 from editpulse.plans.common import Tables
+from editpulse.sinks import write_table
 from editpulse.sources import feed as fd
 
 PERCENTILE_ACCURACY = 10_000
@@ -255,27 +257,32 @@ def inter_edit_gap_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
         "share", F.when(total > 0, F.col("gaps") / total).otherwise(F.lit(0.0)).cast("double"))
 
 
+def classify_edits(edits: DataFrame, channels: DataFrame) -> DataFrame:
+    """Every edit with ``reason``: its first defect, ``repeat`` for extra copies, else ``ok``.
+
+    Copies of one ``seq`` share every checked field, so they share the
+    defect; of copies that are otherwise valid, the first by arrival is
+    ``ok`` and the rest ``repeat``.  The window is keyed by ``seq``, which
+    spreads evenly.
+    """
+    marked = flag_known_channels(edits, channels).withColumn("_reason", validation_reason(F.col("_known")))
+    copy_no = F.row_number().over(Window.partitionBy("seq").orderBy(F.lit(1)))
+    return (marked.withColumn("reason", F.coalesce(
+                F.col("_reason"), F.when(copy_no == 1, F.lit("ok")).otherwise(F.lit("repeat"))))
+            .drop("_known", "_reason"))
+
+
 def validate_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel and outcome, rows classified by their first defect.
 
-    Copies of one ``seq`` share every checked field, so they share the
-    defect; of copies that are otherwise valid, one is ``ok`` and the rest
-    ``repeat``.  Counting copies per ``seq`` keeps the shuffle keyed by ``seq``.
+    Rows with a reason other than ``ok`` are written to a quarantine table
+    with their reason; the result counts every row once.
     """
     t = Tables(spark, tables_dir)
-    marked = flag_known_channels(t.edits(), t.channels())
-    per_seq = (marked.withColumn("_reason", validation_reason(F.col("_known")))
-               .groupBy("seq", "channel", "_reason").agg(F.count(F.lit(1)).alias("_n")))
-    outcomes = per_seq.select(
-        "channel",
-        F.explode(F.when(F.col("_reason").isNotNull(),
-                         F.array(F.struct(F.col("_reason").alias("reason"), F.col("_n").alias("n"))))
-                  .otherwise(F.array(
-                      F.struct(F.lit("ok").alias("reason"), F.lit(1).cast("long").alias("n")),
-                      F.struct(F.lit("repeat").alias("reason"), (F.col("_n") - 1).alias("n"))))).alias("_o"))
-    return (outcomes.where(F.col("_o.n") > 0)
-            .groupBy("channel", F.col("_o.reason").alias("reason"))
-            .agg(F.sum("_o.n").alias("rows")))
+    classified = classify_edits(t.edits(), t.channels())
+    write_table(classified.where(F.col("reason") != F.lit("ok")),
+                f"{run_folder(spark, 'validate_edits')}/quarantine", partition_by="reason")
+    return classified.groupBy("channel", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def feed_edit_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editpulse.config import run_folder
 from editpulse.plans.common import Tables
+from editpulse.sinks import write_table
 
 SUMMARY_TOPIC = "edits-summary"
 CONTENTS_TOPIC = "edits-contents"
@@ -114,20 +116,40 @@ def parse_contents_messages(messages: DataFrame) -> DataFrame:
             .select("*", *[F.col(f"_m.{f}").alias(f) for f in fields]).drop("_m"))
 
 
+SUMMARY_MESSAGE_COLUMNS = ["value", "user", "start_at", "count", "bytes", "deliveries", "first_record_ts"]
+CONTENTS_MESSAGE_COLUMNS = ["value", "user", "created_at", *CONTENTS_TEXT_FIELDS, "deliveries",
+                            "first_record_ts"]
+
+
+def ingest_topic(records: DataFrame, topic: str, messages_path: str, quarantine_path: str) -> None:
+    """Write the distinct parsable messages of ``topic`` and quarantine the rest.
+
+    The messages table has one row per distinct value with its delivery
+    count; the quarantine table keeps every null or unparsable delivery
+    with its position in the topic and a reason.
+    """
+    if topic == SUMMARY_TOPIC:
+        parsed, columns = parse_summary_messages(distinct_deliveries(records, topic)), SUMMARY_MESSAGE_COLUMNS
+    else:
+        parsed, columns = parse_contents_messages(distinct_deliveries(records, topic)), CONTENTS_MESSAGE_COLUMNS
+    write_table(parsed.where("parsed").select(*columns), messages_path)
+    write_table(topic_quarantine(records, topic), quarantine_path)
+
+
+def _ingest(spark: SparkSession, tables_dir: str, topic: str, columns) -> DataFrame:
+    out = run_folder(spark, f"{topic}-ingest")
+    ingest_topic(Tables(spark, tables_dir).topic_records(), topic, f"{out}/messages", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/messages").select(*columns)
+
+
 def summary_topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct parsable summary messages with delivery counts; the rest is quarantined."""
-    records = Tables(spark, tables_dir).topic_records()
-    parsed = parse_summary_messages(distinct_deliveries(records, SUMMARY_TOPIC))
-    return parsed.where("parsed").select(
-        "value", "user", "start_at", "count", "bytes", "deliveries", "first_record_ts")
+    return _ingest(spark, tables_dir, SUMMARY_TOPIC, SUMMARY_MESSAGE_COLUMNS)
 
 
 def contents_topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct parsable contents messages with delivery counts; the rest is quarantined."""
-    records = Tables(spark, tables_dir).topic_records()
-    parsed = parse_contents_messages(distinct_deliveries(records, CONTENTS_TOPIC))
-    return parsed.where("parsed").select(
-        "value", "user", "created_at", *CONTENTS_TEXT_FIELDS, "deliveries", "first_record_ts")
+    return _ingest(spark, tables_dir, CONTENTS_TOPIC, CONTENTS_MESSAGE_COLUMNS)
 
 
 def topic_quarantine(records: DataFrame, topic: str) -> DataFrame:
