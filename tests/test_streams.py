@@ -76,7 +76,7 @@ def test_late_drop_report_totals(spark):
     assert rows[-1]["total_dropped"] == sum(r["dropped_rows"] for r in rows)
 
 
-def _scripted(spark, tmp, batches, guard: bool):
+def _scripted(spark, tmp, batches, guard: bool, listener=None):
     """Run a 5-minute session stream over input files written one by one."""
     import os
 
@@ -104,6 +104,8 @@ def _scripted(spark, tmp, batches, guard: bool):
         df.write.mode("append").parquet(feed)
         q.processAllAvailable()
     q.processAllAvailable()
+    if listener is not None:
+        listener.poll(q)
     q.stop()
     return {r["user"]: r["count"] for r in spark.read.parquet(out).collect()}
 
@@ -116,3 +118,35 @@ def test_future_row_without_guard_loses_valid_edits(spark, tmp_path):
     guarded = _scripted(spark, str(tmp_path / "guarded"), batches, guard=True)
     assert unguarded.get("a") == 1
     assert guarded["a"] == 3
+
+
+def test_late_rows_are_dropped_and_counted(spark, tmp_path):
+    from editpulse.streaming.metrics import CounterListener
+    listener = CounterListener()
+    batches = [[("a", 0, 500), ("c", 1_000_000, 1_000_500)], [("c", 1_000_001, 1_000_501)],
+               [("a", 100_000, 1_000_600), ("near", 900_000, 1_000_600), ("old", 600_000, 1_000_600),
+                ("c", 650_000, 1_000_600)],
+               [("flush", 9_000_000, 9_000_500)]]
+    counts = _scripted(spark, str(tmp_path / "late"), batches, guard=True, listener=listener)
+    assert counts == {"a": 1, "c": 2, "near": 1}
+    assert sum(b["dropped_rows"] for b in listener.batches) == 3
+
+
+def test_contents_stream_keeps_late_rows(spark, tmp_path):
+    import os
+
+    from editpulse import schema as S
+    from editpulse.streaming import jobs as live
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    os.makedirs(feed)
+    q = live.start_file_sink(live.contents_messages(spark.readStream.schema(S.EDIT).parquet(feed)),
+                             out, str(tmp_path / "cp"), "contents-late")
+    base = 1704067200000
+    for i, off in enumerate([9_000_000, 9_000_001, 0]):
+        # made-up edit of user a; the last one arrives two and a half hours late
+        row = [(i, base + off, "#en.wikipedia", "a", "T", 1, "", "u", False, False, False, False,
+                False, False, None)]
+        spark.createDataFrame(row, S.EDIT).write.mode("append").parquet(feed)
+        q.processAllAvailable()
+    q.stop()
+    assert spark.read.parquet(out).count() == 3
