@@ -25,8 +25,27 @@ NO_MATCH = "no_match"
 DELTA_OUT_OF_RANGE = "delta_out_of_range"
 
 
-def _group(line: Column, pattern: str, name: str) -> Column:
-    return F.regexp_extract(line, pattern, GROUPS[name])
+#: Separator placed between the groups of one match; lines holding it take the slow path.
+_SEP = "\u0000"
+
+
+def match_groups(line: Column, pattern: str = FEED_LINE_PATTERN) -> Column:
+    """The groups of the whole-line match as an array, or null when the line does not match.
+
+    One regex evaluation does both: the match is replaced by its groups
+    joined with a NUL character, so the rewritten text holds a NUL exactly
+    when the line matched.  A line that itself holds a NUL takes the slow
+    path (match test, then one extraction per group); the result is the
+    same for every line.
+    """
+    count = max(GROUPS.values())
+    template = _SEP.join(f"${i}" for i in range(1, count + 1))
+    fast = F.transform(
+        F.array(F.regexp_replace(line, pattern, template)),
+        lambda rewritten: F.when(F.instr(rewritten, _SEP) > 0, F.split(rewritten, "\\x00", -1)))[0]
+    slow = F.when(F.coalesce(line.rlike(pattern), F.lit(False)),
+                  F.array(*[F.regexp_extract(line, pattern, i) for i in range(1, count + 1)]))
+    return F.when(F.instr(line, _SEP) == 0, fast).otherwise(slow)
 
 
 def parse_feed_lines(lines: DataFrame, pattern: str = FEED_LINE_PATTERN,
@@ -39,23 +58,26 @@ def parse_feed_lines(lines: DataFrame, pattern: str = FEED_LINE_PATTERN,
     ``diff_url``; they are null unless the outcome is ``ok``.
     """
     line = F.col(line_col)
-    matches = F.coalesce(line.rlike(pattern), F.lit(False))
+
+    def group(name: str) -> Column:
+        return F.col("_g")[GROUPS[name] - 1]
+
     delta = F.expr("try_cast(_delta AS INT)")
     parsed = (lines
-              .withColumn("_m", matches)
-              .withColumn("_delta", F.when(F.col("_m"), _group(line, pattern, "delta"))))
-    outcome = (F.when(~F.col("_m"), F.lit(NO_MATCH))
+              .withColumn("_g", match_groups(line, pattern))
+              .withColumn("_delta", group("delta")))
+    outcome = (F.when(F.col("_g").isNull(), F.lit(NO_MATCH))
                .when(delta.isNull(), F.lit(DELTA_OUT_OF_RANGE))
                .otherwise(F.lit(OK)))
     ok = F.col("outcome") == F.lit(OK)
     return (parsed
             .withColumn("outcome", outcome)
-            .withColumn("title", F.when(ok, _group(line, pattern, "title")))
-            .withColumn("user", F.when(ok, _group(line, pattern, "user")))
+            .withColumn("title", F.when(ok, group("title")))
+            .withColumn("user", F.when(ok, group("user")))
             .withColumn("byte_diff", F.when(ok, delta))
-            .withColumn("summary", F.when(ok, _group(line, pattern, "comment")))
-            .withColumn("diff_url", F.when(ok, _group(line, pattern, "url")))
-            .drop("_m", "_delta"))
+            .withColumn("summary", F.when(ok, group("comment")))
+            .withColumn("diff_url", F.when(ok, group("url")))
+            .drop("_g", "_delta"))
 
 
 DECODED_COLUMNS = ["seq", "ts_ms", "channel", "title", "user", "byte_diff", "summary", "diff_url"]

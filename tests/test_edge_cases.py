@@ -268,3 +268,12 @@ def test_restart_keeps_open_sessions(spark, golden, tmp_path, store):
     summary = spark.read.parquet(os.path.join(out, "summary"))
     assert sorted((r["user"], r["count"], r["bytes"]) for r in summary.collect()) == [
         ("ann", 3, 7), ("bob", 1, 2), ("bob", 1, 7), ("cy", 2, 8), ("dee", 3, 4294967295)]
+
+
+def test_decode_line_holding_the_group_separator(spark):
+    # made-up line whose comment holds a NUL character
+    line = "[[T]] M https://en.example.org/diff/9 * ann * (+5) odd \u0000 text"
+    lines = spark.createDataFrame([(1, BASE, "#en.wikipedia", line)], S.FEED_LINE)
+    r = fd.parse_feed_lines(lines).first()
+    assert (r["outcome"], r["title"], r["user"], r["byte_diff"], r["summary"], r["diff_url"]) == (
+        "ok", "T", "ann", 5, "odd \u0000 text", "https://en.example.org/diff/9")
