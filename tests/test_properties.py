@@ -115,3 +115,49 @@ def test_gap_histogram_cells_count_every_gap(spark):
         short += sum(1 for (a, _), (b, _) in zip(edits, edits[1:])
                      if b - a <= MS_PER_MINUTE and (b - b % MS_PER_MINUTE) == (a - a % MS_PER_MINUTE))
     assert inside == short
+
+
+def brute_union(pieces):
+    """Union of closed intervals per key by repeated pairwise merging."""
+    groups = {}
+    for key, start, end, count in pieces:
+        groups.setdefault(key, []).append([start, end, count, 1])
+    out = set()
+    for key, items in groups.items():
+        merged = True
+        while merged:
+            merged = False
+            for i in range(len(items)):
+                for j in range(i + 1, len(items)):
+                    a, b = items[i], items[j]
+                    if a[0] <= b[1] and b[0] <= a[1]:
+                        items[i] = [min(a[0], b[0]), max(a[1], b[1]), a[2] + b[2], a[3] + b[3]]
+                        del items[j]
+                        merged = True
+                        break
+                if merged:
+                    break
+        out |= {(key, s, e, c, p) for s, e, c, p in items}
+    return out
+
+
+@pytest.mark.parametrize("seed", [11, 12, 13])
+def test_interval_merge_equals_brute_force_union(spark, seed):
+    rng = random.Random(seed)
+    pieces = []
+    for _ in range(300):
+        key = rng.choice(["hot", "hot", "hot", "a", "b"])
+        start = rng.randrange(0, 5000)
+        end = start + rng.choice([0, 1, 5, 20, rng.randrange(0, 300)])
+        pieces.append((key, start, end, rng.randrange(1, 9)))
+    # chains that only touch, to exercise transitive merging at exact boundaries
+    pieces += [("chain", 10 * i, 10 * i + 10, 1) for i in range(30)]
+    df = spark.createDataFrame(pieces, "user string, start_ms long, end_ms long, count long") \
+        .withColumn("parts", F.lit(1).cast("long"))
+    for slice_by in (None, F.floor(F.col("start_ms") / 97)):
+        merged = merge_intervals(df, ["user"], sums=("count", "parts"), slice_by=slice_by)
+        got = {tuple(r) for r in merged.select("user", "start_ms", "end_ms", "count", "parts").collect()}
+        assert got == brute_union(pieces)
+    rows = sorted(got)
+    for (k1, _, e1, _, _), (k2, s2, _, _, _) in zip(rows, rows[1:]):
+        assert k1 != k2 or s2 > e1
