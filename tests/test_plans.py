@@ -49,3 +49,17 @@ def test_prefix_maximum_gathers_only_the_per_chunk_table(spark):
     assert gathers, "expected the carry over chunks"
     for i in gathers:
         assert "HashAggregate(keys=[_chunk" in lines[i + 1]
+
+
+def test_assignment_join_is_keyed_by_cell_when_not_broadcast(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = plan_of(sessions.session_assignment(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.set(key, previous)
+    join_side = plan.split("SortMergeJoin", 1)[1]
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", join_side)
+    # both inputs of the join are hashed on user and cell, so one user's edits spread over cells
+    assert sum("_cell" in e and "user" in e for e in exchanges) >= 2
