@@ -28,8 +28,8 @@ def edit_contents(edits: DataFrame) -> DataFrame:
     )
 
 
-def latest_edit(edits: DataFrame) -> DataFrame:
-    """Each user's edit with the largest ``seq``, as a contents record with ``seq``.
+def latest_edit(edits: DataFrame, order_col: str = "seq") -> DataFrame:
+    """Each user's edit with the largest ``order_col``, as a contents record with ``seq``.
 
     ``max_by`` over a struct is combined map-side, so a busy user's edits
     reduce to one candidate per task before the shuffle.
@@ -42,6 +42,6 @@ def latest_edit(edits: DataFrame) -> DataFrame:
         F.col("summary").alias("summaries"),
         F.col("diff_url").alias("url"),
     )
-    latest = edits.groupBy("user").agg(F.max_by(row, "seq").alias("_r"))
+    latest = edits.groupBy("user").agg(F.max_by(row, order_col).alias("_r"))
     return latest.select("user", "_r.seq", "_r.created_at", "_r.title", "_r.channel",
                          "_r.summaries", "_r.url")

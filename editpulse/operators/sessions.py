@@ -46,7 +46,7 @@ def gap_ms(gap_minutes: int) -> int:
 def session_cells(edits: DataFrame, width_ms: int, keys: Sequence[str] = ("user",),
                   time_col: str = "ts_ms", bytes_col: str | None = "byte_diff",
                   last_arrival: bool = False, channel_set: bool = False,
-                  channel_names: Sequence[str] | None = None) -> DataFrame:
+                  channel_names: Sequence[str] | None = None, order_col: str = "seq") -> DataFrame:
     """Collapse edits to one row per key and time cell of ``width_ms``.
 
     Columns: keys, ``_cell``, ``first_ms``, ``last_ms``, ``edits``, and
@@ -66,8 +66,8 @@ def session_cells(edits: DataFrame, width_ms: int, keys: Sequence[str] = ("user"
     if bytes_col is not None:
         aggs.append(F.sum(F.col(bytes_col).cast("long")).alias("bytes"))
     if last_arrival:
-        aggs += [F.max("seq").alias("last_seq"),
-                 F.max_by(time_col, "seq").alias("last_seq_ms")]
+        aggs += [F.max(order_col).alias("last_seq"),
+                 F.max_by(time_col, order_col).alias("last_seq_ms")]
     if channel_set and _maskable(channel_names):
         aggs.append(F.bit_or(_channel_bit(channel_names)).alias("channel_mask"))
     elif channel_set:
@@ -96,7 +96,7 @@ def number_sessions(cells: DataFrame, gap: int, keys: Sequence[str] = ("user",))
 def session_totals(edits: DataFrame, gap_minutes: int, keys: Sequence[str] = ("user",),
                    time_col: str = "ts_ms", bytes_col: str = "byte_diff",
                    last_arrival: bool = False, channel_set: bool = False,
-                   channel_names: Sequence[str] | None = None) -> DataFrame:
+                   channel_names: Sequence[str] | None = None, order_col: str = "seq") -> DataFrame:
     """Per key and session: ``start_ms``, ``last_ms``, ``count``, ``bytes``.
 
     With ``last_arrival`` also ``last_seq_ms``, the event time of the
@@ -105,7 +105,7 @@ def session_totals(edits: DataFrame, gap_minutes: int, keys: Sequence[str] = ("u
     """
     g = gap_ms(gap_minutes)
     cells = session_cells(edits, g, keys, time_col, bytes_col, last_arrival, channel_set,
-                          channel_names)
+                          channel_names, order_col)
     aggs = [
         F.min("first_ms").alias("start_ms"),
         F.max("last_ms").alias("last_ms"),
@@ -167,16 +167,16 @@ def session_summary(edits: DataFrame, gap_minutes: int = 60, keys: Sequence[str]
 
 
 def session_summary_compat(edits: DataFrame, gap_minutes: int = 60,
-                           keys: Sequence[str] = ("user",)) -> DataFrame:
+                           keys: Sequence[str] = ("user",), order_col: str = "seq") -> DataFrame:
     """Sessions with the values the original aggregate emits.
 
     Its fold resets the count to 1 and overwrites the start time with each
     incoming edit, so a closed session reports ``count`` 1 and, as
-    ``start_at``, the time of its last-arrived edit (largest ``seq``).
+    ``start_at``, the time of its last-arrived edit (largest ``order_col``).
     ``bytes`` is still the running total and ``end_at`` the true end.
     """
     g = gap_ms(gap_minutes)
-    t = session_totals(edits, gap_minutes, keys, last_arrival=True)
+    t = session_totals(edits, gap_minutes, keys, last_arrival=True, order_col=order_col)
     return t.select(
         *keys,
         millis_to_time("last_seq_ms").alias("start_at"),
