@@ -34,16 +34,32 @@ def select_channels(spark: SparkSession, tables_dir: str, codes=("en", "ko")) ->
 
 
 def union_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bag union of the large-list channels' feeds, each read as its own feed.
+    """Bag union of the large-list channels' feeds, copies kept.
 
-    Each feed is a read filtered to one channel; on storage laid out by
-    channel each read touches only its own files.
+    When the stored edits are laid out by channel (``channel=`` folders),
+    each feed is its own read of its own folder and the feeds are unioned.
+    Otherwise every per-channel read would scan the whole table, so one
+    scan with the same channel filter yields the same rows.
     """
     t = Tables(spark, tables_dir)
     names = bounded_channel_list(t.large_list())
     if names is None:
         raise ValueError("too many channels to read as separate feeds")
-    return sel.union_feeds(*sel.channel_feeds(t.edits(), names)).select(*EDIT_COLUMNS)
+    path = t.path("edit_events")
+    if is_partitioned_by(spark, path, "channel"):
+        return sel.union_feeds(*sel.channel_feeds(t.edits(), names)).select(*EDIT_COLUMNS)
+    return t.edits().where(F.col("channel").isin(names)).select(*EDIT_COLUMNS)
+
+
+def is_partitioned_by(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether the table at ``path`` has ``column=`` partition folders."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
+        return False
+    return any(st.isDirectory() and st.getPath().getName().startswith(f"{column}=")
+               for st in fs.listStatus(hpath))
 
 
 def channel_names(spark: SparkSession, tables_dir: str) -> DataFrame:

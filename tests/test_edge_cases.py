@@ -277,3 +277,14 @@ def test_decode_line_holding_the_group_separator(spark):
     r = fd.parse_feed_lines(lines).first()
     assert (r["outcome"], r["title"], r["user"], r["byte_diff"], r["summary"], r["diff_url"]) == (
         "ok", "T", "ann", 5, "odd \u0000 text", "https://en.example.org/diff/9")
+
+
+def test_feeds_of_a_channel_layout_are_read_separately(spark, golden, tmp_path):
+    from editpulse.plans.records import is_partitioned_by
+    from editpulse.sources.tables import read_edits as read
+    path = str(tmp_path / "edit_events.parquet")
+    golden.write.partitionBy("channel").parquet(path)
+    assert is_partitioned_by(spark, path, "channel")
+    feeds = union_feeds(*[read(spark, path).where(F.col("channel") == c)
+                          for c in ["#en.wikipedia", "#ko.wikipedia"]])
+    assert feeds.count() == 10
