@@ -8,6 +8,7 @@ number is not a string) before the typed fields are extracted.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,14 +127,24 @@ def ingest_topic(records: DataFrame, topic: str, messages_path: str, quarantine_
 
     The messages table has one row per distinct value with its delivery
     count; the quarantine table keeps every null or unparsable delivery
-    with its position in the topic and a reason.
+    with its position in the topic and a reason.  Each distinct value is
+    parsed once: deliveries of broken values are found by a semi join on
+    the (few) broken values rather than by parsing every delivery again.
     """
-    if topic == SUMMARY_TOPIC:
-        parsed, columns = parse_summary_messages(distinct_deliveries(records, topic)), SUMMARY_MESSAGE_COLUMNS
-    else:
-        parsed, columns = parse_contents_messages(distinct_deliveries(records, topic)), CONTENTS_MESSAGE_COLUMNS
-    write_table(parsed.where("parsed").select(*columns), messages_path)
-    write_table(topic_quarantine(records, topic), quarantine_path)
+    parse = parse_summary_messages if topic == SUMMARY_TOPIC else parse_contents_messages
+    columns = SUMMARY_MESSAGE_COLUMNS if topic == SUMMARY_TOPIC else CONTENTS_MESSAGE_COLUMNS
+    parsed = parse(distinct_deliveries(records, topic)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(parsed.where("parsed").select(*columns), messages_path)
+        broken = parsed.where(~F.col("parsed")).select("value")
+        rows = records.where(F.col("topic") == F.lit(topic))
+        position = ["topic", "partition", "offset", "record_ts", "value"]
+        quarantine = (rows.join(broken, "value", "left_semi").select(*position, F.lit("unparsable").alias("reason"))
+                      .unionByName(rows.where(F.col("value").isNull())
+                                   .select(*position, F.lit("null_value").alias("reason"))))
+        write_table(quarantine, quarantine_path)
+    finally:
+        parsed.unpersist()
 
 
 def _ingest(spark: SparkSession, tables_dir: str, topic: str, columns) -> DataFrame:
