@@ -150,3 +150,16 @@ def test_contents_stream_keeps_late_rows(spark, tmp_path):
         q.processAllAvailable()
     q.stop()
     assert spark.read.parquet(out).count() == 3
+
+
+def test_summary_job_quarantines_keyless_and_future_rows(spark):
+    from editpulse.plans import reports
+    tables = data_dir("odd")
+    t = Tables(spark, tables)
+    names = sorted(r[0] for r in t.large_list().collect())
+    run, _ = streams._run_session_job(spark, tables, "quarantine-check", names, 60)
+    side = spark.read.parquet(run.folder("quarantine"))
+    got = {(r["reason"]): r["count"] for r in side.groupBy("reason").count().collect()}
+    report = reports.summary_quarantine_report(spark, tables).where("reason != 'accepted'")
+    want = {r["reason"]: r["n"] for r in report.groupBy("reason").agg(F.sum("rows").alias("n")).collect()}
+    assert got == want and sum(want.values()) > 0
