@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: sessions, interval merging, contents, selection, lateness."""
