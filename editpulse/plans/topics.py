@@ -216,3 +216,19 @@ def topic_reconciliation_by_user(spark: SparkSession, tables_dir: str) -> DataFr
             .agg(F.sum("_announced").alias("summary_edits"),
                  F.sum("_received").alias("contents_messages"))
             .withColumn("difference", F.col("summary_edits") - F.col("contents_messages")))
+
+
+def topic_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition, offsets missing between the first and last one read back.
+
+    Repeated deliveries share an offset, so distinct offsets are counted;
+    ``missing`` is the span minus the distinct offsets, the messages the
+    read-back never saw.
+    """
+    records = Tables(spark, tables_dir).topic_records()
+    per_partition = (records.groupBy("topic", "partition")
+                     .agg(F.min("offset").alias("first_offset"),
+                          F.max("offset").alias("last_offset"),
+                          F.countDistinct("offset").alias("distinct_offsets")))
+    return per_partition.withColumn(
+        "missing", F.col("last_offset") - F.col("first_offset") + 1 - F.col("distinct_offsets"))
