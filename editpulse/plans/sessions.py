@@ -193,3 +193,42 @@ def session_length_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
         F.col("r.p")[0].cast("long").alias("p50"),
         F.col("r.p")[1].cast("long").alias("p90"),
         F.col("r.p")[2].cast("long").alias("p99"))
+
+
+def channel_mix(edits: DataFrame, gap_minutes: int, channel_names) -> DataFrame:
+    """Per session, the share of its edits made in each channel (channels with edits only).
+
+    Each cell carries one conditional count per channel of the short
+    channel list, so the mix is summed in the same hash aggregates as the
+    session totals and no per-channel join is needed.
+    """
+    names = list(channel_names)
+    g = ses.gap_ms(gap_minutes)
+    counted = edits.select(
+        "user", "ts_ms", *[(F.col("channel") == F.lit(n)).cast("long").alias(f"_c{i}")
+                           for i, n in enumerate(names)])
+    cells = (counted.withColumn(ses.CELL, floor_to("ts_ms", g))
+             .groupBy("user", ses.CELL)
+             .agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"),
+                  F.count(F.lit(1)).alias("edits"),
+                  *[F.sum(f"_c{i}").alias(f"_c{i}") for i in range(len(names))]))
+    totals = (ses.number_sessions(cells, g)
+              .groupBy("user", "session_no")
+              .agg(F.min("first_ms").alias("start_ms"), F.sum("edits").alias("count"),
+                   *[F.sum(f"_c{i}").alias(f"_c{i}") for i in range(len(names))]))
+    shares = F.map_from_entries(F.filter(
+        F.array(*[F.struct(F.lit(n).alias("channel"),
+                           (F.col(f"_c{i}") / F.col("count")).alias("share"))
+                  for i, n in enumerate(names)]),
+        lambda e: e["share"] > 0))
+    return totals.select("user", millis_to_time("start_ms").alias("start_at"), "count",
+                         shares.alias("channel_shares"))
+
+
+def session_channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per 60-minute session (copies removed), the share of edits in each large-list channel."""
+    t = Tables(spark, tables_dir)
+    names = t.large_list_names()
+    if names is None:
+        raise ValueError("channel list too long for a per-channel mix")
+    return channel_mix(t.session_edits(dedupe=True), 60, sorted(names))

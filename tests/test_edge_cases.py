@@ -288,3 +288,13 @@ def test_feeds_of_a_channel_layout_are_read_separately(spark, golden, tmp_path):
     feeds = union_feeds(*[read(spark, path).where(F.col("channel") == c)
                           for c in ["#en.wikipedia", "#ko.wikipedia"]])
     assert feeds.count() == 10
+
+
+def test_channel_mix_of_sessions(golden):
+    from editpulse.plans.sessions import channel_mix
+    edits = with_keys(select_channels(golden, ["en", "ko"]))
+    mix = {r["user"] + str(r["count"]): dict(r["channel_shares"])
+           for r in channel_mix(edits, 5, ["#en.wikipedia", "#ko.wikipedia"]).collect()}
+    assert mix["ann3"] == pytest.approx({"#en.wikipedia": 2 / 3, "#ko.wikipedia": 1 / 3})
+    assert mix["cy2"] == {"#ko.wikipedia": 1.0}
+    assert mix["dee3"] == {"#en.wikipedia": 1.0}

@@ -48,3 +48,15 @@ def test_counters_equal_messages_written(spark, tmp_path):
     written = {r["topic"]: r["count"] for r in
                spark.read.parquet(run.output).groupBy("topic").count().collect()}
     assert written == {"edits-summary": run.summaries, "edits-contents": run.contents}
+
+
+def test_channel_mix_matches_sessions_and_sums_to_one(spark):
+    from editpulse.plans import sessions
+    tables = data_dir("sf0.01")
+    mix = sessions.session_channel_mix(spark, tables)
+    plain = sessions.session_summary_deduped(spark, tables).select("user", "start_at", "count")
+    assert mix.select("user", "start_at", "count").exceptAll(plain).count() == 0
+    assert plain.exceptAll(mix.select("user", "start_at", "count")).count() == 0
+    off = mix.select(F.aggregate(F.map_values("channel_shares"), F.lit(0.0), lambda a, x: a + x).alias("s")) \
+        .where(F.abs(F.col("s") - 1.0) > 1e-9)
+    assert off.count() == 0
