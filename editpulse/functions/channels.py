@@ -5,12 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.sources.tables import file_version
-
-#: Largest channel list turned into an ``IN`` filter that reaches the scan;
-#: longer lists are applied as a semi join instead.
-MAX_INLINE_CHANNELS = 10_000
-
 
 def channel_name(code: Column | str) -> Column:
     """Feed channel name of a language code: ``#<code>.wikipedia``."""
@@ -38,53 +32,22 @@ def names_for_codes(codes) -> list[str]:
 
 def large_list_channels(channels: DataFrame) -> DataFrame:
     """Channels of the large workload, one column ``channel``."""
-    return channels.where(F.col("large_list")).select("channel").distinct()
-
-
-def bounded_channel_list(channel_names: DataFrame, limit: int = MAX_INLINE_CHANNELS):
-    """The distinct non-null ``channel`` values, or None if there are more than ``limit``.
+    return channels.where(F.col("large_list")).select("channel")
 
-    At most ``limit + 1`` rows reach the driver whatever the table's size.
-    """
-    rows = (channel_names.select("channel").where(F.col("channel").isNotNull())
-            .limit(limit + 1).collect())
-    names = sorted({r[0] for r in rows})
-    if len(rows) > limit:
-        return None
-    return names
 
-
-_LIST_CACHE: dict = {}
-
-
-def cached_channel_list(spark, table_path: str, channel_names: DataFrame,
-                        limit: int = MAX_INLINE_CHANNELS):
-    """:func:`bounded_channel_list`, remembered per lookup file and its modification time."""
-    key = (table_path, file_version(spark, table_path), channel_names.semanticHash(), limit)
-    if key not in _LIST_CACHE:
-        _LIST_CACHE[key] = bounded_channel_list(channel_names, limit)
-    return _LIST_CACHE[key]
+def channel_list(channel_names: DataFrame) -> list[str]:
+    """The distinct ``channel`` values, sorted, for jobs that are set up by channel name."""
+    rows = channel_names.select("channel").where(F.col("channel").isNotNull()).distinct()
+    return sorted(row[0] for row in rows.toLocalIterator())
 
 
 def keep_channels(edits: DataFrame, channel_names: DataFrame) -> DataFrame:
-    """Keep edits whose channel is one of ``channel_names.channel``.
-
-    The lookup is a small fixed table, so it is fetched with a bounded read
-    and applied as an ``IN`` filter, which Parquet pushes into the scan.  A
-    lookup longer than :data:`MAX_INLINE_CHANNELS` falls back to a semi join
-    that Spark plans by the measured size of each side.
-    """
-    names = bounded_channel_list(channel_names)
-    if names is not None:
-        return edits.where(F.col("channel").isin(names))
-    return edits.join(channel_names.select("channel").distinct(), on="channel", how="left_semi")
+    """Keep edits whose channel is one of ``channel_names.channel``; Spark sizes the join."""
+    return edits.join(channel_names.select("channel"), on="channel", how="left_semi").select(*edits.columns)
 
 
 def flag_known_channels(edits: DataFrame, channel_names: DataFrame, out: str = "_known") -> DataFrame:
     """Add boolean ``out``: whether the edit's channel appears in ``channel_names``."""
-    names = bounded_channel_list(channel_names)
-    if names is not None:
-        return edits.withColumn(out, F.coalesce(F.col("channel").isin(names), F.lit(False)))
     known = channel_names.select("channel").distinct().withColumn(out, F.lit(True))
-    return (edits.join(known, on="channel", how="left")
+    return (edits.join(known, on="channel", how="left").select(*edits.columns, out)
             .withColumn(out, F.coalesce(F.col(out), F.lit(False))))

@@ -30,6 +30,10 @@ def user_kind(user: Column | str = "user") -> Column:
 
 
 def fold_name(user: Column | str = "user") -> Column:
-    """Name with surrounding spaces, tabs and line breaks removed, lower-cased."""
+    """Name with surrounding spaces, tabs and line breaks removed, in lower case letter by letter.
+
+    ``lower`` maps capital sigma by its place in the word and dotted capital I to two
+    characters; both are mapped to one fixed letter first.
+    """
     u = F.col(user) if isinstance(user, str) else user
-    return F.lower(F.trim(u, F.lit(FOLD_TRIM)))
+    return F.lower(F.translate(F.trim(u, F.lit(FOLD_TRIM)), "Σİ", "σi"))

@@ -14,13 +14,14 @@ regression on users with a deterministic hash split: 80% train, 20% held out.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editpulse.config import run_folder
 from editpulse.functions.time import MS_PER_HOUR, floor_to
 from editpulse.operators import sessions as ses
 from editpulse.plans.common import Tables
@@ -37,17 +38,22 @@ HOLDOUT_PERCENT = 20
 
 def user_features(edits: DataFrame) -> DataFrame:
     """Per-user behaviour features and ``label``, the majority of the bot flag."""
-    hours = F.hour(F.timestamp_millis("ts_ms"))
-    per_user = (edits.groupBy("user")
+    flags = {"is_bot": "flag_share", "is_minor": "minor_share", "is_new": "new_share", "is_talk": "talk_share"}
+    per_hour = (edits.groupBy("user", floor_to("ts_ms", MS_PER_HOUR).alias("hour"))
                 .agg(F.count(F.lit(1)).alias("edits"),
-                     F.avg(F.col("is_bot").cast("double")).alias("flag_share"),
-                     F.avg(F.col("is_minor").cast("double")).alias("minor_share"),
-                     F.avg(F.col("is_new").cast("double")).alias("new_share"),
-                     F.avg(F.col("is_talk").cast("double")).alias("talk_share"),
-                     F.avg(F.abs(F.col("byte_diff").cast("double"))).alias("mean_abs_bytes"),
-                     F.avg((hours >= 20).cast("double")).alias("late_hour_share"),
-                     F.countDistinct(floor_to("ts_ms", MS_PER_HOUR)).alias("active_hours"),
-                     F.countDistinct(F.to_date(F.timestamp_millis("ts_ms"))).alias("active_days")))
+                     *[F.sum(F.col(flag).cast("double")).alias(flag) for flag in flags],
+                     F.sum(F.abs(F.col("byte_diff").cast("double"))).alias("abs_bytes")))
+    hour = F.timestamp_millis("hour")
+    late = F.when(F.hour(hour) >= 20, F.col("edits")).otherwise(0)
+    per_user = (per_hour.groupBy("user", F.to_date(hour).alias("day"))
+                .agg(*[F.sum(c).alias(c) for c in ("edits", *flags, "abs_bytes")],
+                     F.sum(late).alias("late"), F.count(F.lit(1)).alias("hours"))
+                .groupBy("user")
+                .agg(F.sum("edits").alias("edits"),
+                     *[(F.sum(flag) / F.sum("edits")).alias(share) for flag, share in flags.items()],
+                     (F.sum("abs_bytes") / F.sum("edits")).alias("mean_abs_bytes"),
+                     (F.sum("late") / F.sum("edits")).alias("late_hour_share"),
+                     F.sum("hours").alias("active_hours"), F.count(F.lit(1)).alias("active_days")))
     sessions = (ses.session_totals(edits, 60)
                 .groupBy("user")
                 .agg(F.count(F.lit(1)).alias("sessions"),
@@ -97,5 +103,7 @@ def bot_account_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     edits = Tables(spark, tables_dir).session_edits(
         dedupe=True, columns=("seq", "ts_ms", "user", "byte_diff", "is_bot", "is_minor", "is_new", "is_talk"))
     features = user_features(edits).na.fill(0.0, subset=FEATURES).cache()
-    model = fit_bot_model(features)
-    return score_users(model, features)
+    # a fitted model holds its training summary and with it the session, which tasks cannot receive
+    path = run_folder(spark, "bot-model") + "/model"
+    fit_bot_model(features).write().save(path)
+    return score_users(PipelineModel.load(path), features)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.config import prepare_session
-from editpulse.functions.channels import cached_channel_list, keep_channels, large_list_channels
+from editpulse.functions.channels import channel_list, keep_channels, large_list_channels
 from editpulse.operators.select import dedupe_by_seq, with_keys
 from editpulse.sources import tables as src
 
@@ -44,16 +44,13 @@ class Tables:
         """Channels of the large workload (``large_list`` true)."""
         return large_list_channels(self.channels())
 
-    def large_list_names(self) -> list[str] | None:
-        """Sorted names of the large-list channels (None if too many to inline)."""
-        return cached_channel_list(self.spark, self.path("channels"), self.large_list())
+    def large_list_names(self) -> list[str]:
+        """Sorted names of the large-list channels."""
+        return channel_list(self.large_list())
 
     def large_list_edits(self) -> DataFrame:
         """Edits of the large-list channels, all rows, copies included."""
-        names = self.large_list_names()
-        if names is None:
-            return keep_channels(self.edits(), self.large_list())
-        return self.edits().where(F.col("channel").isin(names))
+        return keep_channels(self.edits(), self.large_list())
 
     def session_edits(self, dedupe: bool = False, accepted_only: bool = False,
                       columns=SESSION_COLUMNS) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.functions.channels import bounded_channel_list, channel_name
+from editpulse.functions.channels import channel_list, channel_name, keep_channels
 from editpulse.functions.encode import contents_value, session_record_time, summary_value
 from editpulse.functions.time import millis_to_time, with_event_time
 from editpulse.operators import sessions as ses
@@ -42,13 +42,10 @@ def union_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     scan with the same channel filter yields the same rows.
     """
     t = Tables(spark, tables_dir)
-    names = bounded_channel_list(t.large_list())
-    if names is None:
-        raise ValueError("too many channels to read as separate feeds")
     path = t.path("edit_events")
     if is_partitioned_by(spark, path, "channel"):
-        return sel.union_feeds(*sel.channel_feeds(t.edits(), names)).select(*EDIT_COLUMNS)
-    return t.edits().where(F.col("channel").isin(names)).select(*EDIT_COLUMNS)
+        return sel.union_feeds(*sel.channel_feeds(t.edits(), channel_list(t.large_list()))).select(*EDIT_COLUMNS)
+    return keep_channels(t.edits(), t.large_list()).select(*EDIT_COLUMNS)
 
 
 def is_partitioned_by(spark: SparkSession, path: str, column: str) -> bool:

@@ -290,15 +290,16 @@ def feed_edit_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The collector turns feed lines into stored edits; a day where the two
     counts part shows lost or invented edits.  Lines are counted by capture
-    day, edits (one per ``seq``) by event day.  Both sides are aggregated
+    day, edits (one per ``seq``) by the day they were received, so late and
+    misdated edits do not look lost.  Both sides are aggregated
     before the full outer join, so the join sees one row per channel and day.
     """
     t = Tables(spark, tables_dir)
     lines = (fd.decode_feed(t.feed_lines())
              .groupBy("channel", utc_day("ts_ms").alias("day"))
              .agg(F.count(F.lit(1)).alias("feed_edits")))
-    stored = (dedupe_by_seq(t.edits().where(F.col("ts_ms").isNotNull()), ["seq", "channel", "ts_ms"])
-              .groupBy("channel", utc_day("ts_ms").alias("day"))
+    stored = (dedupe_by_seq(t.edits(), ["seq", "channel", "received_at"])
+              .groupBy("channel", F.to_date("received_at").alias("day"))
               .agg(F.count(F.lit(1)).alias("stored_edits")))
     joined = lines.join(stored, ["channel", "day"], "full_outer")
     return joined.select(

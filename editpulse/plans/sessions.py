@@ -93,7 +93,7 @@ def _deduped_sessions(spark: SparkSession, tables_dir: str, channel_set: bool =
     t = Tables(spark, tables_dir)
     names = t.large_list_names()
     return ses.session_totals(t.session_edits(dedupe=True), 60, channel_set=channel_set,
-                              channel_names=sorted(names) if names is not None else None)
+                              channel_names=names)
 
 
 def longest_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,6 +229,4 @@ def session_channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 60-minute session (copies removed), the share of edits in each large-list channel."""
     t = Tables(spark, tables_dir)
     names = t.large_list_names()
-    if names is None:
-        raise ValueError("channel list too long for a per-channel mix")
-    return channel_mix(t.session_edits(dedupe=True), 60, sorted(names))
+    return channel_mix(t.session_edits(dedupe=True), 60, names)

@@ -6,8 +6,8 @@ WITH lines AS (
     AND TRY_CAST(regexp_extract(line, '^\[\[(.+?)\]\] (\S*) (\S+) \* (.+?) \* \(([+-]?\d+)\) ?(.*)$', 5) AS INTEGER) IS NOT NULL
   GROUP BY 1, 2
 ), stored AS (
-  SELECT channel, CAST(epoch_ms(ts_ms) AS DATE) AS day, count(*) AS stored_edits
-  FROM (SELECT DISTINCT seq, channel, ts_ms FROM edit_events WHERE ts_ms IS NOT NULL)
+  SELECT channel, CAST(received_at AS DATE) AS day, count(*) AS stored_edits
+  FROM (SELECT DISTINCT seq, channel, received_at FROM edit_events)
   GROUP BY 1, 2
 )
 SELECT coalesce(l.channel, s.channel) AS channel, coalesce(l.day, s.day) AS day,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editpulse.config import JobConfig, run_folder
-from editpulse.functions.channels import bounded_channel_list, names_for_codes
+from editpulse.functions.channels import names_for_codes
 from editpulse.plans.common import Tables
 from editpulse.schema import EDIT, FEED_LINE
 from editpulse.sources import feed as fd
@@ -59,10 +59,7 @@ class Run:
 
 
 def _large_list_names(t: Tables) -> list[str]:
-    names = bounded_channel_list(t.large_list())
-    if names is None:
-        raise ValueError("channel list too long for a streaming filter")
-    return names
+    return t.large_list_names()
 
 
 def _run_session_job(spark: SparkSession, tables_dir: str, job: str, names, gap_minutes: int,

@@ -28,13 +28,19 @@ _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 def json_object(value: Column | str = "value") -> Column:
     """The value as a VARIANT if it is exactly one JSON object, else null."""
     v = F.col(value) if isinstance(value, str) else value
-    return _object_or_null(F.try_parse_json(v), v)
+    return _object_or_null(_parse_with_length(v), v)
+
+
+def _parse_with_length(text: Column) -> Column:
+    """Parse ``[text, its length]``, which fails or changes shape if anything follows the first value."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text).cast("string"), F.lit("]")))
 
 
 def _object_or_null(parsed: Column, text: Column) -> Column:
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    whole = F.rtrim(text).endswith("}")
-    return F.when(is_object & whole, parsed)
+    first = F.try_variant_get(parsed, "$[0]", "variant")
+    alone = (F.try_variant_get(parsed, "$[1]", "bigint") == F.length(text)) & F.try_variant_get(
+        parsed, "$[2]", "variant").isNull()
+    return F.when(F.schema_of_variant(first).startswith("OBJECT") & alone, first)
 
 
 def parse_once(value: Column | str, build) -> Column:
@@ -44,7 +50,7 @@ def parse_once(value: Column | str, build) -> Column:
     and extraction in ``build`` reads it instead of parsing the text again.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.transform(F.array(F.try_parse_json(v)),
+    return F.transform(F.array(_parse_with_length(v)),
                        lambda parsed: build(_object_or_null(parsed, v)))[0]
 
 
@@ -56,7 +62,7 @@ def _is_string(obj: Column, field: str, nullable: bool = False) -> Column:
     t = _field_type(obj, field)
     ok = F.coalesce(t == F.lit("STRING"), F.lit(False))
     if nullable:
-        ok = ok | t.isNull() | (t == F.lit("VOID"))
+        ok = ok | F.coalesce(t == F.lit("VOID"), F.lit(False))
     return ok
 
 

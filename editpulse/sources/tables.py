@@ -36,18 +36,6 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
                 f"expected {f.dataType.simpleString()}")
 
 
-_CHECKED: set = set()
-
-
-def file_version(spark: SparkSession, path: str) -> tuple:
-    """Modification time and length of ``path`` on the cluster file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(hpath)
-    return int(status.getModificationTime()), int(status.getLen())
-
-
 def read_declared(spark: SparkSession, path: str, declared: T.StructType,
                   fmt: str = "parquet", streaming: bool = False,
                   options: dict | None = None) -> DataFrame:
@@ -59,11 +47,7 @@ def read_declared(spark: SparkSession, path: str, declared: T.StructType,
     """
     options = dict(options or {})
     if fmt in ("parquet", "orc"):
-        key = (path, fmt, file_version(spark, path), declared.json())
-        if key not in _CHECKED:
-            found = spark.read.options(**options).format(fmt).load(path).schema
-            check_schema(found, declared, path)
-            _CHECKED.add(key)
+        check_schema(spark.read.options(**options).format(fmt).load(path).schema, declared, path)
     reader = spark.readStream if streaming else spark.read
     df = reader.schema(declared).options(**options).format(fmt).load(path)
     return df.select(*[F.col(f"`{f.name}`") for f in declared.fields])

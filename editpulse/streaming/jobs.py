@@ -43,9 +43,10 @@ LOCAL_SESSION_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local
 
 
 def apply_state_store(spark: SparkSession, config: JobConfig) -> None:
-    """Choose the state store provider (``rocksdb`` keeps large state off-heap)."""
-    for key, value in state_store_conf(config.state_store).items():
-        spark.conf.set(key, value)
+    """Choose the state store provider if ``config`` names one; else the session's choice stays."""
+    if config.state_store != "default":
+        for key, value in state_store_conf(config.state_store).items():
+            spark.conf.set(key, value)
     spark.conf.set(LOCAL_SESSION_MERGE, "true")
 
 

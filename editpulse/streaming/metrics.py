@@ -57,8 +57,11 @@ class CounterListener(StreamingQueryListener):
         """Add one progress report (from an event or ``query.recentProgress``).
 
         A report seen before (same run and batch) is ignored, so events and
-        polled progress can be mixed.
+        polled progress can be mixed.  So are reports of an idle query, which
+        carry the number of a batch that has yet to run.
         """
+        if "addBatch" not in (progress.durationMs or {}):
+            return
         with self._lock:
             key = (str(progress.runId), int(progress.batchId))
             if key in self._seen:

@@ -29,8 +29,8 @@ def test_no_python_evaluation(spark, query):
 
 def test_contents_is_a_projection(spark):
     plan = plan_of(records.edit_contents(spark, data_dir("sf0.01")))
-    assert "Exchange" not in plan
-    assert "PushedFilters: [In(channel" in plan
+    assert "Exchange hashpartitioning" not in plan
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
 
 
 def test_sessions_shuffle_by_cell_after_a_partial_aggregate(spark):
