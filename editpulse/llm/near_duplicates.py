@@ -36,6 +36,9 @@ COSTLY = 1.5
 COUNTERS = 1 << 18
 COUNTER_ROWS = 64
 
+#: Sets of a family that are compared with each other, or with as many others, in one task.
+BLOCK_SETS = 1500
+
 #: Rounds in which shared shingles propose hubs.
 HUB_ROUNDS = 2
 
@@ -162,16 +165,47 @@ def _hub_pairs(shared: DataFrame, seed: int) -> DataFrame:
     return proposed.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
 
+def _promising(group: pa.Table) -> pa.Table:
+    """Of one or two blocks of a family, the pairs that share enough of the family's shingles."""
+    same, component, block, n, p, total = (group[c].to_numpy() for c in ("same", "component", "block", "n", "p", "total"))
+    lists = group["shingles"].combine_chunks()
+    size = np.diff(lists.offsets.to_numpy())
+    holder = np.repeat(np.arange(len(same)), size)
+    order = np.argsort(lists.flatten().to_numpy(), kind="stable")
+    shingle, holder = lists.flatten().to_numpy()[order], holder[order]
+    met = np.zeros((len(same), len(same)), np.int32)
+    edges = np.flatnonzero(np.concatenate(([True], shingle[1:] != shingle[:-1], [True])))
+    for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        if end - start > 1:
+            own = holder[start:end]
+            met[own[:, None], own] += 1
+    x, y = np.nonzero(met)
+    other = (same[x] < same[y]) & (component[x] != component[y])
+    other &= (block[x] != block[y]) | (group["low"][0].as_py() == group["high"][0].as_py())
+    x, y = x[other], y[other]
+    needed = -(-PERCENT * (n[x] + n[y]) // (100 + PERCENT)) - np.maximum(n[x] - p[x], n[y] - p[y])
+    # sets that share ``needed`` of ``total`` shingles share at least that part of them in some family
+    enough = met[x, y] * total[x] >= np.maximum(needed, 1) * size[x]
+    return pa.table({"a": same[x[enough]], "b": same[y[enough]]})
+
+
 def _open_pairs(shared: DataFrame) -> DataFrame:
-    """All pairs of different components that share as much of their prefixes as similar sets must."""
-    x, y = shared.alias("x"), shared.alias("y")
-    met = (x.join(y, F.col("x.shingle") == F.col("y.shingle"))
-           .where("x.same < y.same and x.component <> y.component and 100 * least(x.n, y.n) >= 75 * greatest(x.n, y.n)")
-           .groupBy(F.col("x.same").alias("a"), F.col("y.same").alias("b"))
-           .agg(F.count("*").alias("met"), F.first(F.col("x.n") + F.col("y.n")).alias("n"),
-                F.first(F.greatest(F.col("x.n") - F.col("x.p"), F.col("y.n") - F.col("y.p"))).alias("rest")))
-    needed = F.ceil(F.col("n") * PERCENT / (100 + PERCENT) - 1e-9)
-    return met.where(F.col("met") >= needed - F.col("rest")).select("a", "b")
+    """All pairs of different components that may share as much of their prefixes as similar sets must.
+
+    Shingles that propose the same hub are a family.  Its sets are compared in blocks, each
+    pair of blocks in a task of its own, and only promising pairs leave the task.
+    """
+    hubs = shared.groupBy("shingle").agg(F.min_by("same", F.xxhash64("same")).alias("family"))
+    held = shared.join(hubs, "shingle").groupBy("family", "same").agg(
+        F.collect_list("shingle").alias("shingles"), *[F.first(c).alias(c) for c in ("component", "n", "p")])
+    held = stored(held, "shingle-families")
+    totals = held.groupBy("same").agg(F.sum(F.size("shingles")).alias("total"))
+    blocks_of = held.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("n_blocks"))
+    placed = (held.join(totals, "same").join(blocks_of, "family")
+              .withColumn("block", F.pmod(F.xxhash64("same"), "n_blocks"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    return placed.groupBy("family", "low", "high").applyInArrow(_promising, "a long, b long").distinct()
 
 
 def _relabel(shared: DataFrame, found: DataFrame) -> DataFrame:
