@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from editpulse.llm.words import text_bytes
 
 #: Encoded pre-tokens a worker remembers besides the whole tokens.
-REMEMBERED = 500_000
+REMEMBERED = 700_000
 
 LETTER, NUMBER, OTHER, SPACE, UNKNOWN = range(5)
 APOSTROPHE = 39
@@ -141,5 +142,5 @@ class Encoder:
             self._encode(new, self.known)
         ids = [self.known[p] for p in pieces]
         size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for part in ids for i in part), np.uint32, int(size.sum()))
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum()))
         return flat, np.cumsum(size) - size, size
