@@ -85,6 +85,23 @@ def test_banded_distance_equals_full_distance():
         assert lines.within_edits(a, b) == (distance(a, b) <= lines.EDITS)
 
 
+def test_versions_of_a_line_are_linked_as_by_comparing_all(documents):
+    # made-up lines: versions of one template, some linked only through others, some not at all
+    rng = random.Random(5)
+    texts = []
+    for _ in range(50):
+        letters = list("a template of which many versions exist in the corpus")
+        for _ in range(rng.randint(0, 4)):
+            letters[rng.randrange(len(letters))] = rng.choice("xyz")
+        texts.append("".join(letters))
+    near = [[j for j, y in enumerate(texts) if distance(x, y) <= lines.EDITS] for x in texts]
+    first = list(range(len(texts)))
+    for _ in texts:
+        first = [min(first[j] for j in linked) for linked in near]
+    found = {r.doc_id for r in lines.repeated_lines(documents(list(enumerate(texts)))).collect()}
+    assert found == {i for i, least in enumerate(first) if least != i}
+
+
 def test_nearly_equal_lines_go_and_the_first_stays(documents):
     line = "The quick brown fox jumps over the lazy dog"
     docs = documents([(1, f"{line}\nshort"), (2, f"new\n{line}!\n\n"), (3, f"{line} again and again"), (4, "short\nshorx")])
