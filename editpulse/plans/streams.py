@@ -139,16 +139,18 @@ def edit_monitor_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, checkpoint = run.folder("summary"), run.folder("checkpoint")
 
     def start():
-        accepted, _ = live.accepted_edits(run.stream(EDIT), names)
-        return live.start_file_sink(live.summary_messages(live.session_stream(accepted, 60)),
-                                    out, checkpoint, "summaries-restart")
+        accepted, quarantined = live.accepted_edits(run.stream(EDIT), names)
+        return [live.start_file_sink(live.summary_messages(live.session_stream(accepted, 60)),
+                                     out, checkpoint, "summaries-restart"),
+                live.start_file_sink(quarantined, run.folder("quarantine"),
+                                     run.folder("checkpoint-quarantine"), "quarantine-restart")]
 
     first_half = slice_rows(edits, "seq", None, int(median))
     second_half = slice_rows(edits, "seq", int(median), None)
     for part in (first_half, second_half):
-        q = start()
-        run.feed(part, [q], bounds=slice_bounds(part, "seq", REPLAY_SLICES // 2))
-        run.stop([q])
+        running = start()
+        run.feed(part, running, bounds=slice_bounds(part, "seq", REPLAY_SLICES // 2))
+        run.stop(running)
     return spark.read.parquet(out).select("user", "start_at", "count", "bytes")
 
 

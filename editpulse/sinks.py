@@ -59,11 +59,14 @@ def write_messages_to_kafka(messages: DataFrame, options: dict, topic: str | Non
 
 
 def stream_messages_to_kafka(messages: DataFrame, options: dict, checkpoint: str,
-                             topic: str | None = None, query_name: str | None = None):
+                             topic: str | None = None, query_name: str | None = None,
+                             trigger: dict | None = None):
     """Start a streaming write of messages to Kafka; returns the running query."""
     writer = (kafka_frame(messages, topic).writeStream.format("kafka")
               .options(**options).option("includeHeaders", "true")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     if query_name:
         writer = writer.queryName(query_name)
+    if trigger:
+        writer = writer.trigger(**trigger)
     return writer.start()

@@ -55,10 +55,12 @@ def accepted_edits(edits: DataFrame, channel_names: Sequence[str],
     """Edits of the channels that may enter sessions, and the quarantined rest.
 
     Accepted edits have a user and an event time not after their receipt
-    time (plus ``tolerance_ms``).  Quarantined rows carry a ``reason``.
+    time (plus ``tolerance_ms``), or not after the current time where the
+    receipt time is missing.  Quarantined rows carry a ``reason``.
     """
     chosen = edits.where(F.col("channel").isin(list(channel_names)))
-    marked = guard_future_events(chosen, tolerance_ms).withColumn(
+    clock = F.coalesce("received_at", F.current_timestamp())
+    marked = guard_future_events(chosen, tolerance_ms, clock).withColumn(
         "reason", F.when(F.col("user").isNull(), F.lit("no_user")).otherwise(F.col("reason")))
     accepted = marked.where(F.col("reason").isNull()).drop("reason", "accepted")
     quarantined = marked.where(F.col("reason").isNotNull()).drop("accepted")
@@ -138,7 +140,8 @@ def summary_sink(messages: DataFrame, config: JobConfig, path: str, checkpoint:
     if config.kafka_bootstrap_servers:
         return stream_messages_to_kafka(messages.select("value", "record_time"),
                                         config.kafka_producer_options(), checkpoint,
-                                        topic=config.topic_summary, query_name="summaries")
+                                        topic=config.topic_summary, query_name="summaries",
+                                        trigger=trigger)
     return start_file_sink(messages, path, checkpoint, "summaries", trigger=trigger)
 
 
@@ -149,7 +152,8 @@ def contents_sink(messages: DataFrame, config: JobConfig, path: str, checkpoint:
         return None
     if config.kafka_bootstrap_servers:
         return stream_messages_to_kafka(messages, config.kafka_producer_options(), checkpoint,
-                                        topic=config.topic_contents, query_name="contents")
+                                        topic=config.topic_contents, query_name="contents",
+                                        trigger=trigger)
     return start_file_sink(messages, path, checkpoint, "contents", trigger=trigger)
 
 
@@ -160,16 +164,18 @@ def start_monitor(spark: SparkSession, edits: DataFrame, config: JobConfig, outp
     ``edits`` is a streaming frame of the edit schema (from Kafka, or from
     a folder the collector fills).  The summary branch keeps accepted edits
     of the configured channels and emits closed sessions; the contents
-    branch emits every edit of those channels at once.  Each branch has its
-    own checkpoint under ``output``; wait on them with
+    branch emits every edit of those channels at once.  Edits that may not
+    enter sessions go to ``output``/quarantine.  Each query has its own checkpoint under ``output``; wait on them with
     ``spark.streams.awaitAnyTermination()``.
     """
     apply_state_store(spark, config)
     names = names_for_codes(config.codes)
-    accepted, _ = accepted_edits(edits, names, config.future_tolerance_ms)
+    accepted, quarantined = accepted_edits(edits, names, config.future_tolerance_ms)
     sessions = session_stream(accepted, config.gap_minutes, config.watermark_delay)
     queries = [summary_sink(summary_messages(sessions), config, f"{output}/summary",
-                            f"{output}/checkpoint-summary", trigger)]
+                            f"{output}/checkpoint-summary", trigger),
+               start_file_sink(quarantined, f"{output}/quarantine", f"{output}/checkpoint-quarantine",
+                               "quarantine", trigger=trigger)]
     chosen = edits.where(F.col("channel").isin(names))
     contents = contents_sink(contents_messages(chosen), config, f"{output}/contents",
                              f"{output}/checkpoint-contents", trigger)

@@ -181,7 +181,7 @@ def test_missing_user_column_fails(spark, tmp_path):
 
 def test_live_job_on_golden_edits(spark, golden, tmp_path):
     from editpulse.config import JobConfig
-    from editpulse.streaming.jobs import start_monitor
+    from editpulse.streaming.jobs import accepted_edits, start_monitor
     from editpulse.streaming.metrics import CounterListener
 
     feed_dir = os.path.join(str(tmp_path), "feed")
@@ -209,10 +209,23 @@ def test_live_job_on_golden_edits(spark, golden, tmp_path):
     assert sorted((r["user"], r["count"], r["bytes"]) for r in summary.collect()) == [
         ("ann", 3, 7), ("bob", 1, 2), ("bob", 1, 7), ("cy", 2, 8), ("dee", 3, 4294967295)]
     assert contents.count() == 11
+    quarantine = spark.read.schema("seq long, reason string").parquet(os.path.join(out, "quarantine"))
+    expected = accepted_edits(golden, ["#en.wikipedia", "#ko.wikipedia"])[1].select("seq", "reason")
+    assert sorted(quarantine.collect(), key=str) == sorted(expected.collect(), key=str)
     assert listener.total("summaries") == 5
     assert listener.total("contents") == 11
 
 
+def test_edits_without_receipt_time_are_held_against_the_clock(spark, golden):
+    from editpulse.streaming.jobs import accepted_edits
+
+    edit = golden.where("seq = 1").withColumn("received_at", F.lit(None).cast("timestamp"))
+    ahead = edit.withColumn("seq", F.lit(2).cast("long")).withColumn("ts_ms", F.lit(BASE * 3).cast("long"))
+    accepted, quarantined = accepted_edits(edit.union(ahead), ["#en.wikipedia", "#ko.wikipedia"])
+    assert [r["seq"] for r in accepted.collect()] == [1]
+    assert [(r["seq"], r["reason"]) for r in quarantined.collect()] == [(2, "future")]
+
+
 def test_upsert_reapplied_day_changes_nothing(spark, tmp_path):
     from editpulse.operators.intervals import merge_summaries
     from editpulse.plans.merges import SessionTable, upsert_backfill_days
