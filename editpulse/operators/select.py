@@ -74,15 +74,6 @@ def guard_future_events(edits: DataFrame, tolerance_ms: int = 0,
             .withColumn("accepted", F.col("reason").isNull()))
 
 
-def split_future_events(edits: DataFrame, tolerance_ms: int = 0,
-                        clock: Column | str = "received_at") -> tuple[DataFrame, DataFrame]:
-    """Accepted and quarantined edits as two frames (quarantine keeps ``reason``)."""
-    marked = guard_future_events(edits, tolerance_ms, clock)
-    accepted = marked.where(F.col("accepted")).drop("accepted", "reason")
-    quarantined = marked.where(~F.col("accepted")).drop("accepted")
-    return accepted, quarantined
-
-
 def validation_reason(known_channel: Column) -> Column:
     """First defect of an edit, in order: no_user, no_time, unknown_channel, future."""
     return (F.when(F.col("user").isNull(), F.lit("no_user"))

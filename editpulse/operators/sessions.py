@@ -45,18 +45,15 @@ def gap_ms(gap_minutes: int) -> int:
 
 def session_cells(edits: DataFrame, width_ms: int, keys: Sequence[str] = ("user",),
                   time_col: str = "ts_ms", bytes_col: str | None = "byte_diff",
-                  last_arrival: bool = False, channel_set: bool = False,
-                  channel_names: Sequence[str] | None = None, order_col: str = "seq") -> DataFrame:
+                  last_arrival: bool = False, order_col: str = "seq", by: Sequence[str] = ()) -> DataFrame:
     """Collapse edits to one row per key and time cell of ``width_ms``.
 
     Columns: keys, ``_cell``, ``first_ms``, ``last_ms``, ``edits``, and
     ``bytes`` unless ``bytes_col`` is None;
     with ``last_arrival`` also ``last_seq`` and ``last_seq_ms``, the largest
-    ``seq`` in the cell and its event time; with ``channel_set`` also the
-    distinct channels of the cell: ``channel_mask``, one bit per name of
-    ``channel_names`` when that short list is given (a cheap ``bit_or``),
-    else ``channels``, a set.  Rows with a null time are the caller's to
-    remove.
+    ``seq`` in the cell and its event time.  Columns of ``by``, such as the
+    channel, split a cell into one row for each of their values.  Rows with
+    a null time are the caller's to remove.
     """
     aggs = [
         F.min(time_col).alias("first_ms"),
@@ -68,13 +65,9 @@ def session_cells(edits: DataFrame, width_ms: int, keys: Sequence[str] = ("user"
     if last_arrival:
         aggs += [F.max(order_col).alias("last_seq"),
                  F.max_by(time_col, order_col).alias("last_seq_ms")]
-    if channel_set and _maskable(channel_names):
-        aggs.append(F.bit_or(_channel_bit(channel_names)).alias("channel_mask"))
-    elif channel_set:
-        aggs.append(F.collect_set("channel").alias("channels"))
     return (edits
             .withColumn(CELL, floor_to(time_col, width_ms))
-            .groupBy(*keys, CELL)
+            .groupBy(*keys, CELL, *by)
             .agg(*aggs))
 
 
@@ -82,10 +75,12 @@ def number_sessions(cells: DataFrame, gap: int, keys: Sequence[str] = ("user",))
     """Add ``session_no`` to cells: a running count of session starts per key.
 
     ``gap`` is in milliseconds.  The cell width must not exceed the gap.
+    Rows of a split cell may overlap, so each is held against the last edit
+    of all rows before it.
     """
-    w = Window.partitionBy(*keys).orderBy(CELL)
-    prev_last = F.lag("last_ms").over(w)
-    opens = (prev_last.isNull() | ((F.col("first_ms") - prev_last) > F.lit(gap))).cast("int")
+    w = Window.partitionBy(*keys).orderBy(CELL, "first_ms")
+    reach = F.max("last_ms").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    opens = (reach.isNull() | ((F.col("first_ms") - reach) > F.lit(gap))).cast("int")
     return (cells
             .withColumn("_opens", opens)
             .withColumn("session_no", F.sum("_opens").over(
@@ -95,17 +90,14 @@ def number_sessions(cells: DataFrame, gap: int, keys: Sequence[str] = ("user",))
 
 def session_totals(edits: DataFrame, gap_minutes: int, keys: Sequence[str] = ("user",),
                    time_col: str = "ts_ms", bytes_col: str = "byte_diff",
-                   last_arrival: bool = False, channel_set: bool = False,
-                   channel_names: Sequence[str] | None = None, order_col: str = "seq") -> DataFrame:
+                   last_arrival: bool = False, order_col: str = "seq") -> DataFrame:
     """Per key and session: ``start_ms``, ``last_ms``, ``count``, ``bytes``.
 
     With ``last_arrival`` also ``last_seq_ms``, the event time of the
-    session's edit with the largest ``seq``; with ``channel_set`` also
-    ``channels``, the distinct channels of the session.
+    session's edit with the largest ``seq``.
     """
     g = gap_ms(gap_minutes)
-    cells = session_cells(edits, g, keys, time_col, bytes_col, last_arrival, channel_set,
-                          channel_names, order_col)
+    cells = session_cells(edits, g, keys, time_col, bytes_col, last_arrival, order_col)
     aggs = [
         F.min("first_ms").alias("start_ms"),
         F.max("last_ms").alias("last_ms"),
@@ -114,37 +106,17 @@ def session_totals(edits: DataFrame, gap_minutes: int, keys: Sequence[str] = ("u
     ]
     if last_arrival:
         aggs.append(F.max_by("last_seq_ms", "last_seq").alias("last_seq_ms"))
-    masked = channel_set and _maskable(channel_names)
-    if masked:
-        aggs.append(F.bit_or("channel_mask").alias("channel_mask"))
-    elif channel_set:
-        aggs.append(F.array_distinct(F.flatten(F.collect_list("channels"))).alias("channels"))
-    totals = number_sessions(cells, g, keys).groupBy(*keys, "session_no").agg(*aggs)
-    if masked:
-        totals = totals.withColumn("channels", channels_of_mask("channel_mask", channel_names))
-    return totals
-
-
-#: Channel lists up to this length are carried as bits of a long.
-MAX_MASK_CHANNELS = 63
-
+    return number_sessions(cells, g, keys).groupBy(*keys, "session_no").agg(*aggs)
 
-def _maskable(channel_names) -> bool:
-    return channel_names is not None and 0 < len(channel_names) <= MAX_MASK_CHANNELS
 
+def channel_stretches(edits: DataFrame, gap_minutes: int, keys: Sequence[str] = ("user",)) -> DataFrame:
+    """Cells split by channel, with the number of the session each is in.
 
-def _channel_bit(channel_names: Sequence[str]):
-    bit = F.lit(0).cast("long")
-    for k, name in reversed(list(enumerate(channel_names))):
-        bit = F.when(F.col("channel") == F.lit(name), F.lit(1 << k).cast("long")).otherwise(bit)
-    return bit
-
-
-def channels_of_mask(mask: str, channel_names: Sequence[str]):
-    """The channel names whose bits are set in ``mask``, in the order given."""
-    bits = [F.when(F.col(mask).bitwiseAND(F.lit(1 << k)) != 0, F.lit(name))
-            for k, name in enumerate(channel_names)]
-    return F.filter(F.array(*bits), lambda name: name.isNotNull())
+    Any number of channels takes the same path; a session has one row for
+    each cell and channel with edits.
+    """
+    g = gap_ms(gap_minutes)
+    return number_sessions(session_cells(edits, g, keys, by=("channel",)), g, keys)
 
 
 def session_summary(edits: DataFrame, gap_minutes: int = 60, keys: Sequence[str] = ("user",),

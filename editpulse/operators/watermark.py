@@ -10,8 +10,9 @@ session window ``[t, t + g)`` is already closed: ``t + g <= W(r)``, where
 That running maximum is a prefix scan over the whole table in ``seq``
 order.  It is computed without a single-task window: rows are cut into
 fixed ``seq`` ranges (chunks); a range window gives the maximum within the
-chunk, and each chunk receives a carry, the maximum of all earlier chunks,
-from a table with one row per chunk.
+chunk, and each chunk receives a carry, the maximum of all earlier chunks.
+The carry is a running maximum over the table of chunks, which is cut into
+chunks in the same way.
 """
 
 from __future__ import annotations
@@ -26,25 +27,26 @@ DEFAULT_CHUNK = 1 << 20
 
 
 def with_prior_max(rows: DataFrame, order_col: str = "seq", time_col: str = "ts_ms",
-                   out: str = "prior_max_ms", chunk: int = DEFAULT_CHUNK) -> DataFrame:
+                   out: str = "prior_max_ms", chunk: int = DEFAULT_CHUNK, levels: int = 2) -> DataFrame:
     """Add ``out``: the largest ``time_col`` among rows with a smaller ``order_col``.
 
     Null when no earlier row exists.  Rows sharing ``order_col`` do not see
-    each other.
+    each other.  ``levels`` is how many times rows are cut into chunks, whose
+    width is squared each time; what is left after two is one row for each
+    ``chunk * chunk`` arrival numbers, few enough for one task.
     """
-    with_chunk = rows.withColumn("_chunk", floor_to(order_col, chunk))
-    inside = Window.partitionBy("_chunk").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
-    local = with_chunk.withColumn("_in", F.max(time_col).over(inside))
-    per_chunk = with_chunk.groupBy("_chunk").agg(F.max(time_col).alias("_chunk_max"))
-    # One row per chunk: the carry is a running maximum over a table whose
-    # size is the number of chunks, not the number of rows.
-    carry = per_chunk.select(
-        "_chunk",
-        F.max("_chunk_max").over(
-            Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    joined = local.join(carry, on="_chunk", how="left")
-    return (joined.withColumn(out, F.greatest("_in", "_carry"))
-            .drop("_chunk", "_in", "_carry"))
+    if levels == 0:
+        before = Window.orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn(out, F.max(time_col).over(before))
+    name, largest, inner, carry = (f"_{part}{levels}" for part in ("chunk", "largest", "inner", "carry"))
+    with_chunk = rows.withColumn(name, floor_to(order_col, chunk))
+    inside = Window.partitionBy(name).orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
+    local = with_chunk.withColumn(inner, F.max(time_col).over(inside))
+    per_chunk = with_chunk.groupBy(name).agg(F.max(time_col).alias(largest))
+    carried = with_prior_max(per_chunk, name, largest, carry, chunk * chunk, levels - 1).drop(largest)
+    return (local.join(carried, on=name, how="left")
+            .withColumn(out, F.greatest(inner, carry))
+            .drop(name, inner, carry))
 
 
 def late_rows(rows: DataFrame, gap_ms: int, delay_ms: int, prior_col: str = "prior_max_ms",

@@ -11,7 +11,9 @@ sink partitions by topic.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -89,23 +91,25 @@ def run_monitor_backfill(edits: DataFrame, channel_names: DataFrame, output: str
         shared.unpersist()
 
 
-def _monitor_run(spark: SparkSession, tables_dir: str) -> tuple[MonitorRun, str]:
+def _monitor_run(spark: SparkSession, tables_dir: str) -> str:
+    """Run both branches; returns the folder with their ``messages`` and ``counters``."""
     t = Tables(spark, tables_dir)
-    out = f"{run_folder(spark, 'edit_monitor')}/messages"
-    return run_monitor_backfill(t.edits(), t.large_list(), out), out
+    folder = run_folder(spark, "edit_monitor")
+    run = run_monitor_backfill(t.edits(), t.large_list(), f"{folder}/messages")
+    counters = spark.createDataFrame(
+        [("summaries", run.summaries), ("contents", run.contents)], "counter string, value bigint")
+    write_table(counters, f"{folder}/counters")
+    return folder
 
 
 def edit_monitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both outputs over stored edits of the large-list channels, as written."""
-    _, out = _monitor_run(spark, tables_dir)
-    return spark.read.parquet(out).select(*MESSAGE_COLUMNS)
+    return spark.read.parquet(f"{_monitor_run(spark, tables_dir)}/messages").select(*MESSAGE_COLUMNS)
 
 
 def output_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``summaries`` and ``contents`` counters of a backfill run of both branches."""
-    run, _ = _monitor_run(spark, tables_dir)
-    return spark.createDataFrame(
-        [("summaries", run.summaries), ("contents", run.contents)], "counter string, value bigint")
+    return spark.read.parquet(f"{_monitor_run(spark, tables_dir)}/counters")
 
 
 def backfill_sessions(edits: DataFrame, channel_names: DataFrame, table_path: str,
@@ -113,18 +117,36 @@ def backfill_sessions(edits: DataFrame, channel_names: DataFrame, table_path: st
     """Write sessions of stored edits to a table partitioned by start date.
 
     Rejected edits (no user, no time, future-dated) go to the quarantine
-    table with their reason.  Overwrites replace only the start dates being
-    written, so re-running a backfill never duplicates sessions.
+    table with their reason.  A run replaces every start date between its
+    first and last edit and leaves other dates alone.  That includes dates
+    that no longer hold a session, as when a late edit moves a session's
+    start to the day before, so a re-run never counts an edit twice.
     """
     kept = keep_channels(edits, channel_names)
     marked = guard_future_events(kept).withColumn(
         "reason", F.when(F.col("user").isNull(), F.lit("no_user")).otherwise(F.col("reason")))
-    accepted = marked.where(F.col("reason").isNull()).drop("reason", "accepted")
+    edit_day = F.to_date(millis_to_time("ts_ms"))
+    span = Observation("span")
+    accepted = (marked.where(F.col("reason").isNull()).drop("reason", "accepted")
+                .observe(span, F.min(edit_day).alias("first"), F.max(edit_day).alias("last")))
     quarantined = marked.where(F.col("reason").isNotNull()).drop("accepted")
+    run_id = uuid.uuid4().hex
     sessions = (ses.session_summary(accepted, gap_minutes)
+                .withColumn("run_id", F.lit(run_id))
                 .withColumn("start_date", F.to_date("start_at")))
     write_table(sessions, table_path, partition_by="start_date", dynamic_partitions=True)
     write_table(quarantined, quarantine_path)
+    if span.get["first"] is not None:
+        _empty_replaced_dates(edits.sparkSession, table_path, run_id, span.get["first"], span.get["last"])
+
+
+def _empty_replaced_dates(spark: SparkSession, table_path: str, run_id: str, first: date, last: date) -> None:
+    """Overwrite with no rows the start dates from ``first`` to ``last`` that only earlier runs wrote."""
+    table = spark.read.parquet(table_path)
+    earlier = table.where(F.col("start_date").between(first, last) & (F.col("run_id") != run_id))
+    nothing = spark.createDataFrame([], table.drop("start_date").schema)
+    for row in earlier.select("start_date").distinct().collect():
+        write_table(nothing, f"{table_path}/start_date={row['start_date']}")
 
 
 def session_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:

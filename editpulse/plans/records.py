@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editpulse.config import run_folder
 from editpulse.functions.channels import channel_list, channel_name, keep_channels
 from editpulse.functions.encode import contents_value, session_record_time, summary_value
 from editpulse.functions.time import millis_to_time, with_event_time
@@ -18,6 +19,7 @@ from editpulse.operators.contents import latest_edit as latest_per_user
 from editpulse.operators import select as sel
 from editpulse.plans.common import Tables
 from editpulse.schema import EDIT_COLUMNS
+from editpulse.sinks import write_table
 
 
 def read_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,9 +70,24 @@ def channel_names(spark: SparkSession, tables_dir: str) -> DataFrame:
         (channel_name("code") == F.col("channel")).alias("matches"))
 
 
+def guard_before_sessions(edits: DataFrame, folder: str, gap_minutes: int = 60) -> DataFrame:
+    """Keep edits without a time and future-dated ones out of sessions; returns all edits, marked.
+
+    Edits are stored under ``folder``/edits by outcome, so ``accepted=false``
+    is the quarantine.  Sessions of the accepted ones go to ``folder``/sessions.
+    """
+    marked = sel.guard_future_events(edits)
+    write_table(marked, f"{folder}/edits", partition_by="accepted")
+    stored = edits.sparkSession.read.schema(marked.schema).parquet(f"{folder}/edits")
+    accepted = sel.with_keys(stored.where(F.col("accepted")))
+    write_table(ses.session_summary(accepted, gap_minutes), f"{folder}/sessions")
+    return stored
+
+
 def guard_future_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every edit marked accepted, or quarantined as ``no_time`` or ``future``."""
-    marked = sel.guard_future_events(Tables(spark, tables_dir).edits())
+    edits = Tables(spark, tables_dir).edits()
+    marked = guard_before_sessions(edits, run_folder(spark, "future_guard"))
     return marked.select("seq", "user", "ts_ms", "accepted", "reason")
 
 

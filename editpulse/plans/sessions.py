@@ -89,11 +89,12 @@ def session_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
         millis_to_time(F.col("session_last_ms") + F.lit(gap)).alias("session_end"))
 
 
-def _deduped_sessions(spark: SparkSession, tables_dir: str, channel_set: bool = False) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    names = t.large_list_names()
-    return ses.session_totals(t.session_edits(dedupe=True), 60, channel_set=channel_set,
-                              channel_names=names)
+def _deduped_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ses.session_totals(Tables(spark, tables_dir).session_edits(dedupe=True), 60)
+
+
+def _deduped_stretches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ses.channel_stretches(Tables(spark, tables_dir).session_edits(dedupe=True), 60)
 
 
 def longest_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,21 +115,16 @@ def longest_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_activity_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: sessions, edits, net bytes, first and last edit, channels used."""
-    sessions = _deduped_sessions(spark, tables_dir, channel_set=True)
-    return (sessions.groupBy("user")
-            .agg(F.count(F.lit(1)).alias("sessions"),
-                 F.sum("count").alias("edits"),
-                 F.sum("bytes").alias("bytes"),
-                 millis_to_time(F.min("start_ms")).alias("first_edit"),
+    by_channel = _deduped_stretches(spark, tables_dir).groupBy("user", "channel").agg(
+        F.max("session_no").alias("session_no"), F.sum("edits").alias("edits"), F.sum("bytes").alias("bytes"),
+        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
+    return (by_channel.groupBy("user")
+            .agg(F.max("session_no").cast("long").alias("sessions"),
+                 F.sum("edits").alias("edits"),
+                 F.coalesce(F.sum("bytes"), F.lit(0).cast("long")).alias("bytes"),
+                 millis_to_time(F.min("first_ms")).alias("first_edit"),
                  millis_to_time(F.max("last_ms")).alias("last_edit"),
-                 _distinct_channels(sessions).alias("channels")))
-
-
-def _distinct_channels(sessions: DataFrame):
-    """Number of distinct channels over a group of sessions."""
-    if "channel_mask" in sessions.columns:
-        return F.bit_count(F.bit_or("channel_mask")).cast("long")
-    return F.size(F.array_distinct(F.flatten(F.collect_list("channels")))).cast("long")
+                 F.count("*").alias("channels")))
 
 
 def daily_session_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,10 +140,10 @@ def daily_session_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_channel_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions with edits in two or more channels, with those channels sorted."""
-    sessions = _deduped_sessions(spark, tables_dir, channel_set=True)
-    return (sessions
-            .withColumn("channels", F.array_sort(F.array_distinct(F.col("channels"))))
-            .where(F.size("channels") >= 2)
+    sessions = _deduped_stretches(spark, tables_dir).groupBy("user", "session_no").agg(
+        F.min("first_ms").alias("start_ms"), F.sum("edits").alias("count"),
+        F.array_sort(F.collect_set("channel")).alias("channels"))
+    return (sessions.where(F.size("channels") >= 2)
             .select("user", millis_to_time("start_ms").alias("start_at"), "count", "channels"))
 
 
@@ -195,38 +191,20 @@ def session_length_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
         F.col("r.p")[2].cast("long").alias("p99"))
 
 
-def channel_mix(edits: DataFrame, gap_minutes: int, channel_names) -> DataFrame:
-    """Per session, the share of its edits made in each channel (channels with edits only).
-
-    Each cell carries one conditional count per channel of the short
-    channel list, so the mix is summed in the same hash aggregates as the
-    session totals and no per-channel join is needed.
-    """
-    names = list(channel_names)
-    g = ses.gap_ms(gap_minutes)
-    counted = edits.select(
-        "user", "ts_ms", *[(F.col("channel") == F.lit(n)).cast("long").alias(f"_c{i}")
-                           for i, n in enumerate(names)])
-    cells = (counted.withColumn(ses.CELL, floor_to("ts_ms", g))
-             .groupBy("user", ses.CELL)
-             .agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"),
-                  F.count(F.lit(1)).alias("edits"),
-                  *[F.sum(f"_c{i}").alias(f"_c{i}") for i in range(len(names))]))
-    totals = (ses.number_sessions(cells, g)
-              .groupBy("user", "session_no")
-              .agg(F.min("first_ms").alias("start_ms"), F.sum("edits").alias("count"),
-                   *[F.sum(f"_c{i}").alias(f"_c{i}") for i in range(len(names))]))
-    shares = F.map_from_entries(F.filter(
-        F.array(*[F.struct(F.lit(n).alias("channel"),
-                           (F.col(f"_c{i}") / F.col("count")).alias("share"))
-                  for i, n in enumerate(names)]),
-        lambda e: e["share"] > 0))
-    return totals.select("user", millis_to_time("start_ms").alias("start_at"), "count",
-                         shares.alias("channel_shares"))
+def channel_mix(edits: DataFrame, gap_minutes: int) -> DataFrame:
+    """Per session, the share of its edits made in each channel (channels with edits only)."""
+    by_channel = (ses.channel_stretches(edits, gap_minutes)
+                  .groupBy("user", "session_no", "channel")
+                  .agg(F.min("first_ms").alias("first_ms"), F.sum("edits").alias("edits")))
+    mixes = by_channel.groupBy("user", "session_no").agg(
+        F.min("first_ms").alias("start_ms"), F.sum("edits").alias("count"),
+        F.collect_list(F.struct("channel", "edits")).alias("channels"))
+    shares = F.map_from_entries(F.transform(
+        "channels", lambda c: F.struct(c["channel"], (c["edits"] / F.col("count")).alias("share"))))
+    return mixes.select("user", millis_to_time("start_ms").alias("start_at"), "count",
+                        shares.alias("channel_shares"))
 
 
 def session_channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 60-minute session (copies removed), the share of edits in each large-list channel."""
-    t = Tables(spark, tables_dir)
-    names = t.large_list_names()
-    return channel_mix(t.session_edits(dedupe=True), 60, names)
+    return channel_mix(Tables(spark, tables_dir).session_edits(dedupe=True), 60)

@@ -9,6 +9,8 @@ a folder that a collector fills.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +20,18 @@ from editpulse.plans.common import Tables
 from editpulse.schema import EDIT, FEED_LINE
 from editpulse.sources import feed as fd
 from editpulse.streaming import jobs as live
-from editpulse.streaming.metrics import CounterListener
-from editpulse.streaming.replay import ensure_folder, replay, slice_bounds, slice_rows
-from editpulse.streaming.tables import SnapshotTable, ingest_feed_batches, replace_all, upsert_by_key
+from editpulse.streaming.metrics import CounterListener, count_messages, open_edits
+from editpulse.streaming.replay import ensure_folder, median, replay, slice_rows
+from editpulse.streaming.tables import SnapshotTable, ingest_feed_batches, newest_rows, replace_all, store_changes
+
+#: Rows of a replay's micro-batch; small tables are cut into ``LEAST_SLICES`` all the same.
+SLICE_ROWS = 1_000_000
+LEAST_SLICES = 4
+
 
-#: Micro-batches a replay is cut into.
-REPLAY_SLICES = 4
+def slices_of(table: DataFrame) -> int:
+    """Micro-batches that a replay of ``table`` is cut into."""
+    return max(LEAST_SLICES, -(-table.count() // SLICE_ROWS))
 
 
 class Run:
@@ -43,13 +51,15 @@ class Run:
         """The input folder as a stream with a declared schema."""
         return self.spark.readStream.schema(schema).parquet(self.input)
 
-    def feed(self, table: DataFrame, queries, slices: int = REPLAY_SLICES, bounds=None) -> None:
+    def feed(self, table: DataFrame, queries, after_slice: Callable[[Run], None] | None = None) -> None:
         """Replay ``table`` in ``seq`` order, letting every query finish each slice."""
         def drain(_):
             for q in queries:
                 q.processAllAvailable()
                 self.listener.poll(q)
-        replay(table, "seq", self.input, slices, drain, bounds)
+            if after_slice:
+                after_slice(self)
+        replay(table, "seq", self.input, slices_of(table), drain)
 
     def stop(self, queries) -> None:
         for q in queries:
@@ -63,18 +73,21 @@ def _large_list_names(t: Tables) -> list[str]:
 
 
 def _run_session_job(spark: SparkSession, tables_dir: str, job: str, names, gap_minutes: int,
-                     config: JobConfig = JobConfig()) -> tuple[Run, str]:
+                     config: JobConfig = JobConfig(),
+                     after_slice: Callable[[Run], None] | None = None) -> tuple[Run, str]:
     t = Tables(spark, tables_dir)
     live.apply_state_store(spark, config)
     run = Run(spark, job)
     accepted, quarantined = live.accepted_edits(run.stream(EDIT), names, config.future_tolerance_ms)
+    accepted = count_messages(accepted, "accepted_edits")
     sessions = live.session_stream(accepted, gap_minutes, config.watermark_delay)
+    sessions = sessions.observe("closed_edits", F.sum("count").alias("closed_edits"))
     out = run.folder("summary")
     summary = live.start_file_sink(live.summary_messages(sessions), out,
                                    run.folder("checkpoint-summary"), f"summaries-{job}")
     side = live.start_file_sink(quarantined, run.folder("quarantine"),
                                 run.folder("checkpoint-quarantine"), f"quarantine-{job}")
-    run.feed(t.edits(), [summary, side])
+    run.feed(t.edits(), [summary, side], after_slice)
     run.stop([summary, side])
     return run, out
 
@@ -94,12 +107,33 @@ def stream_session_summary_en_ko(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def stream_late_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per micro-batch, edits the 60-minute session stream dropped as too late, with the total."""
+    """Per micro-batch, edits the 60-minute session stream dropped as too late, with the total.
+
+    An accepted edit is in a closed session, in an open one, or dropped, so
+    the dropped ones are what the other two leave over.
+    """
     t = Tables(spark, tables_dir)
-    run, _ = _run_session_job(spark, tables_dir, "late_drop_report", _large_list_names(t), 60)
-    rows = [(b["batch_id"], b["input_rows"], b["dropped_rows"], b["watermark"])
-            for b in run.listener.batches if b["query"].startswith("summaries-")]
-    rows.sort()
+    still_open: dict[int, int] = {}
+
+    def summary_batches(run: Run) -> list[dict]:
+        return sorted((b for b in run.listener.batches if b["query"].startswith("summaries-")),
+                      key=lambda b: b["batch_id"])
+
+    def count_open(run: Run) -> None:
+        for batch in summary_batches(run):
+            if batch["batch_id"] not in still_open:
+                still_open[batch["batch_id"]] = open_edits(
+                    spark, run.folder("checkpoint-summary"), batch["batch_id"])
+
+    run, _ = _run_session_job(spark, tables_dir, "late_drop_report", _large_list_names(t), 60,
+                              after_slice=count_open)
+    count_open(run)
+    rows, before = [], 0
+    for batch in summary_batches(run):
+        now = still_open[batch["batch_id"]]
+        accepted, closed = (batch["observed"].get(name, 0) for name in ("accepted_edits", "closed_edits"))
+        rows.append((batch["batch_id"], batch["input_rows"], before + accepted - closed - now, batch["watermark"]))
+        before = now
     report = spark.createDataFrame(
         rows, "batch_id bigint, input_rows bigint, dropped_rows bigint, watermark string")
     running = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -126,7 +160,7 @@ def contents_job(spark: SparkSession, tables_dir: str, config: JobConfig = JobCo
 def edit_monitor_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop the summary stream midway and restart it from its checkpoint.
 
-    The first run ends after the edits below the median ``seq``; the second
+    The first run ends with the edits below the median ``seq``; the second
     run, a new query on the same checkpoint and sink, reads the rest.  Open
     sessions survive in the checkpointed state and the file sink's log
     keeps any message from being written twice.
@@ -134,7 +168,7 @@ def edit_monitor_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     names = _large_list_names(t)
     edits = t.edits()
-    median = edits.approxQuantile("seq", [0.5], 0.001)[0]
+    middle = median(edits, "seq")
     run = Run(spark, "edit_monitor_restart")
     out, checkpoint = run.folder("summary"), run.folder("checkpoint")
 
@@ -145,11 +179,9 @@ def edit_monitor_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
                 live.start_file_sink(quarantined, run.folder("quarantine"),
                                      run.folder("checkpoint-quarantine"), "quarantine-restart")]
 
-    first_half = slice_rows(edits, "seq", None, int(median))
-    second_half = slice_rows(edits, "seq", int(median), None)
-    for part in (first_half, second_half):
+    for part in (slice_rows(edits, "seq", None, middle), slice_rows(edits, "seq", middle, None)):
         running = start()
-        run.feed(part, running, bounds=slice_bounds(part, "seq", REPLAY_SLICES // 2))
+        run.feed(part, running)
         run.stop(running)
     return spark.read.parquet(out).select("user", "start_at", "count", "bytes")
 
@@ -158,13 +190,13 @@ def stream_latest_edit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A live table of each user's last-arrived large-list edit, upserted per micro-batch."""
     t = Tables(spark, tables_dir)
     run = Run(spark, "stream_latest_edit")
-    table = SnapshotTable(spark, run.folder("latest"))
     latest = live.latest_edit_stream(run.stream(EDIT), _large_list_names(t))
-    q = live.start_foreach_batch(latest, upsert_by_key(table, "user", "seq"), run.folder("checkpoint"),
+    q = live.start_foreach_batch(latest, store_changes(run.folder("latest")), run.folder("checkpoint"),
                                  "latest-edit", "update")
     run.feed(t.edits(), [q])
     run.stop([q])
-    return table.latest().select("user", "seq", "created_at", "title", "channel", "summaries", "url")
+    table = newest_rows(spark.read.parquet(run.folder("latest")), "user", "seq")
+    return table.select("user", "seq", "created_at", "title", "channel", "summaries", "url")
 
 
 def stream_channel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

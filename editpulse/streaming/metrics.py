@@ -4,15 +4,16 @@ Each branch names its counter with ``DataFrame.observe``; Spark reports the
 per-micro-batch value in the query's progress, and :class:`CounterListener`
 adds them up across batches, as the original job's ``summaries`` and
 ``contents`` counters do.  Progress also carries, per stateful operator,
-how many rows the watermark dropped, which :class:`CounterListener` keeps
-per batch for the late-drop report.
+how many rows the watermark dropped.  Edits of one user are merged before
+they reach that operator, so one such row can stand for several edits;
+:func:`open_edits` serves to count the edits themselves.
 """
 
 from __future__ import annotations
 
 import threading
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
@@ -32,6 +33,12 @@ def count_contents(df: DataFrame) -> DataFrame:
     return count_messages(df, "contents")
 
 
+def open_edits(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
+    """Edits in sessions that a session stream still holds open after a micro-batch."""
+    state = spark.read.format("statestore").option("batchId", batch_id).load(checkpoint)
+    return state.agg(F.sum("value.count")).first()[0] or 0
+
+
 class CounterListener(StreamingQueryListener):
     """Totals observed counters and watermark drops of the queries it hears about."""
 
@@ -67,17 +74,18 @@ class CounterListener(StreamingQueryListener):
             if key in self._seen:
                 return
             self._seen.add(key)
-            observed = progress.observedMetrics or {}
-            for name, row in observed.items():
+            observed = {}
+            for name, row in (progress.observedMetrics or {}).items():
                 values = row.asDict()
-                value = values.get(name, next(iter(values.values()), 0))
-                self.totals[name] = self.totals.get(name, 0) + int(value or 0)
+                observed[name] = int(values.get(name, next(iter(values.values()), 0)) or 0)
+                self.totals[name] = self.totals.get(name, 0) + observed[name]
             dropped = sum(int(op.numRowsDroppedByWatermark or 0) for op in progress.stateOperators)
             self.batches.append({
                 "query": progress.name,
                 "batch_id": int(progress.batchId),
                 "input_rows": int(progress.numInputRows or 0),
                 "dropped_rows": dropped,
+                "observed": observed,
                 "watermark": (progress.eventTime or {}).get("watermark"),
             })
 

@@ -24,6 +24,27 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
         fs.mkdirs(hpath)
 
 
+def median(df: DataFrame, column: str) -> int:
+    """Exact lower median of a whole-number column without nulls.
+
+    Each pass counts the rows of a thousand equal ranges and goes on inside
+    the one that holds the median, so the driver never sees more than that.
+    """
+    low, high, rows = df.agg(F.min(column), F.max(column), F.count("*")).first()
+    rank = (rows - 1) // 2
+    while rows and low < high:
+        width = (high - low) // 1000 + 1
+        part = F.floor((F.col(column) - low) / width)
+        counts = df.where(F.col(column).between(low, high)).groupBy(part.alias("part")).count()
+        for part_no, count in counts.orderBy("part").collect():
+            if rank < count:
+                break
+            rank -= count
+        low += part_no * width
+        high = min(high, low + width - 1)
+    return low
+
+
 def slice_bounds(df: DataFrame, order_col: str, slices: int) -> list[tuple]:
     """Half-open ``[lo, hi)`` ranges of ``order_col`` covering every row in ``slices`` parts.
 
@@ -49,12 +70,12 @@ def slice_rows(df: DataFrame, order_col: str, lo, hi) -> DataFrame:
 
 
 def replay(df: DataFrame, order_col: str, input_dir: str, slices: int,
-           after_slice: Callable[[int], None], bounds: list[tuple] | None = None) -> None:
+           after_slice: Callable[[int], None]) -> None:
     """Append ``df`` to ``input_dir`` slice by slice, calling ``after_slice(i)`` after each.
 
     ``after_slice`` typically waits for the running streams to process the
     new files, so each slice becomes its own micro-batch.
     """
-    for i, (lo, hi) in enumerate(bounds or slice_bounds(df, order_col, slices)):
+    for i, (lo, hi) in enumerate(slice_bounds(df, order_col, slices)):
         slice_rows(df, order_col, lo, hi).write.mode("append").parquet(input_dir)
         after_slice(i)

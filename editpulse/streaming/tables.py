@@ -1,8 +1,10 @@
 """Tables kept up to date by streaming queries through ``foreachBatch``.
 
-Each micro-batch writes a complete snapshot folder named after its batch
-id.  A retried batch overwrites its own folder, so the write is idempotent,
-and readers take the newest snapshot whose write finished (it has Spark's
+Each micro-batch writes a folder named after its batch id, and a retried
+batch overwrites its own folder, so the write is idempotent.  Tables by key
+store only the rows that a batch changed, and readers take the newest row
+of each key.  Small tables that change as a whole are written as snapshots,
+of which readers take the newest that was finished (it has Spark's
 ``_SUCCESS`` marker).
 """
 
@@ -47,29 +49,31 @@ class SnapshotTable:
                 ids.append(int(name[len(SNAPSHOT_PREFIX):]))
         return sorted(ids)
 
-    def latest(self, before: int | None = None) -> DataFrame | None:
-        ids = [i for i in self.finished_ids() if before is None or i < before]
+    def latest(self) -> DataFrame | None:
+        ids = self.finished_ids()
         return None if not ids else self.spark.read.parquet(self._snapshot_path(ids[-1]))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         write_table(df, self._snapshot_path(batch_id))
 
 
-def upsert_by_key(table: SnapshotTable, key: str, order: str):
-    """``foreachBatch`` function: per ``key``, keep the row with the largest ``order``.
+def store_changes(path: str):
+    """``foreachBatch`` function: add the batch's changed rows to the table at ``path``.
 
-    The batch holds the changed keys; stored rows and batch rows are pooled
-    and each key keeps its newest row, which makes a retried batch harmless.
+    Its cost follows the size of the batch, not of the table.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = table.latest(before=batch_id)
-        pooled = batch if previous is None else previous.unionByName(batch)
-        cols = [c for c in batch.columns if c != key]
-        newest = pooled.groupBy(key).agg(F.max_by(F.struct(*cols), order).alias("_r"))
-        table.write(newest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols]), batch_id)
+        write_table(batch, f"{path}/batch_id={int(batch_id)}")
     return apply
 
 
+def newest_rows(changes: DataFrame, key: str, order: str) -> DataFrame:
+    """The table that ``changes`` add up to: per ``key``, the row with the largest ``order``."""
+    cols = [c for c in changes.columns if c != key]
+    newest = changes.groupBy(key).agg(F.max_by(F.struct(*cols), order).alias("_r"))
+    return newest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
 def replace_all(table: SnapshotTable):
     """``foreachBatch`` function for complete-mode results: each batch is the whole table."""
     def apply(batch: DataFrame, batch_id: int) -> None:

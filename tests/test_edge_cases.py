@@ -307,7 +307,17 @@ def test_channel_mix_of_sessions(golden):
     from editpulse.plans.sessions import channel_mix
     edits = with_keys(select_channels(golden, ["en", "ko"]))
     mix = {r["user"] + str(r["count"]): dict(r["channel_shares"])
-           for r in channel_mix(edits, 5, ["#en.wikipedia", "#ko.wikipedia"]).collect()}
+           for r in channel_mix(edits, 5).collect()}
     assert mix["ann3"] == pytest.approx({"#en.wikipedia": 2 / 3, "#ko.wikipedia": 1 / 3})
     assert mix["cy2"] == {"#ko.wikipedia": 1.0}
     assert mix["dee3"] == {"#en.wikipedia": 1.0}
+
+
+def test_a_hundred_channels_take_part_in_sessions(spark):
+    from editpulse.plans.sessions import channel_mix
+    # made-up edits of one user, a minute apart, each in a channel of its own
+    edits = spark.range(100).selectExpr(
+        "'ann' AS user", "id * 60000 AS ts_ms", "concat('#c', id) AS channel", "1 AS byte_diff")
+    (session,) = channel_mix(edits, 5).collect()
+    assert session["count"] == 100
+    assert session["channel_shares"] == {f"#c{i}": 0.01 for i in range(100)}

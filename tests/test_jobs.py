@@ -42,6 +42,31 @@ def test_backfill_rerun_replaces_partitions(spark, tmp_path):
     assert os.path.isdir(os.path.join(table, "start_date=2024-03-15"))
 
 
+def test_backfill_rerun_moves_a_session_to_the_day_before(spark, tmp_path):
+    # made-up edits of user a: the one before midnight arrives after the first run
+    edits = spark.sql("""
+        SELECT user, unix_millis(t) AS ts_ms, t AS received_at, '#en.wikipedia' AS channel, 1 AS byte_diff
+        FROM VALUES ('a', TIMESTAMP'2024-03-15 23:50:00'), ('a', TIMESTAMP'2024-03-16 00:30:00'),
+                    ('b', TIMESTAMP'2024-03-18 12:00:00') AS edits(user, t)""")
+    names = spark.sql("SELECT '#en.wikipedia' AS channel")
+    table, quarantine = str(tmp_path / "sessions"), str(tmp_path / "quarantine")
+    jobs.backfill_sessions(edits.where("received_at > '2024-03-16'"), names, table, quarantine)
+    jobs.backfill_sessions(edits.where("user = 'a'"), names, table, quarantine)
+    stored = spark.read.parquet(table).select("user", F.col("start_date").cast("string"), "count")
+    assert sorted(map(tuple, stored.collect())) == [("a", "2024-03-15", 2), ("b", "2024-03-18", 1)]
+
+
+def test_guard_stores_the_quarantine_and_sessions_of_accepted_edits(spark, tmp_path):
+    from editpulse.plans import records
+    edits = Tables(spark, data_dir("odd")).edits()
+    marked = records.guard_before_sessions(edits, str(tmp_path))
+    assert marked.count() == edits.count()
+    side = spark.read.parquet(str(tmp_path / "edits" / "accepted=false"))
+    assert side.count() == marked.where("reason is not null").count() > 0
+    in_sessions = spark.read.parquet(str(tmp_path / "sessions")).agg(F.sum("count")).first()[0]
+    assert in_sessions == marked.where("accepted and user is not null").count()
+
+
 def test_counters_equal_messages_written(spark, tmp_path):
     t = Tables(spark, data_dir("sf0.01"))
     run = jobs.run_monitor_backfill(t.edits(), t.large_list(), str(tmp_path / "out"))

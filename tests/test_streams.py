@@ -14,6 +14,9 @@ from editpulse.operators.select import with_keys
 from editpulse.operators.watermark import late_rows, with_prior_max
 from editpulse.plans import streams
 from editpulse.plans.common import Tables
+from editpulse.schema import EDIT
+from editpulse.streaming.replay import median
+from editpulse.streaming.tables import newest_rows, store_changes
 from tests.compare import data_dir
 
 
@@ -73,7 +76,41 @@ def test_late_drop_report_totals(spark):
     report = streams.stream_late_drop_report(spark, data_dir("sf0.01"))
     rows = report.orderBy("batch_id").collect()
     assert rows, "the stream ran no batch"
-    assert rows[-1]["total_dropped"] == sum(r["dropped_rows"] for r in rows)
+    assert all(r["dropped_rows"] >= 0 for r in rows)
+    assert sum(r["input_rows"] for r in rows) == Tables(spark, data_dir("sf0.01")).edits().count()
+
+
+def test_late_edits_of_one_user_are_counted_one_by_one(spark, tmp_path, monkeypatch):
+    # made-up edits; four of user a arrive long after their session closed
+    hour = 3_600_000
+    offsets = [("a", 0), ("b", 5 * hour), ("b", 6 * hour), ("b", 7 * hour),
+               ("a", 1000), ("a", 1000), ("a", 2000), ("a", 3000), ("b", 8 * hour), ("b", 9 * hour)]
+    edits = spark.createDataFrame(
+        [(i, 1704067200000 + at, "#en.wikipedia", user, "T", 1, "", "u", False, False, False, False,
+          False, False, None) for i, (user, at) in enumerate(offsets)], EDIT).withColumn(
+              "received_at", F.timestamp_millis(F.lit(1704067200000 + 10 * hour)))
+    monkeypatch.setattr(Tables, "edits", lambda self: edits)
+    monkeypatch.setattr(Tables, "large_list_names", lambda self: ["#en.wikipedia"])
+    rows = streams.stream_late_drop_report(spark, str(tmp_path)).orderBy("batch_id").collect()
+    assert rows[-1]["total_dropped"] == sum(r["dropped_rows"] for r in rows) == 4
+
+
+def test_median_is_exact(spark):
+    for values in ([5], [1, 9], [3, 3, 3], [-7, 0, 10**12], list(range(0, 12_800, 128))):
+        rows = spark.createDataFrame([(v,) for v in values], "seq long")
+        assert median(rows, "seq") == sorted(values)[(len(values) - 1) // 2]
+
+
+def test_changes_leave_earlier_batches_as_they_are(spark, tmp_path):
+    path = str(tmp_path / "latest")
+    store = store_changes(path)
+    store(spark.createDataFrame([("a", 1), ("b", 2)], "user string, seq long"), 0)
+    files = {p: p.stat().st_mtime_ns for p in (tmp_path / "latest" / "batch_id=0").iterdir()}
+    for _ in range(2):  # a retried batch changes nothing
+        store(spark.createDataFrame([("a", 3)], "user string, seq long"), 1)
+    assert {p: p.stat().st_mtime_ns for p in (tmp_path / "latest" / "batch_id=0").iterdir()} == files
+    newest = newest_rows(spark.read.parquet(path), "user", "seq").select("user", "seq")
+    assert sorted(map(tuple, newest.collect())) == [("a", 3), ("b", 2)]
 
 
 def _scripted(spark, tmp, batches, guard: bool, listener=None):
