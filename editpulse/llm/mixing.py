@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 #: Sources up to which the table of rates, a few hundred bytes a row, is broadcast.
 BROADCAST_SOURCES = 20_000
 
-#: Highest mean rate; more copies of one document than that teach a model nothing new.
-MAX_RATE = 64.0
+#: Highest mean drawn at once; a higher one is a sum of draws, as exp(-rate) of a large rate is zero.
+DRAW_RATE = 64.0
 
 
 def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, temperature: float = 0.5,
@@ -24,8 +24,8 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, t
 
     ``weights`` gives target shares of the output's bytes; a source that it leaves out gets
     none.  Without it, a source's weight is its bytes to the power ``temperature``, which
-    lifts small sources.  The output has ``size`` times the input's bytes, less what
-    ``MAX_RATE`` holds back.  A null source is a source of its own.
+    lifts small sources.  The output has ``size`` times the input's bytes.  A null source
+    is a source of its own.
     """
     sizes = docs.groupBy(F.col(source).alias("source")).agg(
         F.sum(F.coalesce(F.octet_length(text), F.lit(0)).cast("double")).alias("n_bytes"))
@@ -39,7 +39,7 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, t
     totals = weighted.agg(F.sum("weight").alias("all_weight"), F.sum("n_bytes").alias("all_bytes"))
     share = F.try_divide(F.col("weight"), F.col("all_weight"))
     rate = F.coalesce(share * F.try_divide(F.col("all_bytes"), F.col("n_bytes")) * size, F.lit(0.0))
-    return weighted.join(F.broadcast(totals)).select("source", "n_bytes", F.least(rate, F.lit(MAX_RATE)).alias("rate"))
+    return weighted.join(F.broadcast(totals)).select("source", "n_bytes", rate.alias("rate"))
 
 
 def poisson_steps(rate: Column) -> Column:
@@ -52,9 +52,9 @@ def poisson_steps(rate: Column) -> Column:
         lambda done: done.below)
 
 
-def uniform(*columns: Column) -> Column:
-    """A number in [0, 1) from a hash of the columns."""
-    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(1 << 53))
+def unit(hashed: Column) -> Column:
+    """A number in [0, 1) from a 64-bit hash."""
+    return F.shiftrightunsigned(hashed, 11) / F.lit(float(1 << 53))
 
 
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, key: str = "doc_id", text: str = "text",
@@ -65,12 +65,19 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, key: str = "do
     Empty texts are drawn at their source's rate like any others.  With ``copy=None`` the
     copies are not numbered; a column that has this name already is replaced.
     """
-    steps = rates.select(F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps"))
+    draws = F.greatest(F.ceil(F.col("rate") / DRAW_RATE), F.lit(1))
+    steps = rates.select(F.col("source").alias("_source"), draws.alias("_draws"), poisson_steps(F.col("rate") / draws).alias("_steps"))
     few = rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
-    draw = uniform(F.lit(seed), F.col(key), F.col(text))
+
+    def drawn_by(draw: Column) -> Column:
+        return F.size(F.filter("_steps", lambda below: below <= draw))
+
+    more = F.aggregate(F.sequence(F.lit(2).cast("long"), F.col("_draws")), F.lit(0),
+                       lambda total, i: total + drawn_by(unit(F.xxhash64("_hash", i))))
     drawn = (docs.join(F.broadcast(steps) if few else steps, F.col(source).eqNullSafe(F.col("_source")))
-             .withColumn("_n", F.size(F.filter("_steps", lambda below: below <= draw)))
-             .where(F.col("_n") > 0).drop("_source", "_steps"))
+             .withColumn("_hash", F.xxhash64(F.lit(seed), F.col(key), F.col(text)))
+             .withColumn("_n", drawn_by(unit(F.col("_hash"))) + F.when(F.col("_draws") > 1, more).otherwise(0))
+             .where(F.col("_n") > 0).drop("_source", "_draws", "_steps", "_hash"))
     number = copy or "_copy"
     copies = (drawn.drop(number).withColumn(number, F.explode(F.sequence(F.lit(0), F.col("_n") - 1))).drop("_n")
               .withColumn("_order", F.xxhash64(F.lit(seed + 1), F.col(key), F.col(text), F.col(number))))

@@ -60,6 +60,13 @@ def test_copies_follow_the_target_weights_and_repeat(spark, documents):
     assert mixed.exceptAll(mixing.mix_sources(docs, rates, seed=3)).count() == 0
 
 
+def test_very_small_sources_reach_their_weight(spark, documents):
+    docs = documents([(i, "some words") for i in range(19980)]).union(documents([(i, "some words") for i in range(20)], "b"))
+    rates = mixing.repetition_rates(docs, {"a": 1.0, "b": 1.0})
+    counts = {r["source"]: r["count"] for r in mixing.mix_sources(docs, rates).groupBy("source").count().collect()}
+    assert abs(counts["a"] - 10000) < 500 and abs(counts["b"] - 10000) < 500
+
+
 def test_odd_rows_and_empty_tables(spark, documents):
     one_rule = rule_ensemble.RuleModel(0.5, {rule_ensemble.Rule((("log_words", True, 1.0),)): 1.0})
     for rows in (ODD, []):
