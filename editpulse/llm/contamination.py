@@ -4,14 +4,18 @@ If a passage of ``m`` letters is in a text with at most ``k`` edits, the two sha
 least ``m - q + 1 - k * q`` strings of ``q`` letters, all within ``k`` diagonals of each
 other.  Shared strings are counted in overlapping bands of diagonals; bands that reach the
 bound are verified by an alignment that stays inside the band.
+
+Short passages must occur without edits and as whole words, or "a cat" would be found in
+"a category"; one automaton finds them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,8 +29,8 @@ Q = 8
 #: Edits allowed, as a share of the passage's letters.
 EDIT_SHARE = 0.1
 
-#: Passages with fewer letters and digits say too little to tell a leak from chance.
-LEAST_LETTERS = 32
+#: Passages with fewer letters and digits must occur unchanged.
+EDITED_LETTERS = 32
 
 #: Benchmark letters searched for at once; a larger benchmark takes more than one search.
 BLOCK_LETTERS = 4_000_000
@@ -34,6 +38,9 @@ BLOCK_LETTERS = 4_000_000
 #: Letters, digits and everything beyond ASCII; case is folded before.
 KEPT = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 
+#: Kept bytes that continue a word; scripts beyond ASCII may not part their words.
+_JOINS = KEPT & (np.arange(256) < 128)
+
 _MATCH = StructType([StructField(name, LongType()) for name in ("item_id", "start", "end", "edits")])
 _ARROW_MATCH = pa.struct([(name, pa.int64()) for name in ("item_id", "start", "end", "edits")])
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -145,14 +152,56 @@ class Passages:
         return best, end
 
 
-def _passage_blocks(benchmark: DataFrame, key: str, text: str) -> Iterator[Passages]:
+@dataclass
+class ShortPassages:
+    """Benchmark passages that are searched for as they are, by their letters."""
+
+    ids: dict[bytes, list[int]]
+
+    def __getstate__(self) -> dict:
+        return {"ids": self.ids}
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        found = ahocorasick.Automaton()
+        for letters in self.ids:
+            found.add_word(letters.decode("latin-1"), letters)
+        found.make_automaton()
+        return found
+
+    def search(self, texts: pa.Array) -> list[list[tuple[int, int, int, int]]]:
+        """For each lower-case text: passage id, first and last byte of each passage's first match, and no edits."""
+        data, offsets = text_bytes(texts)
+        place = np.flatnonzero(KEPT[data])
+        bounds = np.searchsorted(place, offsets)
+        joins = _JOINS[data[place]]
+        inside = np.zeros(len(place) + 1, bool)  # whether a letter goes on with the word of the one before
+        inside[1:-1] = joins[1:] & joins[:-1] & (np.diff(place) == 1)
+        inside[bounds] = False
+        letters = data[place].tobytes().decode("latin-1")
+        found = []
+        for low, high, offset in zip(bounds[:-1].tolist(), bounds[1:].tolist(), offsets[:-1].tolist(), strict=True):
+            first: dict[bytes, tuple[int, int]] = {}
+            for last, passage in self.automaton.iter(letters[low:high]):
+                end = low + last + 1
+                start = end - len(passage)
+                if passage not in first and not inside[start] and not inside[end]:
+                    first[passage] = int(place[start]) - offset, int(place[end - 1]) + 1 - offset
+            found.append([(i, *at, 0) for passage, at in first.items() for i in self.ids[passage]])
+        return found
+
+
+def _passage_blocks(benchmark: DataFrame, key: str, text: str) -> Iterator[Passages | ShortPassages]:
     ids, parts, held = [], [], 0
+    short: dict[bytes, list[int]] = {}
     rows = benchmark.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
         F.col(key).cast("long").alias("id"), F.lower(text).alias("text"))
     for row in rows.toLocalIterator():
         letters = np.frombuffer(row["text"].encode(), np.uint8)
         letters = letters[KEPT[letters]]
-        if len(letters) < LEAST_LETTERS:
+        if len(letters) < EDITED_LETTERS:
+            if len(letters):
+                short.setdefault(letters.tobytes(), []).append(row["id"])
             continue
         ids.append(row["id"])
         parts.append(letters)
@@ -162,13 +211,15 @@ def _passage_blocks(benchmark: DataFrame, key: str, text: str) -> Iterator[Passa
             ids, parts, held = [], [], 0
     if ids:
         yield _passages(ids, parts)
+    if short:
+        yield ShortPassages(short)
 
 
 def _passages(ids: list[int], parts: list[np.ndarray]) -> Passages:
     return Passages(np.array(ids, np.int64), np.concatenate(parts), np.cumsum([0, *map(len, parts)]))
 
 
-def _matches(text: Column, passages: Passages) -> Column:
+def _matches(text: Column, passages: Passages | ShortPassages) -> Column:
     @F.arrow_udf(ArrayType(_MATCH))
     def search(texts: pa.Array) -> pa.Array:
         found = [text for block in blocks(texts) for text in passages.search(block)]
@@ -185,7 +236,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, into: str = "leaks", text:
     A match has ``item_id``, its ``start`` and ``end`` as byte positions in the lower-case
     text, and its ``edits``; of a passage that occurs more than once the closest match is
     given.  Case, white space and punctuation do not count.  Null or empty texts hold
-    none; passages under ``LEAST_LETTERS`` letters are not looked for.
+    none.  Passages under ``EDITED_LETTERS`` letters must occur as whole words and without
+    edits; those without letters and digits are nowhere.
     """
     lower = F.lower(F.coalesce(F.col(text), F.lit("")))
     none = F.array().cast(ArrayType(_MATCH))

@@ -44,6 +44,16 @@ def test_leaks_are_found_with_edits_and_clean_texts_are_not(spark, documents):
     assert contamination.drop_leaked(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_short_passages_are_found_unchanged_as_whole_words(spark, documents):
+    # made-up questions; the last has no letters
+    benchmark = spark.createDataFrame([(1, "Who wrote Emma?"), (2, "Why?"), (3, "猫は何"), (4, "who wrote emma"), (5, "?!")],
+                                      "item_id long, text string")
+    docs = documents([(1, "It asks: who  wrote EMMA? Nobody"), (2, "who wrote Emmas"), (3, "whys. Oh, why!"), (4, "黒猫は何色"),
+                      (5, "who wrote Emna"), (6, "who wrote"), (7, "Emma"), (8, None), (9, "")])
+    found = {(r.doc_id, r.item_id, r.start, r.end, r.edits) for r in contamination.leaked_passages(docs, benchmark).collect()}
+    assert found == {(1, 1, 9, 24, 0), (1, 4, 9, 24, 0), (3, 2, 10, 13, 0), (4, 3, 3, 12, 0)}
+
+
 def test_toxic_stems_match_folded_words_but_not_exceptions(documents):
     lexicon = toxicity.Lexicon((("scum", 5.0),), ("scumble",), 1.0)
     docs = documents([(1, "What SCUM!"), (2, "5cums"), (3, "to scumble paint"), (4, "discum"), (5, None)])
