@@ -43,9 +43,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Write the texts as token files; one row for each document as read back from them."""
+    """Write the texts as token files in random order; one row for each document as read back from them."""
     path = run_folder(spark, "corpus") + "/tokens"
-    token_files.write_tokens(docs, path, queries.tokenizer_file(), queries.END_ID)
+    token_files.write_tokens(docs, path, queries.tokenizer_file(), queries.END_ID, order=token_files.shuffled())
     return token_files.document_digests(spark, path)
 
 

@@ -1,4 +1,4 @@
-"""Token-id files: documents in ascending id order, entropy-coded in blocks that decode alone.
+"""Token-id files: documents in a chosen order, entropy-coded in blocks that decode alone.
 
 A file set is a Parquet folder with one row for each group of documents.  The group's
 ids share a frequency table and are coded by ``rans``; beside them stand the document
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editpulse.llm import rans
@@ -28,12 +28,12 @@ GROUP_SCHEMA = ("shard int, part int, doc_ids array<long>, lengths array<long>,
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int | None = None, key: str = "doc_id",
-                 text: str = "text", group_ids: int = GROUP_IDS) -> None:
-    """Encode every text, append ``end_id`` and write the ids to ``path`` in ascending ``key`` order.
+                 text: str = "text", group_ids: int = GROUP_IDS, order: Column | None = None) -> None:
+    """Encode every text, append ``end_id`` and write the ids to ``path`` in ascending ``order``.
 
-    A null text is empty and has only the end id.  Repeated keys are all written, in
-    the order of their texts' hashes; a null key comes first.  Other columns are not
-    read.  ``path`` must not exist yet.
+    Without ``order``, that is by ``key``: a null key comes first, and repeated keys stand
+    in the order of their texts' hashes.  A null text is empty and has only the end id.
+    Columns that are not named are not read.  ``path`` must not exist yet.
     """
     spec = read_spec(tokenizer_path)
 
@@ -54,11 +54,18 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int |
         if held:
             yield _group(shard, part, held)
 
-    order = [F.col(key), F.xxhash64(text)]
-    (docs.select(F.col(key).cast("long"), F.col(text)).repartitionByRange(*order).sortWithinPartitions(*order)
+    by = [F.col(key).cast("long"), F.xxhash64(text)] if order is None else [order]
+    names = [f"by_{i}" for i in range(len(by))]
+    (docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), *map(Column.alias, by, names))
+     .repartitionByRange(*names).sortWithinPartitions(*names).select("key", "text")
      .mapInArrow(code, GROUP_SCHEMA).write.parquet(path))
 
 
+def shuffled(seed: int = 0) -> Column:
+    """A random order for ``write_tokens`` that depends on the row's place, so equal rows are spread too."""
+    return F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
+
+
 def _group(shard: int, part: int, held: list) -> pa.RecordBatch:
     ids = np.concatenate([ids for *_, ids in held])
     empty = {"n_ids": 0, "symbols": b"", "shares": b"", "states": [], "words": [], "checksums": []}

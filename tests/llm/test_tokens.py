@@ -46,6 +46,17 @@ def test_files_round_trip(spark, documents, rows, wanted, tokenizer_path):
     assert [r.start for r in digests] == [sum(x.n_tokens for x in digests[:k]) for k in range(len(digests))]
 
 
+def test_shuffled_files_part_equal_documents(spark, documents, tokenizer_path):
+    docs = documents([(i // 20, f"text {i // 20}") for i in range(2000)])
+    orders = []
+    for _ in range(2):
+        path = run_folder(spark, "test-tokens") + "/tokens"
+        token_files.write_tokens(docs, path, tokenizer_path, 2, order=token_files.shuffled(3))
+        orders.append([r.doc_id for r in token_files.document_digests(spark, path).orderBy("start").collect()])
+    assert orders[0] == orders[1] and sorted(orders[0]) == [i // 20 for i in range(2000)]
+    assert sum(a == b for a, b in zip(orders[0], orders[0][1:])) < 100
+
+
 def test_empty_table(spark, documents, tokenizer_path):
     path = run_folder(spark, "test-tokens") + "/tokens"
     token_files.write_tokens(documents([]), path, tokenizer_path, 2)
