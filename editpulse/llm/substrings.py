@@ -7,6 +7,9 @@ equal stretches are merged before they are shuffled, which keeps copies out of t
 Each shard builds a compressed full-text index of its stretches and streams their windows
 through it by backward search.  The range found holds every place of the window, and so
 the earliest document that has it.
+
+An anchor with more surroundings than fit in a shard has none: its windows are hashed
+whole and grouped by these hashes, so no task needs to hold them all.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -32,6 +35,9 @@ GRAM = 10
 #: Symbols in a shard, for which its index takes some hundred megabytes.
 SHARD_SYMBOLS = 1_000_000
 
+#: Stretches whose windows are hashed at once.
+BATCH_STRETCHES = 1000
+
 
 def _anchors(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols at each position; positions at which a window begins; and the anchors of those windows."""
@@ -122,6 +128,39 @@ def _earliest(shard: pa.Table) -> pa.Table:
                      "length": pa.array(np.diff(np.append(start, len(window))), pa.int32()), "source": earliest[start]})
 
 
+def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches' symbols to one row for each window, with two hashes of the whole window."""
+    for batch in batches:
+        for start in range(0, len(batch), BATCH_STRETCHES):
+            block = batch.slice(start, BATCH_STRETCHES)
+            lists = block.column(3).to_pylist()
+            size = np.array([len(x) // 8 for x in lists])
+            symbols = np.frombuffer(b"".join(lists), "<u8")
+            place = np.arange(len(symbols)) - np.repeat(np.cumsum(size) - size, size)
+            stretch = np.repeat(np.arange(len(size)), size)
+            window = np.flatnonzero(place + WINDOW - GRAM < size[stretch])
+            x, y = np.zeros((2, len(window)), np.uint64)
+            for k in range(0, WINDOW, GRAM):
+                x, y = mix(x) + symbols[window + k], mix(y + symbols[window + k])
+            own = pa.array(stretch[window])
+            yield pa.RecordBatch.from_arrays(
+                [*(block.column(i).take(own) for i in range(3)), pa.array(place[window], pa.int32()),
+                 pa.array(x.view(np.int64)), pa.array(y.view(np.int64))],
+                names=["anchor", "content", "source", "at", "x", "y"])
+
+
+def _earliest_by_hash(symbols: DataFrame) -> DataFrame:
+    """What ``_earliest`` gives, for stretches of any number."""
+    windows = stored(symbols.mapInArrow(_window_hashes, "anchor long, content long, source long, at int, x long, y long"),
+                     "passage-windows")
+    first = windows.groupBy("x", "y").agg(F.min("source").alias("source"))
+    found = windows.drop("source").join(first, ["x", "y"])
+    before = F.row_number().over(Window.partitionBy("anchor", "content", "source").orderBy("at"))
+    return (found.withColumn("run", F.col("at") - before).groupBy("anchor", "content", "source", "run")
+            .agg(F.min("at").alias("at"), F.count("*").cast("int").alias("length"))
+            .select("anchor", "content", "at", "length", "source"))
+
+
 @F.arrow_udf(StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()),
                          StructField("kept", StringType())]))
 def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -138,6 +177,14 @@ def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
                                        pa.array(columns[2], pa.string())], names=["n_words", "n_removed", "kept"])
 
 
+def _symbols_of(held: DataFrame, rows: DataFrame) -> DataFrame:
+    """The symbols of each stretch in ``held``, read from the document that has it first."""
+    wanted = held.groupBy("at.doc_id", "at.row").agg(F.collect_list(
+        F.struct("anchor", "content", F.col("at.doc_id").alias("source"), "at.first", "at.n")).alias("wanted"))
+    return rows.join(wanted, ["doc_id", "row"]).select("text", "wanted").mapInArrow(
+        _symbols, "anchor long, content long, source long, symbols binary")
+
+
 def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For each document with words to remove: its key, a hash of its text and the ranges of those words."""
     rows = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
@@ -147,14 +194,18 @@ def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     shared = stretches.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
     held = stored(stretches.join(shared, "anchor", "left_semi").groupBy("anchor", "content").agg(
         F.min(F.struct("doc_id", "row", "first", "n")).alias("at")), "passage-contents")
-    total = held.agg(F.sum(F.col("at.n") + WINDOW - GRAM)).first()[0] or 0
-    wanted = held.groupBy("at.doc_id", "at.row").agg(F.collect_list(
-        F.struct("anchor", "content", F.col("at.doc_id").alias("source"), "at.first", "at.n")).alias("wanted"))
-    symbols = rows.join(wanted, ["doc_id", "row"]).select("text", "wanted").mapInArrow(
-        _symbols, "anchor long, content long, source long, symbols binary")
+    sizes = stored(held.groupBy("anchor").agg(F.sum(F.col("at.n") + WINDOW - GRAM).alias("size")), "anchor-sizes")
+    common = sizes.where(F.col("size") > SHARD_SYMBOLS).select("anchor")
+    total = sizes.where(F.col("size") <= SHARD_SYMBOLS).agg(F.sum("size")).first()[0] or 0
     shard = F.pmod(F.xxhash64("anchor"), F.lit(total // SHARD_SYMBOLS + 1))
-    earliest = symbols.groupBy(shard.alias("shard")).applyInArrow(
+    if common.isEmpty():
+        few, many = held, None
+    else:  # each common anchor has SHARD_SYMBOLS symbols or more, so they are few
+        few, many = (held.join(F.broadcast(common), "anchor", how) for how in ("left_anti", "left_semi"))
+    earliest = _symbols_of(few, rows).groupBy(shard.alias("shard")).applyInArrow(
         _earliest, "anchor long, content long, at int, length int, source long")
+    if many is not None:
+        earliest = earliest.union(_earliest_by_hash(_symbols_of(many, rows)))
     start = F.col("first") + F.col("at")
     return (stretches.join(earliest, ["anchor", "content"]).where(F.col("source") < F.col("doc_id"))
             .groupBy("doc_id", "row").agg(F.collect_set(F.struct(

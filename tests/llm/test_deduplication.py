@@ -69,6 +69,23 @@ def test_repeated_passages_equal_brute_force(documents, seed):
     assert {r.doc_id: tuple(r.deduplicated) for r in found} == wanted
 
 
+def test_an_anchor_with_many_surroundings_is_not_held_by_one_task(documents, monkeypatch):
+    rng = random.Random(8)
+    phrase, texts = [f"common{i}" for i in range(40)], []
+    for _ in range(60):
+        texts.append([str(rng.randrange(999)) for _ in range(20)] + phrase + [str(rng.randrange(999)) for _ in range(20)])
+    texts += [texts[3][5:75] + ["end"], texts[9][20:]]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    usual = {r.doc_id: tuple(r.deduplicated) for r in substrings.remove_repeated(documents(rows)).collect()}
+    assert {i: r[1] for i, r in usual.items() if r[1]} == {60: 70, 61: 60}
+    held = []
+    earliest = substrings._earliest_by_hash
+    monkeypatch.setattr(substrings, "_earliest_by_hash", lambda symbols: held.append(symbols.count()) or earliest(symbols))
+    monkeypatch.setattr(substrings, "SHARD_SYMBOLS", 500)
+    assert {r.doc_id: tuple(r.deduplicated) for r in substrings.remove_repeated(documents(rows)).collect()} == usual
+    assert held and held[0]
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
