@@ -1,14 +1,16 @@
 """Byte-level BPE on whole blocks of text, exactly as the tokenizers library does it.
 
 The library first cuts a text into pre-tokens and merges each one on its own.  So a
-block's distinct pre-tokens are all that needs encoding.  Vocabulary strings that are
-proven to encode alone as one token are looked up; only the rest goes to the library.
+block's distinct pre-tokens are all that needs encoding.  Vocabulary strings are proven
+once, on the driver, to encode alone as one token; they are looked up.  Only the rest
+is merged, and a worker remembers the outcome in arrays of fixed size.
 """
 
 from __future__ import annotations
 
 import json
 import os
+from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import chain
 
@@ -16,56 +18,159 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from editpulse.llm.words import text_bytes
+from editpulse.llm.words import mix, powers, text_bytes
 
-#: Encoded pre-tokens a worker remembers besides the whole tokens.
-REMEMBERED = 700_000
+#: Places for encoded pre-tokens in a worker's memory (24 bytes each), and ids kept for them (4 bytes each).
+SLOTS = 1 << 21
+POOL_IDS = 6_000_000
 
 LETTER, NUMBER, OTHER, SPACE, UNKNOWN = range(5)
 APOSTROPHE = 39
 #: What the split pattern keeps together with an apostrophe.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
+_BYTES = np.random.default_rng(20240305).integers(1, 2**63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-def read_spec(path: str) -> str:
-    """The tokenizer file as text, to be sent to the executors; it must be byte-level BPE."""
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """A byte-level BPE tokenizer file and its strings that encode alone as one token, to be sent to the executors."""
+
+    spec: str
+    pieces: pa.Array = field(compare=False)
+    ids: np.ndarray = field(compare=False)
+
+
+@lru_cache(maxsize=4)
+def read_vocabulary(path: str, special: bool = True) -> Vocabulary:
+    """Read and prove the vocabulary of a tokenizer file; it must be plain byte-level BPE.
+
+    Without ``special``, the strings of special tokens inside a text are ordinary text.
+    """
     with open(path, encoding="utf-8") as file:
-        spec = file.read()
-    config = json.loads(spec)
+        config = json.load(file)
     split = config["pre_tokenizer"] or {}
     plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
     if config["model"]["type"] != "BPE" or config["normalizer"] or not plain:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+    if any(config["model"]["vocab"][a + b] != 256 + i for i, (a, b) in enumerate(_merges(config))):
+        raise ValueError(f"{path} does not number its tokens in the order of its merges")
     if any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in config["added_tokens"]):
         raise ValueError(f"{path} has added tokens that take in neighbouring characters")
-    return spec
+    if not special:
+        config |= {"added_tokens": [], "post_processor": None}
+    spec = json.dumps(config)
+    pieces, ids = _whole_tokens(_library(spec))
+    return Vocabulary(spec, pieces, ids)
+
+
+def _library(spec: str):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(spec)
+
+
+def _merges(config: dict) -> list[list[str]]:
+    return [pair.split(" ") if isinstance(pair, str) else pair for pair in config["model"]["merges"]]
+
+
+def _merger(spec: str):
+    """Merges one pre-token by the order of the ids, several times faster than the library that cuts the text."""
+    import tiktoken
+    from tokenizers import pre_tokenizers
+
+    # one character stands for each byte: those that are themselves in Latin-1, then the rest from 256 on
+    alphabet = pre_tokenizers.ByteLevel.alphabet()
+    own = {c: ord(c) for c in alphabet if ord(c) < 256}
+    byte = own | dict(zip(sorted(set(alphabet) - set(own)), sorted(set(range(256)) - set(own.values())), strict=True))
+    model = json.loads(spec)["model"]
+    ranks = {bytes(map(byte.get, piece)): i for piece, i in model["vocab"].items() if i < 256 + len(model["merges"])}
+    return tiktoken.Encoding("merges", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+
+def _whole_tokens(library) -> tuple[pa.Array, np.ndarray]:
+    """The vocabulary's strings that the library encodes as one token, and the ids they get."""
+    from tokenizers import decoders
+
+    decode = decoders.ByteLevel()
+    strings = sorted({decode.decode([piece]) for piece in library.get_vocab(with_added_tokens=False)})
+    strings = [s for s in strings if s and "�" not in s]
+    found = [e.ids for e in library.encode_batch_fast(strings, add_special_tokens=False)]
+    whole = [(s.encode(), ids[0]) for s, ids in zip(strings, found, strict=True) if len(ids) == 1]
+    return pa.array([s for s, _ in whole], pa.large_binary()), np.array([i for _, i in whole], np.uint32)
 
 
 @lru_cache(maxsize=2)
-def encoder(spec: str) -> "Encoder":
+def encoder(vocabulary: Vocabulary) -> "Encoder":
     """One encoder for each worker process and tokenizer."""
-    return Encoder(spec)
+    return Encoder(vocabulary)
+
+
+def _hashes(data: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two 64-bit hashes of the pieces that begin at ``start`` and together make up ``data``."""
+    length = np.diff(start, append=len(data))
+    factor = powers(int(length.max()))[np.arange(len(data)) - np.repeat(start, length)]
+    first, second = (mix(np.add.reduceat(table[data] * factor, start)) for table in _BYTES)
+    return first, second ^ length.astype(np.uint64)
+
+
+class Memory:
+    """Ids of encoded pieces.  A piece has one place, found by its hash; a newer piece may take it over."""
+
+    def __init__(self, pieces: pa.Array, ids: np.ndarray):
+        self.slots = np.zeros((2, SLOTS), np.uint64)
+        self.first, self.size = np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int32)
+        self.pool = np.zeros(POOL_IDS, np.uint32)
+        self.used = 0
+        self.lasting = np.zeros(SLOTS, bool)
+        data, offsets = text_bytes(pieces)
+        if len(ids):
+            self.keep(_hashes(data, offsets[:-1]), ids, np.ones(len(ids), np.int64))
+        self.lasting = self.size > 0
+        self.lasting_ids = self.used
+
+    def find(self, hashes: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which pieces are known, and where their ids are in the pool."""
+        place = (hashes[0] & np.uint64(SLOTS - 1)).astype(np.int64)
+        size = self.size[place]
+        known = (self.slots[0][place] == hashes[0]) & (self.slots[1][place] == hashes[1]) & (size > 0)
+        return known, self.first[place], size
+
+    def keep(self, hashes: tuple[np.ndarray, np.ndarray], ids: np.ndarray, size: np.ndarray) -> None:
+        """Remember new pieces; when the pool is full, all but the whole tokens are forgotten first."""
+        if self.used + len(ids) > POOL_IDS:
+            self.size[~self.lasting] = 0
+            self.used = self.lasting_ids
+        if self.used + len(ids) > POOL_IDS:
+            return
+        self.pool[self.used:self.used + len(ids)] = ids
+        place = (hashes[0] & np.uint64(SLOTS - 1)).astype(np.int64)
+        # of several new pieces with one place, the last gets it
+        free = np.flatnonzero(~self.lasting[place])
+        _, last = np.unique(place[free][::-1], return_index=True)
+        chosen = free[len(free) - 1 - last]
+        place = place[chosen]
+        self.slots[0][place], self.slots[1][place] = hashes[0][chosen], hashes[1][chosen]
+        self.first[place], self.size[place] = (self.used + np.cumsum(size) - size)[chosen], size[chosen]
+        self.used += len(ids)
 
 
 class Encoder:
     """Encodes blocks of texts without begin, end or added special tokens."""
 
-    def __init__(self, spec: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, decoders
-
-        self.library = Tokenizer.from_str(spec)
-        self.added = [token["content"] for token in json.loads(spec)["added_tokens"]]
+    def __init__(self, vocabulary: Vocabulary):
+        self.library = _library(vocabulary.spec)
+        self.added = [token["content"] for token in json.loads(vocabulary.spec)["added_tokens"]]
         self.kind = np.full(0x110000, UNKNOWN, np.uint8)
-        decode = decoders.ByteLevel()
-        strings = {decode.decode([piece]) for piece in self.library.get_vocab(with_added_tokens=False)}
-        self.whole: dict[bytes, list[int]] = {}
-        self._encode([s.encode() for s in strings if s and "�" not in s], self.whole, only_whole=True)
-        self.known = dict(self.whole)
+        self.memory = Memory(vocabulary.pieces, vocabulary.ids)
+        self.merger = _merger(vocabulary.spec)
 
-    def _encode(self, pieces: list[bytes], into: dict, only_whole: bool = False) -> None:
-        found = self.library.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
-        into.update((p, e.ids) for p, e in zip(pieces, found, strict=True) if not only_whole or len(e.ids) == 1)
+    def _merge(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces, one after another, and the number of ids of each."""
+        ids = [self.merger.encode_ordinary(piece) for piece in pieces]
+        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum())), size
 
     def _kinds(self, chars: np.ndarray) -> np.ndarray:
         """Letter, number, white space or other; the library itself is asked about each new character."""
@@ -113,17 +218,9 @@ class Encoder:
         data, offsets = text_bytes(plain)
         if len(data):
             start = self._piece_starts(data, offsets)
-            edges = np.append(start, len(data))
-            pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(start),
-                                                      [None, pa.py_buffer(edges), pa.py_buffer(data)])
-            coded = pieces.dictionary_encode()
-            which, flat, first, size = coded.indices.to_numpy(), *self._look_up(coded.dictionary.to_pylist())
-            length = size[which]
-            shift = first[which] - (np.cumsum(length) - length)
-            ids = flat[np.arange(length.sum()) + np.repeat(shift, length)]
-            total = np.concatenate(([0], np.cumsum(length)))
-            bounds = total[np.searchsorted(start, offsets)]
-            counts = np.diff(bounds)
+            ids, size = self._look_up(data, start)
+            total = np.concatenate(([0], np.cumsum(size)))
+            counts = np.diff(total[np.searchsorted(start, offsets)])
         else:
             ids, counts = np.empty(0, np.uint32), np.zeros(len(texts), np.int64)
         if special.any():
@@ -133,14 +230,23 @@ class Encoder:
             ids, counts = np.concatenate(parts), np.array([len(p) for p in parts], np.int64)
         return ids, counts
 
-    def _look_up(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        new = [p for p in pieces if p not in self.known]
-        if new:
-            if len(self.known) > len(self.whole) + REMEMBERED:
-                self.known = dict(self.whole)
-                new = [p for p in pieces if p not in self.known]
-            self._encode(new, self.known)
-        ids = [self.known[p] for p in pieces]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum()))
-        return flat, np.cumsum(size) - size, size
+    def _look_up(self, data: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces, one after another, and the number of ids of each."""
+        hashes = _hashes(data, start)
+        known, first, size = self.memory.find(hashes)
+        pool = self.memory.pool
+        new = np.flatnonzero(~known)
+        if len(new):
+            _, one, which = np.unique(hashes[0][new] ^ mix(hashes[1][new]), return_index=True, return_inverse=True)
+            one = new[one]
+            end = np.append(start, len(data))[one + 1]
+            raw = data.tobytes()
+            fresh, lengths = self._merge([raw[a:b].decode() for a, b in zip(start[one].tolist(), end.tolist(), strict=True)])
+            first[new] = (len(pool) + np.cumsum(lengths) - lengths)[which]
+            size[new] = lengths[which]
+            pool = np.concatenate([pool, fresh])
+        shift = first - (np.cumsum(size, dtype=np.int64) - size)
+        ids = pool[np.arange(size.sum(dtype=np.int64)) + np.repeat(shift, size)]
+        if len(new):
+            self.memory.keep((hashes[0][one], hashes[1][one]), fresh, lengths)
+        return ids, size

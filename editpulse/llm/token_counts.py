@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from editpulse.llm.pretokens import encoder, read_spec
+from editpulse.llm.pretokens import encoder, read_vocabulary
 from editpulse.llm.words import blocks
 
 #: Texts with more tokens do not fit the usual context window.
@@ -21,11 +21,11 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
     ``tokenizer_path`` is a byte-level BPE file that the driver can read; its content,
     a few megabytes at most, travels with the function.
     """
-    spec = read_spec(tokenizer_path)
+    vocabulary = read_vocabulary(tokenizer_path)
 
     @F.arrow_udf(LongType())
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([encoder(spec).encode(block)[1] for block in blocks(texts)] or [[]]), pa.int64())
+        return pa.array(np.concatenate([encoder(vocabulary).encode(block)[1] for block in blocks(texts)] or [[]]), pa.int64())
 
     return count(text)
 

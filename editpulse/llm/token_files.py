@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editpulse.llm import rans
-from editpulse.llm.pretokens import encoder, read_spec
+from editpulse.llm.pretokens import encoder, read_vocabulary
 from editpulse.llm.words import blocks
 
 #: Ids after which a group is closed, so a group takes a few dozen megabytes while coded.
@@ -35,14 +35,14 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int |
     in the order of their texts' hashes.  A null text is empty and has only the end id.
     Columns that are not named are not read.  ``path`` must not exist yet.
     """
-    spec = read_spec(tokenizer_path)
+    vocabulary = read_vocabulary(tokenizer_path)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, part, held = TaskContext.get().partitionId(), 0, []
         for batch in batches:
             at = 0
             for block in blocks(batch.column(1)):
-                ids, counts = encoder(spec).encode(block)
+                ids, counts = encoder(vocabulary).encode(block)
                 if end_id is not None:
                     ids = np.insert(ids, np.cumsum(counts), end_id).astype(np.uint32)
                     counts = counts + 1
