@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.config import prepare_session, run_folder
-from editpulse.llm import (contamination, labelled, mixing, repetition, rule_ensemble, substrings, token_counts, token_files,
+from editpulse.llm import (contamination, labelled, mixing, repetition, resampling, rule_ensemble, substrings, token_counts, token_files,
                            toxicity)
 from editpulse.llm.lines import remove_repeated_lines
 from editpulse.llm.near_duplicates import near_duplicate_classes
 from editpulse.llm.storage import stored
+from editpulse.llm.vectors import near_vectors
 from editpulse.llm.workers import ship_package
 
 #: Ends each document in token files.
@@ -91,3 +92,13 @@ def line_deduplication(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the lines that occur earlier, small edits included."""
     result = remove_repeated_lines(read(spark, tables, "documents"))
     return result.select("doc_id", "lines.n_lines", "lines.n_removed", F.col("lines.kept").alias("text"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Links of every embedding to close ones of its label, and the group it is in."""
+    return near_vectors(read(spark, tables, "embeddings"))
+
+
+def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Score and rank of every document in a draw of those most like the benchmark's texts."""
+    return resampling.resample(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
