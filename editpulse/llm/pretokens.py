@@ -75,17 +75,33 @@ def _merges(config: dict) -> list[list[str]]:
     return [pair.split(" ") if isinstance(pair, str) else pair for pair in config["model"]["merges"]]
 
 
-def _merger(spec: str):
-    """Merges one pre-token by the order of the ids, several times faster than the library that cuts the text."""
-    import tiktoken
+def _byte_alphabet() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    A character that is itself in Latin-1 stands for its own byte, those from 256 on for the rest.
+    """
     from tokenizers import pre_tokenizers
 
-    # one character stands for each byte: those that are themselves in Latin-1, then the rest from 256 on
     alphabet = pre_tokenizers.ByteLevel.alphabet()
     own = {c: ord(c) for c in alphabet if ord(c) < 256}
-    byte = own | dict(zip(sorted(set(alphabet) - set(own)), sorted(set(range(256)) - set(own.values())), strict=True))
-    model = json.loads(spec)["model"]
-    ranks = {bytes(map(byte.get, piece)): i for piece, i in model["vocab"].items() if i < 256 + len(model["merges"])}
+    return own | dict(zip(sorted(set(alphabet) - set(own)), sorted(set(range(256)) - set(own.values())), strict=True))
+
+
+def token_bytes(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each token, by id; special tokens have none."""
+    model, byte = json.loads(vocabulary.spec)["model"], _byte_alphabet()
+    out = [b""] * (max(model["vocab"].values()) + 1)
+    for piece, i in model["vocab"].items():
+        if i < 256 + len(model["merges"]):
+            out[i] = bytes(map(byte.get, piece))
+    return pa.array(out, pa.large_binary())
+
+
+def _merger(vocabulary: Vocabulary):
+    """Merges one pre-token by the order of the ids, several times faster than the library that cuts the text."""
+    import tiktoken
+
+    ranks = {piece: i for i, piece in enumerate(token_bytes(vocabulary).to_pylist()) if piece}
     return tiktoken.Encoding("merges", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
 
 
@@ -164,7 +180,7 @@ class Encoder:
         self.added = [token["content"] for token in json.loads(vocabulary.spec)["added_tokens"]]
         self.kind = np.full(0x110000, UNKNOWN, np.uint8)
         self.memory = Memory(vocabulary.pieces, vocabulary.ids)
-        self.merger = _merger(vocabulary.spec)
+        self.merger = _merger(vocabulary)
 
     def _merge(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces, one after another, and the number of ids of each."""

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.config import prepare_session, run_folder
-from editpulse.llm import (contamination, labelled, mixing, repetition, resampling, rule_ensemble, substrings, token_counts, token_files,
-                           toxicity)
+from editpulse.llm import (alignment, contamination, labelled, mixing, repetition, resampling, rule_ensemble, substrings,
+                           token_counts, token_files, toxicity)
 from editpulse.llm.lines import remove_repeated_lines
 from editpulse.llm.near_duplicates import near_duplicate_classes
 from editpulse.llm.storage import stored
@@ -24,9 +24,9 @@ def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return ship_package(prepare_session(spark)).read.parquet(f"{tables}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -102,3 +102,10 @@ def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Score and rank of every document in a draw of those most like the benchmark's texts."""
     return resampling.resample(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, with a digest of the groups."""
+    return alignment.align_tokens(
+        read(spark, tables, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"),
+        keep=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))).withColumnRenamed("groups", "groups_sha256")
