@@ -10,12 +10,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 #: Session settings every job relies on: UTC wall clock for day and hour
-#: boundaries, and adaptive execution for skewed joins and partition sizing.
+#: boundaries, adaptive execution for skewed joins and partition sizing, and
+#: JSON objects with repeated keys, of which the last one counts.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -9,18 +9,20 @@ a folder that a collector fills.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from editpulse.config import JobConfig, run_folder
+from editpulse.config import JobConfig, prepare_session, run_folder
 from editpulse.functions.channels import names_for_codes
+from editpulse.functions.decode import edits_from_json
 from editpulse.plans.common import Tables
 from editpulse.schema import EDIT, FEED_LINE
 from editpulse.sources import feed as fd
 from editpulse.streaming import jobs as live
 from editpulse.streaming.metrics import CounterListener, count_messages, open_edits
+from editpulse.streaming.monitor import LiveMonitor, written_messages
 from editpulse.streaming.replay import ensure_folder, median, replay, slice_rows
 from editpulse.streaming.tables import SnapshotTable, ingest_feed_batches, newest_rows, replace_all, store_changes
 
@@ -223,3 +225,69 @@ def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     run.feed(t.feed_lines(), [q])
     run.stop([q])
     return spark.read.parquet(edits_path).select(*fd.DECODED_COLUMNS)
+
+
+def live_edit_monitor_job(spark: SparkSession, tables_dir: str, config: JobConfig = JobConfig()) -> DataFrame:
+    """The whole live job: summaries and contents from one stream of edits, counted, with a quarantine.
+
+    Returns every message written, with its topic.  An empty contents topic
+    turns that output off.
+    """
+    t = Tables(spark, tables_dir)
+    run = Run(spark, "live_edit_monitor")
+    monitor = LiveMonitor(spark, run.stream(EDIT), config, run.folder("output"), channel_names=_large_list_names(t))
+    run.feed(t.edits(), monitor.queries)
+    monitor.stop()
+    return written_messages(spark, monitor.output, config)
+
+
+def stream_active_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who is editing now: a view of the open 60-minute sessions, renewed after every slice of edits."""
+    t = Tables(spark, tables_dir)
+    table = None
+
+    def renew(run: Run) -> None:
+        nonlocal table
+        table = table or SnapshotTable(spark, run.folder("active"))
+        last = max(b["batch_id"] for b in run.listener.batches if b["query"].startswith("summaries-"))
+        table.write(live.open_sessions(spark, run.folder("checkpoint-summary"), 60, last), last)
+
+    run, _ = _run_session_job(spark, tables_dir, "active_sessions", _large_list_names(t), 60, after_slice=renew)
+    renew(run)
+    return table.latest()
+
+
+def stream_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel and reason, the edits the live summary job sets aside, counted as they arrive."""
+    t = Tables(spark, tables_dir)
+    run = Run(spark, "stream_quarantine_report")
+    table = SnapshotTable(spark, run.folder("report"))
+    _, quarantined = live.accepted_edits(run.stream(EDIT), _large_list_names(t))
+    q = live.start_foreach_batch(live.quarantine_count_stream(quarantined), replace_all(table), run.folder("checkpoint"),
+                                 "quarantine-report", "complete")
+    run.feed(t.edits(), [q])
+    run.stop([q])
+    return table.latest().select("channel", "reason", "edits")
+
+
+def topic_summary_job(spark: SparkSession, messages: DataFrame, channel_names: Sequence[str], clock: Column | None = None,
+                      config: JobConfig = JobConfig()) -> DataFrame:
+    """The live summary job on edits that arrive as JSON messages without a receipt time.
+
+    ``messages`` has ``seq``, the order of arrival, and ``value``.  Only the ``clock``, by
+    default the current time, keeps future-dated edits from closing every open session.
+    Messages that cannot be read go to the quarantine like edits without user or time.
+    """
+    prepare_session(spark)
+    live.apply_state_store(spark, config)
+    run = Run(spark, "topic_summary")
+    edits = edits_from_json(run.stream("seq long, value string"))
+    accepted, quarantined = live.accepted_edits(edits, channel_names, config.future_tolerance_ms, clock)
+    sessions = live.session_stream(accepted, config.gap_minutes, config.watermark_delay)
+    queries = [live.start_file_sink(live.summary_messages(sessions), run.folder("summary"),
+                                    run.folder("checkpoint-summary"), "summaries-topic"),
+               live.start_file_sink(quarantined, run.folder("quarantine"), run.folder("checkpoint-quarantine"),
+                                    "quarantine-topic")]
+    run.feed(messages.select("seq", "value"), queries)
+    run.stop(queries)
+    return spark.read.parquet(run.folder("summary")).select("user", "start_at", "count", "bytes")

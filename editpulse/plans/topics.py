@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.config import run_folder
+from editpulse.functions.decode import json_object, parse_once
 from editpulse.plans.common import Tables
 from editpulse.sinks import write_table
 
@@ -25,35 +26,6 @@ TIME_TEXT_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
-def json_object(value: Column | str = "value") -> Column:
-    """The value as a VARIANT if it is exactly one JSON object, else null."""
-    v = F.col(value) if isinstance(value, str) else value
-    return _object_or_null(_parse_with_length(v), v)
-
-
-def _parse_with_length(text: Column) -> Column:
-    """Parse ``[text, its length]``, which fails or changes shape if anything follows the first value."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text).cast("string"), F.lit("]")))
-
-
-def _object_or_null(parsed: Column, text: Column) -> Column:
-    first = F.try_variant_get(parsed, "$[0]", "variant")
-    alone = (F.try_variant_get(parsed, "$[1]", "bigint") == F.length(text)) & F.try_variant_get(
-        parsed, "$[2]", "variant").isNull()
-    return F.when(F.schema_of_variant(first).startswith("OBJECT") & alone, first)
-
-
-def parse_once(value: Column | str, build) -> Column:
-    """``build(obj)`` with the value parsed a single time.
-
-    The parsed VARIANT is bound to a lambda variable, so every field check
-    and extraction in ``build`` reads it instead of parsing the text again.
-    """
-    v = F.col(value) if isinstance(value, str) else value
-    return F.transform(F.array(_parse_with_length(v)),
-                       lambda parsed: build(_object_or_null(parsed, v)))[0]
-
-
 def _field_type(obj: Column, field: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(obj, f"$.{field}", "variant"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from editpulse import schema as S
+from editpulse.functions.decode import edits_from_json
 
 
 class SchemaMismatch(ValueError):
@@ -101,11 +102,9 @@ def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 def read_edits_from_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
                           streaming: bool = True, options: dict | None = None) -> DataFrame:
-    """Edits published as JSON objects on a topic, parsed with the declared edit schema.
+    """Edits published as JSON objects on a topic, with ``value`` and ``readable``.
 
-    Fields missing from a message come out null, as they do in the stored
-    table; needs the Kafka connector on the classpath.
+    Messages that are no edits stay in, marked as not readable, so the live
+    job can quarantine them; needs the Kafka connector on the classpath.
     """
-    raw = read_kafka_topic(spark, bootstrap_servers, topic, streaming, options)
-    parsed = raw.select(F.from_json("value", S.EDIT, {"mode": "PERMISSIVE"}).alias("e"))
-    return parsed.select(*[F.col(f"e.`{f.name}`").alias(f.name) for f in S.EDIT.fields])
+    return edits_from_json(read_kafka_topic(spark, bootstrap_servers, topic, streaming, options))

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -50,18 +50,24 @@ def apply_state_store(spark: SparkSession, config: JobConfig) -> None:
     spark.conf.set(LOCAL_SESSION_MERGE, "true")
 
 
-def accepted_edits(edits: DataFrame, channel_names: Sequence[str],
-                   tolerance_ms: int = 0) -> tuple[DataFrame, DataFrame]:
+def accepted_edits(edits: DataFrame, channel_names: Sequence[str], tolerance_ms: int = 0,
+                   clock: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Edits of the channels that may enter sessions, and the quarantined rest.
 
     Accepted edits have a user and an event time not after their receipt
-    time (plus ``tolerance_ms``), or not after the current time where the
-    receipt time is missing.  Quarantined rows carry a ``reason``.
+    time (plus ``tolerance_ms``), or not after ``clock`` where the receipt
+    time is missing; the clock is the current time unless given.  Quarantined
+    rows carry a ``reason``.  Messages that were read from a topic and are
+    marked as not readable are quarantined whatever their channel, which is
+    not known.
     """
-    chosen = edits.where(F.col("channel").isin(list(channel_names)))
-    clock = F.coalesce("received_at", F.current_timestamp())
-    marked = guard_future_events(chosen, tolerance_ms, clock).withColumn(
-        "reason", F.when(F.col("user").isNull(), F.lit("no_user")).otherwise(F.col("reason")))
+    chosen = F.col("channel").isin(list(channel_names))
+    reason = F.when(F.col("user").isNull(), F.lit("no_user")).otherwise(F.col("reason"))
+    if "readable" in edits.columns:
+        chosen = chosen | ~F.col("readable")
+        reason = F.when(~F.col("readable"), F.lit("unreadable")).otherwise(reason)
+    now = F.coalesce("received_at", F.current_timestamp() if clock is None else clock)
+    marked = guard_future_events(edits.where(chosen), tolerance_ms, now).withColumn("reason", reason)
     accepted = marked.where(F.col("reason").isNull()).drop("reason", "accepted")
     quarantined = marked.where(F.col("reason").isNotNull()).drop("accepted")
     return accepted, quarantined
@@ -122,6 +128,25 @@ def latest_edit_stream(edits: DataFrame, channel_names: Sequence[str]) -> DataFr
                          "_r.summaries", "_r.url")
 
 
+def quarantine_count_stream(quarantined: DataFrame) -> DataFrame:
+    """Running number of quarantined edits per channel and reason."""
+    return quarantined.groupBy("channel", "reason").agg(F.count(F.lit(1)).alias("edits"))
+
+
+def open_sessions(spark: SparkSession, checkpoint: str, gap_minutes: int, batch_id: int | None = None) -> DataFrame:
+    """Sessions that a session stream holds open after a micro-batch, by default the last one.
+
+    They are read from the stream's stored state, so this works beside the
+    running stream.  A session is either here or among the emitted ones.
+    """
+    options = {} if batch_id is None else {"batchId": batch_id}
+    state = spark.read.format("statestore").options(**options).load(checkpoint)
+    return state.select(
+        "value.user", F.col("value.min").alias("start_at"),
+        (F.col("value.session_window.end") - F.make_dt_interval(mins=F.lit(int(gap_minutes)))).alias("last_edit"),
+        F.col("value.count").alias("count"), F.col("value.sum").alias("bytes"))
+
+
 def channel_count_stream(edits: DataFrame) -> DataFrame:
     """Running edits and net bytes per channel over everything received."""
     return (edits.groupBy("channel")
@@ -158,18 +183,20 @@ def contents_sink(messages: DataFrame, config: JobConfig, path: str, checkpoint:
 
 
 def start_monitor(spark: SparkSession, edits: DataFrame, config: JobConfig, output: str,
-                  trigger: dict | None = None) -> list[StreamingQuery]:
+                  trigger: dict | None = None, channel_names: Sequence[str] | None = None) -> list[StreamingQuery]:
     """Start the whole live job on a stream of edits: both branches, both sinks.
 
     ``edits`` is a streaming frame of the edit schema (from Kafka, or from
     a folder the collector fills).  The summary branch keeps accepted edits
     of the configured channels and emits closed sessions; the contents
     branch emits every edit of those channels at once.  Edits that may not
-    enter sessions go to ``output``/quarantine.  Each query has its own checkpoint under ``output``; wait on them with
-    ``spark.streams.awaitAnyTermination()``.
+    enter sessions go to ``output``/quarantine.  Each query has its own
+    checkpoint under ``output``.  ``channel_names`` replaces the channels of
+    ``config.codes``.  :class:`editpulse.streaming.monitor.LiveMonitor` adds
+    counters and a view of the open sessions.
     """
     apply_state_store(spark, config)
-    names = names_for_codes(config.codes)
+    names = list(channel_names) if channel_names is not None else names_for_codes(config.codes)
     accepted, quarantined = accepted_edits(edits, names, config.future_tolerance_ms)
     sessions = session_stream(accepted, config.gap_minutes, config.watermark_delay)
     queries = [summary_sink(summary_messages(sessions), config, f"{output}/summary",

@@ -78,7 +78,7 @@ class CounterListener(StreamingQueryListener):
             for name, row in (progress.observedMetrics or {}).items():
                 values = row.asDict()
                 observed[name] = int(values.get(name, next(iter(values.values()), 0)) or 0)
-                self.totals[name] = self.totals.get(name, 0) + observed[name]
+                self.add(name, int(progress.batchId), observed[name])
             dropped = sum(int(op.numRowsDroppedByWatermark or 0) for op in progress.stateOperators)
             self.batches.append({
                 "query": progress.name,
@@ -89,6 +89,10 @@ class CounterListener(StreamingQueryListener):
                 "watermark": (progress.eventTime or {}).get("watermark"),
             })
 
+    def add(self, name: str, batch_id: int, value: int) -> None:
+        """Add what a batch counted to the total of ``name``."""
+        self.totals[name] = self.totals.get(name, 0) + value
+
     def poll(self, query) -> None:
         """Record the progress reports a query still holds."""
         for progress in query.recentProgress:

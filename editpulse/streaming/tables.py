@@ -26,6 +26,34 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    fs, root = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small text file of the shared file system, or None."""
+    fs, file = _fs(spark, path)
+    if not fs.exists(file):
+        return None
+    stream = fs.open(file)
+    try:
+        return stream.readAllBytes().decode("utf-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small text file of the shared file system."""
+    fs, file = _fs(spark, path)
+    stream = fs.create(file, True)
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()
+
+
 class SnapshotTable:
     """A table whose current state is its newest finished snapshot."""
 
