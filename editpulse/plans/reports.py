@@ -200,6 +200,25 @@ def new_editors_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("new_users")))
 
 
+def retention(edits: DataFrame) -> DataFrame:
+    """Per week in which editors started and week since, how many of them edit; weeks begin on Monday.
+
+    A user is reduced to the set of weeks with an edit, which the calendar bounds.
+    """
+    week = F.to_date(F.date_trunc("week", millis_to_time("ts_ms")))
+    weeks = edits.select("user", week.alias("week")).groupBy("user").agg(
+        F.min("week").alias("cohort"), F.collect_set("week").alias("weeks"))
+    later = F.explode(F.transform("weeks", lambda w: (F.datediff(w, F.col("cohort")) / 7).cast("int")))
+    counts = weeks.select("cohort", later.alias("weeks_later")).groupBy("cohort", "weeks_later").agg(F.count("*").alias("users"))
+    everyone = F.max(F.when(F.col("weeks_later") == 0, F.col("users"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_users", everyone).withColumn("share", F.col("users") / F.col("cohort_users"))
+
+
+def editor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the editors who started in a week, how many still edit in each later week."""
+    return retention(Tables(spark, tables_dir).session_edits(accepted_only=True))
+
+
 def hot_users(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
     """Users holding at least 1% of kept edits: the keys that would overload one task."""
     edits = Tables(spark, tables_dir).session_edits()
