@@ -6,9 +6,11 @@ set is compared.  A document whose prefix looks costly, because others hold its
 too, gets a longer one and must then share more of it.  Documents with too few shared
 prefix shingles have no partner.
 
-For the others, each shared shingle first proposes one hub, so that a family of copies is
-joined by few comparisons.  Then all pairs that are not yet in one component and share
-enough of their prefixes are compared.  Every comparison is exact, on whole sets.
+For the others, each shared shingle proposes one hub, and sets with the same hub are a family.
+Each set is first compared within the family of most of its shingles, which joins nearly all
+copies.  Then all pairs that are not yet in one component and share enough of their prefixes
+are compared.  Every comparison is exact, on whole sets, and only links that join two
+components leave a task.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from editpulse.llm.components import components
 from editpulse.llm.storage import stored
 from editpulse.llm.words import LOWER, Words, blocks, mix, split_words
+from editpulse.llm.workers import release_memory
 
 SHINGLE = 5
 PERCENT = 75
@@ -36,11 +39,9 @@ COSTLY = 1.5
 COUNTERS = 1 << 18
 COUNTER_ROWS = 64
 
-#: Sets of a family that are compared with each other, or with as many others, in one task.
+#: Sets of a family, and shingles in them, that are compared with each other, or with as many others, in one task.
 BLOCK_SETS = 1500
-
-#: Rounds in which shared shingles propose hubs.
-HUB_ROUNDS = 2
+BLOCK_SHINGLES = 2_000_000
 
 
 def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +89,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(block)), pa.array(size), pa.array(same),
                                               none.cast(pa.int32()), none.cast(pa.binary())], names=names)
             at += len(block)
+        release_memory()
     if counts.any():
         none = pa.nulls(COUNTER_ROWS, pa.int64())
         parts = [part.astype("<i8").tobytes() for part in np.split(counts, COUNTER_ROWS)]
@@ -132,6 +134,7 @@ def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(same), pa.array(size), pa.array(length), pa.ListArray.from_arrays(edges, kept)],
                     names=["same", "n", "p", "shingles"])
+            release_memory()
 
     return docs.select("text").mapInArrow(cut, "same long, n long, p long, shingles array<long>")
 
@@ -146,27 +149,11 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(block)),
                                               pa.ListArray.from_arrays(edges, shingles.view(np.int64))], names=["same", "set"])
             at += len(block)
+        release_memory()
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole sets reach the similarity."""
-    both = (pairs.join(sets.select(F.col("same").alias("a"), F.col("set").alias("x")), "a")
-            .join(sets.select(F.col("same").alias("b"), F.col("set").alias("y")), "b"))
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * shared >= PERCENT * (F.size("x") + F.size("y") - shared)).select("a", "b")
-
-
-def _hub_pairs(shared: DataFrame, seed: int) -> DataFrame:
-    """For each set, the hub of another component that most of its shared shingles propose."""
-    chance = F.xxhash64(F.lit(seed), "same")
-    hubs = shared.groupBy("shingle").agg(F.min_by(F.struct("same", "component"), chance).alias("hub"))
-    proposed = (shared.join(hubs, "shingle").where("component <> hub.component")
-                .groupBy(F.col("same").alias("a"), F.col("hub.same").alias("b")).count())
-    return proposed.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-
-
-def _promising(group: pa.Table) -> pa.Table:
-    """Of one or two blocks of a family, the pairs that share enough of the family's shingles."""
+def _joining(group: pa.Table) -> pa.Table:
+    """Of one or two blocks of a family, similar sets that join two components; a pair that adds nothing is left out."""
     same, component, block, n, p, total = (group[c].to_numpy() for c in ("same", "component", "block", "n", "p", "total"))
     lists = group["shingles"].combine_chunks()
     size = np.diff(lists.offsets.to_numpy())
@@ -179,33 +166,53 @@ def _promising(group: pa.Table) -> pa.Table:
         if end - start > 1:
             own = holder[start:end]
             met[own[:, None], own] += 1
-    x, y = np.nonzero(met)
-    other = (same[x] < same[y]) & (component[x] != component[y])
-    other &= (block[x] != block[y]) | (group["low"][0].as_py() == group["high"][0].as_py())
-    x, y = x[other], y[other]
-    needed = -(-PERCENT * (n[x] + n[y]) // (100 + PERCENT)) - np.maximum(n[x] - p[x], n[y] - p[y])
-    # sets that share ``needed`` of ``total`` shingles share at least that part of them in some family
-    enough = met[x, y] * total[x] >= np.maximum(needed, 1) * size[x]
-    return pa.table({"a": same[x[enough]], "b": same[y[enough]]})
-
-
-def _open_pairs(shared: DataFrame) -> DataFrame:
-    """All pairs of different components that may share as much of their prefixes as similar sets must.
-
-    Shingles that propose the same hub are a family.  Its sets are compared in blocks, each
-    pair of blocks in a task of its own, and only promising pairs leave the task.
+    one_block = group["low"][0].as_py() == group["high"][0].as_py()
+    component = np.unique(component, return_inverse=True)[1]
+    whole = group["set"].combine_chunks()
+    first, flat = whole.offsets.to_numpy(), whole.values.to_numpy()
+    found = []
+    for x in range(len(same)):
+        y = np.flatnonzero((met[x] > 0) & (component != component[x]) & (one_block | (block != block[x])))
+        needed = -(-PERCENT * (n[x] + n[y]) // (100 + PERCENT)) - np.maximum(n[x] - p[x], n[y] - p[y])
+        # sets that share ``needed`` of ``total`` shingles share at least that part of them in some family
+        y = y[(met[x, y] * total[x] >= np.maximum(needed, 1) * size[x]) | (met[x, y] * total[y] >= np.maximum(needed, 1) * size[y])]
+        if len(y):
+            own = np.sort(flat[first[x]:first[x + 1]])
+            others = np.concatenate([flat[first[i]:first[i + 1]] for i in y.tolist()])
+            hit = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
+            shared = np.add.reduceat(hit, np.cumsum(n[y]) - n[y], dtype=np.int64)
+            y = y[100 * shared >= PERCENT * (n[x] + n[y] - shared)]
+            _, new = np.unique(component[y], return_index=True)
+            found += [(same[x], same[i]) for i in y[new].tolist()]
+            component[np.isin(component, component[y])] = component[x]
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def _family_links(shared: DataFrame, sets: DataFrame, only_main: bool) -> DataFrame:
+    """Similar pairs of different components, enough to join all that have one.
+
+    Shingles that propose the same hub are a family.  A set goes, whole, to the family of
+    most of its shingles or to all of its families.  There it is compared with the others,
+    in blocks, and only links that join two components leave the task.
     """
     hubs = shared.groupBy("shingle").agg(F.min_by("same", F.xxhash64("same")).alias("family"))
-    held = shared.join(hubs, "shingle").groupBy("family", "same").agg(
-        F.collect_list("shingle").alias("shingles"), *[F.first(c).alias(c) for c in ("component", "n", "p")])
-    held = stored(held, "shingle-families")
-    totals = held.groupBy("same").agg(F.sum(F.size("shingles")).alias("total"))
-    blocks_of = held.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("n_blocks"))
-    placed = (held.join(totals, "same").join(blocks_of, "family")
+    held = stored(shared.join(hubs, "shingle").groupBy("family", "same").agg(
+        F.collect_list("shingle").alias("shingles"), *[F.first(c).alias(c) for c in ("component", "n", "p")]), "shingle-families")
+    totals = held.groupBy("same").agg(F.sum(F.size("shingles")).alias("total"),
+                                      F.max_by("family", F.struct(F.size("shingles"), "family")).alias("main"))
+    member = held.select("family", "same", "component", "n").join(totals, "same")
+    if only_main:
+        member = member.where("family = main")
+    blocks_of = member.groupBy("family").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).alias("n_blocks"),
+        F.min("component").alias("l"), F.max("component").alias("h")).where("l < h").drop("l", "h")
+    placed = (member.select("family", "same", "total").join(blocks_of, "family")
               .withColumn("block", F.pmod(F.xxhash64("same"), "n_blocks"))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
-              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    return placed.groupBy("family", "low", "high").applyInArrow(_promising, "a long, b long").distinct()
+              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+              .drop("n_blocks", "other"))
+    return placed.join(held, ["family", "same"]).join(sets, "same").groupBy("family", "low", "high").applyInArrow(
+        _joining, "a long, b long")
 
 
 def _relabel(shared: DataFrame, found: DataFrame) -> DataFrame:
@@ -241,10 +248,9 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     links = None
     found = sets.select(F.col("same").alias("node"), F.col("same").alias("component"))
-    for step in range(HUB_ROUNDS + 1):
+    for only_main in (True, False):
         shared = stored(_relabel(shared, found), "shared-shingles")
-        pairs = _hub_pairs(shared, step) if step < HUB_ROUNDS else _open_pairs(shared)
-        new = _similar(pairs, sets)
+        new = _family_links(shared, sets, only_main)
         links = stored(new if links is None else links.union(new), "near-links")
         found = components(links)
 

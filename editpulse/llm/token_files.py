@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from editpulse.llm import rans
 from editpulse.llm.pretokens import encoder, read_vocabulary
 from editpulse.llm.words import blocks
+from editpulse.llm.workers import release_memory
 
 #: Ids after which a group is closed, so a group takes a few dozen megabytes while coded.
 GROUP_IDS = 1 << 22
@@ -53,6 +54,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int |
                     part, held = part + 1, []
         if held:
             yield _group(shard, part, held)
+        held.clear()
+        release_memory()
 
     by = [F.col(key).cast("long"), F.xxhash64(text)] if order is None else [order]
     names = [f"by_{i}" for i in range(len(by))]
@@ -90,6 +93,7 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(ends[:-1] // 4), pa.array(group["doc_ids"], pa.int64()), pa.array(lengths),
                  pa.array([data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())],
                 names=["shard", "part", "before", "doc_id", "n_tokens", "ids"])
+        release_memory()
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

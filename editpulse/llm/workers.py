@@ -1,11 +1,13 @@
-"""Makes this package importable in the Python workers of the executors."""
+"""The Python workers of the executors: this package's source for them, and the memory they hold."""
 
 from __future__ import annotations
 
+import ctypes
 import shutil
 import tempfile
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 _SHIPPED: set[str] = set()
@@ -20,3 +22,14 @@ def ship_package(spark: SparkSession) -> SparkSession:
         context.addPyFile(archive)
         _SHIPPED.add(context.applicationId)
     return spark
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Workers live on after a stage, and otherwise keep the most that any task has used.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
