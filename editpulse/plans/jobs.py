@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from editpulse.config import JobConfig, run_folder
 from editpulse.functions.channels import keep_channels
 from editpulse.functions.encode import contents_value, session_record_time, summary_value
-from editpulse.functions.time import millis_to_time
+from editpulse.functions.time import MS_PER_DAY, millis_to_time
 from editpulse.operators import sessions as ses
 from editpulse.operators.select import guard_future_events, with_keys
 from editpulse.plans.common import Tables
 from editpulse.sinks import write_messages_to_kafka, write_table
+from editpulse.streaming.tables import child_names
 
 MESSAGE_COLUMNS = ["topic", "value", "record_time"]
 
@@ -112,40 +113,66 @@ def output_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{_monitor_run(spark, tables_dir)}/counters")
 
 
-def backfill_sessions(edits: DataFrame, channel_names: DataFrame, table_path: str,
-                      quarantine_path: str, gap_minutes: int = 60) -> None:
+def backfill_sessions(edits: DataFrame, channel_names: DataFrame, table_path: str, quarantine_path: str,
+                      gap_minutes: int = 60, days: tuple[date, date] | None = None) -> None:
     """Write sessions of stored edits to a table partitioned by start date.
 
     Rejected edits (no user, no time, future-dated) go to the quarantine
-    table with their reason.  A run replaces every start date between its
-    first and last edit and leaves other dates alone.  That includes dates
-    that no longer hold a session, as when a late edit moves a session's
-    start to the day before, so a re-run never counts an edit twice.
+    table with their reason.  ``edits`` must be all stored edits, because a
+    session may go on over midnight.  With ``days``, only the start dates
+    from the first to the last of them are written again.  A run replaces
+    every date it covers, also those that no longer hold a session, so an
+    edit is never counted twice.
     """
-    kept = keep_channels(edits, channel_names)
-    marked = guard_future_events(kept).withColumn(
+    marked = guard_future_events(keep_channels(edits, channel_names)).withColumn(
         "reason", F.when(F.col("user").isNull(), F.lit("no_user")).otherwise(F.col("reason")))
-    edit_day = F.to_date(millis_to_time("ts_ms"))
-    span = Observation("span")
-    accepted = (marked.where(F.col("reason").isNull()).drop("reason", "accepted")
-                .observe(span, F.min(edit_day).alias("first"), F.max(edit_day).alias("last")))
-    quarantined = marked.where(F.col("reason").isNotNull()).drop("accepted")
+    accepted = marked.where(F.col("reason").isNull()).drop("reason", "accepted")
+    if days:
+        accepted = _edits_of_sessions(accepted, days, gap_minutes)
+    start_date = F.to_date("start_at")
     run_id = uuid.uuid4().hex
     sessions = (ses.session_summary(accepted, gap_minutes)
-                .withColumn("run_id", F.lit(run_id))
-                .withColumn("start_date", F.to_date("start_at")))
-    write_table(sessions, table_path, partition_by="start_date", dynamic_partitions=True)
-    write_table(quarantined, quarantine_path)
-    if span.get["first"] is not None:
-        _empty_replaced_dates(edits.sparkSession, table_path, run_id, span.get["first"], span.get["last"])
+                .withColumn("run_id", F.lit(run_id)).withColumn("start_date", start_date))
+    if days:
+        sessions = sessions.where(F.col("start_date").between(*map(F.lit, days)))
+    span = Observation("span")
+    last_edit = F.col("end_at") - F.make_dt_interval(mins=F.lit(gap_minutes))
+    write_table(sessions.observe(span, F.min("start_date").alias("first"), F.max(F.to_date(last_edit)).alias("last")),
+                table_path, partition_by="start_date", dynamic_partitions=True)
+    write_table(marked.where(F.col("reason").isNotNull()).drop("accepted"), quarantine_path)
+    first, last = days or (span.get["first"], span.get["last"])
+    if first is not None:
+        _empty_replaced_dates(edits.sparkSession, table_path, run_id, first, last)
+
+
+def _edits_of_sessions(accepted: DataFrame, days: tuple[date, date], gap_minutes: int) -> DataFrame:
+    """Edits from the first to the last day, and those around them that may belong to the same sessions.
+
+    A pause of more than a gap over all users ends every session, but a busy feed has none.
+    So the margin grows until no session of the days reaches its edge.
+    """
+    start, end = (F.lit(day).cast("timestamp") for day in (days[0], days[1] + timedelta(days=1)))
+    low, high = (F.unix_millis(side) for side in (start, end))
+    gap, margin = ses.gap_ms(gap_minutes), MS_PER_DAY
+    while True:
+        near = accepted.where((F.col("ts_ms") >= low - margin) & (F.col("ts_ms") < high + margin))
+        sessions = ses.session_totals(near.select("user", "ts_ms", "byte_diff"), gap_minutes)
+        cut = sessions.where((F.col("last_ms") >= low) & (F.col("start_ms") < high)
+                             & ((F.col("start_ms") <= low - margin + gap) | (F.col("last_ms") >= high + margin - gap)))
+        if cut.isEmpty():
+            return near
+        margin *= 2
 
 
 def _empty_replaced_dates(spark: SparkSession, table_path: str, run_id: str, first: date, last: date) -> None:
     """Overwrite with no rows the start dates from ``first`` to ``last`` that only earlier runs wrote."""
+    if not child_names(spark, table_path):
+        return
     table = spark.read.parquet(table_path)
-    earlier = table.where(F.col("start_date").between(first, last) & (F.col("run_id") != run_id))
+    dates = table.where(F.col("start_date").between(F.lit(first), F.lit(last))).groupBy("start_date").agg(
+        F.bool_or(F.col("run_id") == run_id).alias("written")).where("not written")
     nothing = spark.createDataFrame([], table.drop("start_date").schema)
-    for row in earlier.select("start_date").distinct().collect():
+    for row in dates.collect():
         write_table(nothing, f"{table_path}/start_date={row['start_date']}")
 
 

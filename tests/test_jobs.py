@@ -1,6 +1,7 @@
 """Laws of the writing jobs: nothing lost, nothing written twice, counters match output."""
 
 import os
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -56,6 +57,31 @@ def test_backfill_rerun_moves_a_session_to_the_day_before(spark, tmp_path):
     assert sorted(map(tuple, stored.collect())) == [("a", "2024-03-15", 2), ("b", "2024-03-18", 1)]
 
 
+def test_backfill_of_single_days_counts_no_edit_twice(spark, tmp_path):
+    # made-up edits: user a goes on over midnight, user c without a pause for four days
+    edits = spark.sql("""
+        SELECT user, unix_millis(t) AS ts_ms, t AS received_at, '#en.wikipedia' AS channel, 1 AS byte_diff
+        FROM VALUES ('a', TIMESTAMP'2024-03-15 23:50:00'), ('a', TIMESTAMP'2024-03-16 00:30:00'),
+                    ('b', TIMESTAMP'2024-03-16 12:00:00') AS edits(user, t)
+        UNION ALL
+        SELECT 'c', unix_millis(t), t, '#en.wikipedia', 1
+        FROM (SELECT explode(sequence(TIMESTAMP'2024-03-14 10:00:00', TIMESTAMP'2024-03-18 10:00:00', INTERVAL 50 MINUTES)) AS t)""")
+    names = spark.sql("SELECT '#en.wikipedia' AS channel")
+    table, quarantine = str(tmp_path / "sessions"), str(tmp_path / "quarantine")
+
+    def stored():
+        return sorted(map(tuple, spark.read.parquet(table).select("user", F.col("start_date").cast("string"), "count").collect()))
+
+    jobs.backfill_sessions(edits, names, table, quarantine)
+    whole = stored()
+    assert whole == [("a", "2024-03-15", 2), ("b", "2024-03-16", 1), ("c", "2024-03-14", 116)]
+    for day in (14, 15, 16, 17):
+        jobs.backfill_sessions(edits, names, table, quarantine, days=(date(2024, 3, day), date(2024, 3, day)))
+        assert stored() == whole
+    jobs.backfill_sessions(edits.where("user <> 'b'"), names, table, quarantine, days=(date(2024, 3, 16), date(2024, 3, 17)))
+    assert stored() == [whole[0], whole[2]]
+
+
 def test_guard_stores_the_quarantine_and_sessions_of_accepted_edits(spark, tmp_path):
     from editpulse.plans import records
     edits = Tables(spark, data_dir("odd")).edits()
