@@ -29,7 +29,7 @@ Q = 8
 #: Edits allowed, as a share of the passage's letters.
 EDIT_SHARE = 0.1
 
-#: Passages with fewer letters and digits must occur unchanged.
+#: Passages with fewer letters and digits must occur unchanged, unless the caller says otherwise.
 EDITED_LETTERS = 32
 
 #: Benchmark letters searched for at once; a larger benchmark takes more than one search.
@@ -116,40 +116,44 @@ class Passages:
         if not len(text):
             return found
         start = band * (self.budget[item] + 1) - self.size[item] - self.budget[item]
-        edits, end = self._align(letters, bounds[text], bounds[text + 1], item, start)
-        best: dict[tuple[int, int], tuple[int, int]] = {}
-        for t, i, e, last in zip(text.tolist(), item.tolist(), edits.tolist(), end.tolist(), strict=True):
-            if e <= self.budget[i]:
-                best[t, i] = min(best.get((t, i), (e, last)), (e, last))
-        for (t, i), (e, last) in best.items():
-            first = max(int(last - self.size[i]), int(bounds[t]))
-            found[t].append((int(self.ids[i]), int(place[first] - offsets[t]), int(place[last - 1] + 1 - offsets[t]), e))
+        matches = self._align(letters, bounds[text], bounds[text + 1], item, start)
+        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        for t, i, *match in zip(text.tolist(), item.tolist(), *(x.tolist() for x in matches), strict=True):
+            if match[0] <= self.budget[i]:
+                best[t, i] = min(best.get((t, i), tuple(match)), tuple(match))
+        for (t, i), (e, last, before) in best.items():
+            found[t].append((int(self.ids[i]), int(place[-before] - offsets[t]), int(place[last - 1] + 1 - offsets[t]), e))
         return found
 
-    def _align(self, letters, low, high, item, start) -> tuple[np.ndarray, np.ndarray]:
-        """Fewest edits of each passage within its band, and where in ``letters`` that match ends.
+    def _align(self, letters, low, high, item, start) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Fewest edits of each passage within its band, and where in ``letters`` that match ends and begins.
 
-        One step handles a letter of every passage at once.
+        Of equally close matches the first to end is taken, and of those the shortest; the
+        begin is given as a negative number, so that smaller is better in all three.  One
+        step handles a letter of every passage at once.
         """
         n, wide = len(item), 4 * int(self.budget[item].max()) + 4
         diagonals = np.arange(wide)
-        cost = np.zeros((n, wide), np.int64)
-        best, end = np.full(n, 1 << 30), np.zeros(n, np.int64)
+        # a cost counts edits in units of ``edit``; what is left over says how far before the band's end the match began
+        edit = 1 << int(wide).bit_length()
+        cost = np.tile(wide - 1 - diagonals, (n, 1))
+        best, end, begin = np.full(n, 1 << 30), np.zeros(n, np.int64), np.zeros(n, np.int64)
         size, first = self.size[item], self.first[item]
         for row in range(int(size.max())):
             at = start[:, None] + row + diagonals
             outside = (at < low[:, None]) | (at >= high[:, None])
             wanted = self.letters[np.minimum(first + row, len(self.letters) - 1)]
             differs = (letters[np.clip(at, 0, len(letters) - 1)] != wanted[:, None]) | outside
-            skipped = np.concatenate([cost[:, 1:] + 1, np.full((n, 1), 1 << 30)], axis=1)
-            cost = np.minimum(cost + differs, skipped)
-            cost = np.minimum.accumulate(cost - diagonals, axis=1) + diagonals
+            skipped = np.concatenate([cost[:, 1:] + edit, np.full((n, 1), 1 << 60)], axis=1)
+            cost = np.minimum(cost + differs * edit, skipped)
+            cost = np.minimum.accumulate(cost - diagonals * edit, axis=1) + diagonals * edit
             done = np.flatnonzero(size == row + 1)
             if len(done):
-                column = np.argmin(cost[done], axis=1)
-                best[done] = cost[done, column]
+                column = np.argmin(cost[done] // edit, axis=1)
+                best[done], before = np.divmod(cost[done, column], edit)
                 end[done] = np.clip(start[done] + row + column + 1, low[done] + 1, high[done])
-        return best, end
+                begin[done] = np.clip(start[done] + wide - 1 - before, low[done], end[done] - 1)
+        return best, end, -begin
 
 
 @dataclass
@@ -191,7 +195,7 @@ class ShortPassages:
         return found
 
 
-def _passage_blocks(benchmark: DataFrame, key: str, text: str) -> Iterator[Passages | ShortPassages]:
+def _passage_blocks(benchmark: DataFrame, key: str, text: str, edited_letters: int) -> Iterator[Passages | ShortPassages]:
     ids, parts, held = [], [], 0
     short: dict[bytes, list[int]] = {}
     rows = benchmark.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
@@ -199,7 +203,7 @@ def _passage_blocks(benchmark: DataFrame, key: str, text: str) -> Iterator[Passa
     for row in rows.toLocalIterator():
         letters = np.frombuffer(row["text"].encode(), np.uint8)
         letters = letters[KEPT[letters]]
-        if len(letters) < EDITED_LETTERS:
+        if len(letters) < max(edited_letters, 2 * Q):
             if len(letters):
                 short.setdefault(letters.tobytes(), []).append(row["id"])
             continue
@@ -230,18 +234,18 @@ def _matches(text: Column, passages: Passages | ShortPassages) -> Column:
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, into: str = "leaks", text: str = "text",
-               item_key: str = "item_id", item_text: str = "text") -> DataFrame:
+               item_key: str = "item_id", item_text: str = "text", edited_letters: int = EDITED_LETTERS) -> DataFrame:
     """Add an array of the benchmark passages found in each text; all rows and other columns stay.
 
     A match has ``item_id``, its ``start`` and ``end`` as byte positions in the lower-case
     text, and its ``edits``; of a passage that occurs more than once the closest match is
     given.  Case, white space and punctuation do not count.  Null or empty texts hold
-    none.  Passages under ``EDITED_LETTERS`` letters must occur as whole words and without
-    edits; those without letters and digits are nowhere.
+    none.  Passages under ``edited_letters`` letters (16 at least) must occur as whole words and
+    without edits; those without letters and digits are nowhere.
     """
     lower = F.lower(F.coalesce(F.col(text), F.lit("")))
     none = F.array().cast(ArrayType(_MATCH))
-    found = [_matches(lower, passages) for passages in _passage_blocks(benchmark, item_key, item_text)]
+    found = [_matches(lower, passages) for passages in _passage_blocks(benchmark, item_key, item_text, edited_letters)]
     return docs.withColumn(into, reduce(F.concat, found) if found else none)
 
 
