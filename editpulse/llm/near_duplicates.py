@@ -139,23 +139,29 @@ def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(cut, "same long, n long, p long, shingles array<long>")
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(same, text) to (same, all shingles)."""
-    for batch in batches:
-        at = 0
-        for block in blocks(batch.column(1)):
-            shingles, row = _sets(block)
-            edges = np.searchsorted(row, np.arange(len(block) + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(block)),
-                                              pa.ListArray.from_arrays(edges, shingles.view(np.int64))], names=["same", "set"])
-            at += len(block)
-        release_memory()
+def _whole_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All shingles of all texts, one text after another, where each text begins, and its number as in ``_identity``."""
+    flat, sizes, same = [], [], []
+    for block in blocks(texts):
+        shingles, row = _sets(block)
+        size, number = _identity(shingles, row, len(block))
+        flat.append(shingles), sizes.append(size), same.append(number)
+    return np.concatenate(flat), np.concatenate(([0], np.cumsum(np.concatenate(sizes)))), np.concatenate(same)
 
 
-def _joining(group: pa.Table) -> pa.Table:
-    """Of one or two blocks of a family, similar sets that join two components; a pair that adds nothing is left out."""
+def _joining(group: pa.Table, prefixes: pa.Table) -> pa.Table:
+    """Of one or two blocks of a family, similar sets that join two components; a pair that adds nothing is left out.
+
+    ``prefixes`` has the shingles that propose the family, for the same sets.
+    """
+    flat, first, number = _whole_sets(group["text"].combine_chunks())
+    # where a document id is repeated with another text, that text came along too
+    right = np.flatnonzero(number == group["same"].to_numpy())
+    right = right[np.unique(number[right], return_index=True)[1]]
+    first, after = first[:-1][right], first[1:][right]
+    group, prefixes = group.drop_columns(["text"]).take(pa.array(right)), prefixes.sort_by("same")
     same, component, block, n, p, total = (group[c].to_numpy() for c in ("same", "component", "block", "n", "p", "total"))
-    lists = group["shingles"].combine_chunks()
+    lists = prefixes["shingles"].combine_chunks()
     size = np.diff(lists.offsets.to_numpy())
     holder = np.repeat(np.arange(len(same)), size)
     order = np.argsort(lists.flatten().to_numpy(), kind="stable")
@@ -168,8 +174,6 @@ def _joining(group: pa.Table) -> pa.Table:
             met[own[:, None], own] += 1
     one_block = group["low"][0].as_py() == group["high"][0].as_py()
     component = np.unique(component, return_inverse=True)[1]
-    whole = group["set"].combine_chunks()
-    first, flat = whole.offsets.to_numpy(), whole.values.to_numpy()
     found = []
     for x in range(len(same)):
         y = np.flatnonzero((met[x] > 0) & (component != component[x]) & (one_block | (block != block[x])))
@@ -177,8 +181,8 @@ def _joining(group: pa.Table) -> pa.Table:
         # sets that share ``needed`` of ``total`` shingles share at least that part of them in some family
         y = y[(met[x, y] * total[x] >= np.maximum(needed, 1) * size[x]) | (met[x, y] * total[y] >= np.maximum(needed, 1) * size[y])]
         if len(y):
-            own = np.sort(flat[first[x]:first[x + 1]])
-            others = np.concatenate([flat[first[i]:first[i + 1]] for i in y.tolist()])
+            own = flat[first[x]:after[x]]
+            others = np.concatenate([flat[first[i]:after[i]] for i in y.tolist()])
             hit = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
             shared = np.add.reduceat(hit, np.cumsum(n[y]) - n[y], dtype=np.int64)
             y = y[100 * shared >= PERCENT * (n[x] + n[y] - shared)]
@@ -188,7 +192,7 @@ def _joining(group: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
-def _family_links(shared: DataFrame, sets: DataFrame, only_main: bool) -> DataFrame:
+def _family_links(shared: DataFrame, texts: DataFrame, only_main: bool) -> DataFrame:
     """Similar pairs of different components, enough to join all that have one.
 
     Shingles that propose the same hub are a family.  A set goes, whole, to the family of
@@ -200,18 +204,22 @@ def _family_links(shared: DataFrame, sets: DataFrame, only_main: bool) -> DataFr
         F.collect_list("shingle").alias("shingles"), *[F.first(c).alias(c) for c in ("component", "n", "p")]), "shingle-families")
     totals = held.groupBy("same").agg(F.sum(F.size("shingles")).alias("total"),
                                       F.max_by("family", F.struct(F.size("shingles"), "family")).alias("main"))
-    member = held.select("family", "same", "component", "n").join(totals, "same")
+    member = held.select("family", "same", "component", "n", "p").join(totals, "same")
     if only_main:
         member = member.where("family = main")
     blocks_of = member.groupBy("family").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).alias("n_blocks"),
         F.min("component").alias("l"), F.max("component").alias("h")).where("l < h").drop("l", "h")
-    placed = (member.select("family", "same", "total").join(blocks_of, "family")
-              .withColumn("block", F.pmod(F.xxhash64("same"), "n_blocks"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
-              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-              .drop("n_blocks", "other"))
-    return placed.join(held, ["family", "same"]).join(sets, "same").groupBy("family", "low", "high").applyInArrow(
+    # stored, so that Spark knows how small this is before it joins the texts
+    placed = stored(member.drop("main").join(blocks_of, "family")
+                    .withColumn("block", F.pmod(F.xxhash64("same"), "n_blocks"))
+                    .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+                    .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+                    .drop("n_blocks", "other"), "shingle-blocks")
+    group = ["family", "low", "high"]
+    prefixes = held.select("family", "same", "shingles").join(placed.select(*group, "same"), ["family", "same"]).select(
+        *[F.col(c).alias(f"{c}_") for c in group], "same", "shingles")
+    return placed.join(texts, "same").groupBy(*group).cogroup(prefixes.groupBy(*[f"{c}_" for c in group])).applyInArrow(
         _joining, "a long, b long")
 
 
@@ -242,15 +250,14 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     hopeful = stored(shared.groupBy("same", "n").count().where(F.col("count") >= enough).select("same"), "hopeful-sets")
     shared = shared.join(hopeful, "same", "left_semi").withColumn("component", F.col("same"))
 
-    holders = members.join(hopeful, "same", "left_semi").groupBy("same").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(rows.join(holders, "doc_id").select("same", "text").mapInArrow(_whole_sets, "same long, set array<long>"),
-                  "whole-sets")
+    holders = stored(members.join(hopeful, "same", "left_semi").groupBy("same").agg(F.min("doc_id").alias("doc_id")), "set-holders")
+    texts = stored(rows.join(holders, "doc_id").select("same", "text"), "hopeful-texts")
 
     links = None
-    found = sets.select(F.col("same").alias("node"), F.col("same").alias("component"))
+    found = hopeful.select(F.col("same").alias("node"), F.col("same").alias("component"))
     for only_main in (True, False):
         shared = stored(_relabel(shared, found), "shared-shingles")
-        new = _family_links(shared, sets, only_main)
+        new = _family_links(shared, texts, only_main)
         links = stored(new if links is None else links.union(new), "near-links")
         found = components(links)
 
