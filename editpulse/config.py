@@ -95,9 +95,15 @@ class JobConfig:
             raise ValueError("gap_minutes must be positive")
         if self.future_tolerance_ms < 0:
             raise ValueError("future_tolerance_ms must not be negative")
+        if not self.topic_summary:
+            raise ValueError("the summary topic must have a name")
+        if min(self.kafka_max_request_size, self.kafka_transaction_timeout_ms) <= 0:
+            raise ValueError("the largest request and the transaction timeout must be positive")
 
     def kafka_producer_options(self) -> dict:
         """Kafka sink options: brokers, request size, transaction timeout, extras."""
+        if not self.kafka_bootstrap_servers:
+            raise ValueError("a topic output needs a list of brokers")
         opts = {
             "kafka.bootstrap.servers": self.kafka_bootstrap_servers,
             "kafka.max.request.size": str(self.kafka_max_request_size),

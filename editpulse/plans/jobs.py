@@ -26,7 +26,7 @@ from editpulse.functions.time import MS_PER_DAY, millis_to_time
 from editpulse.operators import sessions as ses
 from editpulse.operators.select import guard_future_events, with_keys
 from editpulse.plans.common import Tables
-from editpulse.sinks import write_messages_to_kafka, write_table
+from editpulse.sinks import kafka_frame, write_messages_to_kafka, write_table
 from editpulse.streaming.tables import child_names
 
 MESSAGE_COLUMNS = ["topic", "value", "record_time"]
@@ -92,11 +92,11 @@ def run_monitor_backfill(edits: DataFrame, channel_names: DataFrame, output: str
         shared.unpersist()
 
 
-def _monitor_run(spark: SparkSession, tables_dir: str) -> str:
+def _monitor_run(spark: SparkSession, tables_dir: str, config: JobConfig = JobConfig()) -> str:
     """Run both branches; returns the folder with their ``messages`` and ``counters``."""
     t = Tables(spark, tables_dir)
     folder = run_folder(spark, "edit_monitor")
-    run = run_monitor_backfill(t.edits(), t.large_list(), f"{folder}/messages")
+    run = run_monitor_backfill(t.edits(), t.large_list(), f"{folder}/messages", config)
     counters = spark.createDataFrame(
         [("summaries", run.summaries), ("contents", run.contents)], "counter string, value bigint")
     write_table(counters, f"{folder}/counters")
@@ -108,6 +108,13 @@ def edit_monitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{_monitor_run(spark, tables_dir)}/messages").select(*MESSAGE_COLUMNS)
 
 
+def topic_output_records(spark: SparkSession, tables_dir: str, config: JobConfig = JobConfig()) -> DataFrame:
+    """Both outputs as the records a broker would receive, to check them where none runs."""
+    messages = spark.read.parquet(f"{_monitor_run(spark, tables_dir, config)}/messages")
+    return kafka_frame(messages).select("topic", F.lit(None).cast("string").alias("key"), "value",
+                                        F.get("headers", F.lit(0))["value"].cast("string").alias("time_header"))
+
+
 def output_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``summaries`` and ``contents`` counters of a backfill run of both branches."""
     return spark.read.parquet(f"{_monitor_run(spark, tables_dir)}/counters")

@@ -30,23 +30,16 @@ def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwr
 def kafka_frame(messages: DataFrame, topic: str | None = None) -> DataFrame:
     """Messages in the Kafka sink layout: ``value``, record time as a header, topic.
 
-    Records carry no key, as in the original job.  Without ``topic`` the
-    frame must have a ``topic`` column, so one write can feed several topics.
+    The header holds epoch milliseconds in decimal digits; a message without
+    a record time has no header.  Records carry no key, as in the original
+    job.  Without ``topic`` the frame must have a ``topic`` column, so one
+    write can feed several topics.
     """
-    header = F.array(F.struct(
-        F.lit("record_time").alias("key"),
-        F.date_format("record_time", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").cast("binary").alias("value")))
-    cols = [F.col("value").cast("string").alias("value"), header.alias("headers")]
-    cols.append(F.lit(topic).alias("topic") if topic else F.col("topic"))
-    return messages.select(*cols)
-
-
-def write_messages_to_folder(messages: DataFrame, path: str, mode: str = "append") -> None:
-    """Write messages (value, record time, optional topic) as JSON lines files."""
-    writer = messages.write.mode(mode)
-    if "topic" in messages.columns:
-        writer = writer.partitionBy("topic")
-    writer.json(path)
+    millis = F.unix_millis("record_time").cast("string").cast("binary")
+    header = F.when(F.col("record_time").isNotNull(),
+                    F.array(F.struct(F.lit("record_time").alias("key"), millis.alias("value"))))
+    return messages.select(F.col("value").cast("string").alias("value"), header.alias("headers"),
+                           F.lit(topic).alias("topic") if topic else F.col("topic"))
 
 
 def write_messages_to_kafka(messages: DataFrame, options: dict, topic: str | None = None) -> None:

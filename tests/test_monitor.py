@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from editpulse import schema as S
 from editpulse.config import JobConfig
 from editpulse.functions.decode import edits_from_json, json_object
-from editpulse.plans import reports, streams
+from editpulse.plans import jobs, reports, streams
 from editpulse.plans.common import Tables
 from editpulse.sinks import kafka_frame, stream_messages_to_kafka
 from editpulse.streaming.monitor import LiveMonitor, written_messages
@@ -138,7 +138,8 @@ def test_topic_sink_without_a_broker(spark, monkeypatch):
     messages = spark.sql("SELECT '{}' AS value, TIMESTAMP '2024-01-01 00:00:01.002' AS record_time, 't1' AS topic")
     record = kafka_frame(messages).first()
     assert (record.value, record.topic) == ("{}", "t1")
-    assert [(h.key, bytes(h.value)) for h in record.headers] == [("record_time", b"2024-01-01T00:00:01.002Z")]
+    assert [(h.key, bytes(h.value)) for h in record.headers] == [("record_time", b"1704067201002")]
+    assert kafka_frame(messages.withColumn("record_time", F.lit(None).cast("timestamp"))).first().headers is None
     assert kafka_frame(messages, "t2").first().topic == "t2"
 
     given = {}
@@ -158,3 +159,22 @@ def test_topic_sink_without_a_broker(spark, monkeypatch):
         "kafka.transaction.timeout.ms": "900000", "kafka.compression.type": "zstd"}
     assert given["option"] == {"includeHeaders": ("true",), "checkpointLocation": ("/cp",)}
     assert given["format"] == {"kafka": ()} and given["trigger"] == {"once": True} and given["start"] is True
+
+
+def test_settings_a_topic_writer_cannot_use_are_rejected():
+    for wrong in ({"topic_summary": ""}, {"kafka_max_request_size": 0}, {"kafka_transaction_timeout_ms": -1}):
+        with pytest.raises(ValueError):
+            JobConfig(**wrong)
+    with pytest.raises(ValueError):
+        JobConfig().kafka_producer_options()
+
+
+def test_topic_records_are_the_messages_of_the_backfill(spark):
+    tables = data_dir("sf0.001")
+    records = jobs.topic_output_records(spark, tables, JobConfig(topic_summary="s", topic_contents="c")).collect()
+    counters = {r.counter: r.value for r in jobs.output_counters(spark, tables).collect()}
+    assert Counter(r.topic for r in records) == {"s": counters["summaries"], "c": counters["contents"]}
+    assert {r.key for r in records} == {None}
+    times = {(r.value, r.time_header) for r in records}
+    wanted = jobs.edit_monitor_job(spark, tables).select("value", F.unix_millis("record_time").cast("string")).collect()
+    assert times == {tuple(r) for r in wanted}
