@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from editpulse.llm.storage import free_prefix
 from editpulse.llm.words import blocks, text_bytes
 
 Q = 8
@@ -257,4 +258,5 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The documents that hold no benchmark passage, with their columns as they were."""
-    return with_leaks(docs, benchmark, "_leaks", text).where(F.size("_leaks") == 0).drop("_leaks")
+    leaks = f"{free_prefix(docs)}leaks"
+    return with_leaks(docs, benchmark, leaks, text).where(F.size(leaks) == 0).drop(leaks)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from editpulse.llm.components import components
-from editpulse.llm.storage import stored
+from editpulse.llm.storage import free_prefix, stored
 from editpulse.llm.words import blocks, mix, powers, text_bytes
 
 EDITS = 2
@@ -228,6 +228,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     All rows and other columns stay; a null text counts as empty, which is one line.
     """
-    found = repeated_lines(docs, key, text).toDF("_doc", "_row", "_repeated")
-    joined = docs.join(found, (F.col(key) == F.col("_doc")) & (F.xxhash64(text) == F.col("_row")), "left")
-    return joined.withColumn(into, _without(F.col(text), F.col("_repeated"))).drop("_doc", "_row", "_repeated")
+    doc, row, repeated = (free_prefix(docs) + name for name in ("doc", "row", "repeated"))
+    found = repeated_lines(docs, key, text).toDF(doc, row, repeated)
+    joined = docs.join(found, (F.col(key) == F.col(doc)) & (F.xxhash64(text) == F.col(row)), "left")
+    return joined.withColumn(into, _without(F.col(text), F.col(repeated))).drop(doc, row, repeated)

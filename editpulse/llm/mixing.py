@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from editpulse.llm.storage import free_prefix
+
 #: Sources up to which the table of rates, a few hundred bytes a row, is broadcast.
 BROADCAST_SOURCES = 20_000
 
@@ -65,21 +67,23 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, key: str = "do
     Empty texts are drawn at their source's rate like any others.  With ``copy=None`` the
     copies are not numbered; a column that has this name already is replaced.
     """
-    draws = F.greatest(F.ceil(F.col("rate") / DRAW_RATE), F.lit(1))
-    steps = rates.select(F.col("source").alias("_source"), draws.alias("_draws"), poisson_steps(F.col("rate") / draws).alias("_steps"))
+    own = free_prefix(docs)
+    of, draws, steps, hashed, n, order = (own + name for name in ("source", "draws", "steps", "hash", "n", "order"))
+    times = F.greatest(F.ceil(F.col("rate") / DRAW_RATE), F.lit(1))
+    table = rates.select(F.col("source").alias(of), times.alias(draws), poisson_steps(F.col("rate") / times).alias(steps))
     few = rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
 
     def drawn_by(draw: Column) -> Column:
-        return F.size(F.filter("_steps", lambda below: below <= draw))
-
-    more = F.aggregate(F.sequence(F.lit(2).cast("long"), F.col("_draws")), F.lit(0),
-                       lambda total, i: total + drawn_by(unit(F.xxhash64("_hash", i))))
-    drawn = (docs.join(F.broadcast(steps) if few else steps, F.col(source).eqNullSafe(F.col("_source")))
-             .withColumn("_hash", F.xxhash64(F.lit(seed), F.col(key), F.col(text)))
-             .withColumn("_n", drawn_by(unit(F.col("_hash"))) + F.when(F.col("_draws") > 1, more).otherwise(0))
-             .where(F.col("_n") > 0).drop("_source", "_draws", "_steps", "_hash"))
-    number = copy or "_copy"
-    copies = (drawn.drop(number).withColumn(number, F.explode(F.sequence(F.lit(0), F.col("_n") - 1))).drop("_n")
-              .withColumn("_order", F.xxhash64(F.lit(seed + 1), F.col(key), F.col(text), F.col(number))))
-    shuffled = copies.repartition("_order").sortWithinPartitions("_order").drop("_order")
+        return F.size(F.filter(steps, lambda below: below <= draw))
+
+    more = F.aggregate(F.sequence(F.lit(2).cast("long"), F.col(draws)), F.lit(0),
+                       lambda total, i: total + drawn_by(unit(F.xxhash64(hashed, i))))
+    drawn = (docs.join(F.broadcast(table) if few else table, F.col(source).eqNullSafe(F.col(of)))
+             .withColumn(hashed, F.xxhash64(F.lit(seed), F.col(key), F.col(text)))
+             .withColumn(n, drawn_by(unit(F.col(hashed))) + F.when(F.col(draws) > 1, more).otherwise(0))
+             .where(F.col(n) > 0).drop(of, draws, steps, hashed))
+    number = copy or f"{own}copy"
+    copies = (drawn.drop(number).withColumn(number, F.explode(F.sequence(F.lit(0), F.col(n) - 1))).drop(n)
+              .withColumn(order, F.xxhash64(F.lit(seed + 1), F.col(key), F.col(text), F.col(number))))
+    shuffled = copies.repartition(order).sortWithinPartitions(order).drop(order)
     return shuffled if copy else shuffled.drop(number)

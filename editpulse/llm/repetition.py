@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from editpulse.llm.storage import free_prefix
 from editpulse.llm.words import SPACE, blocks, covered, mix, per_row, split_words, text_bytes
 
 #: Base rules: fewest words, and most percent of words in repeated three-word windows.
@@ -141,5 +142,5 @@ def judge(docs: DataFrame, text: str = "text", into: str = "quality_rules", min_
 
 def keep_good(docs: DataFrame, text: str = "text", **limits) -> DataFrame:
     """The rows whose text passes every rule, with their columns as they were."""
-    mark = "_quality_rules"
+    mark = f"{free_prefix(docs)}quality_rules"
     return judge(docs, text, mark, **limits).where(F.col(mark).kept).drop(mark)

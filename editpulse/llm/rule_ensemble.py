@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.llm.storage import stored
+from editpulse.llm.storage import free_prefix, stored
 
 #: Labelled texts of each class to learn from.
 TRAINING_ROWS = 4000
@@ -114,6 +114,6 @@ def fit_rules(labelled: DataFrame, trees: int = TREES, depth: int = DEPTH, penal
 def score_quality(docs: DataFrame, model: RuleModel, text: str = "text", into: str = "score") -> DataFrame:
     """Add the score of every text; all rows and other columns stay."""
     values = statistics(F.col(text))
-    mark = "_statistics"
+    mark = f"{free_prefix(docs)}statistics"
     held = docs.withColumn(mark, F.struct(*[column.alias(name) for name, column in values.items()]))
     return held.withColumn(into, model.score({name: F.col(mark)[name] for name in values})).drop(mark)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from editpulse.llm.storage import stored
+from editpulse.llm.storage import free_prefix, stored
 from editpulse.llm.word_index import WordIndex
 from editpulse.llm.words import Words, blocks, mix, split_words
 
@@ -220,7 +220,7 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", in
     stay; a null text has no words.  Rows without a key are kept whole and count as no
     one's source, and rows that share a key do not remove each other's words.
     """
-    ranges = repeated_ranges(docs, key, text).select(F.col("doc_id").alias("_doc"), F.col("row").alias("_row"), "ranges")
-    joined = docs.join(ranges.withColumnRenamed("ranges", "_ranges"),
-                       (F.col(key) == F.col("_doc")) & (F.xxhash64(text) == F.col("_row")), "left")
-    return joined.withColumn(into, _cut(F.col(text), F.col("_ranges"))).drop("_doc", "_row", "_ranges")
+    doc, row, ranges = (free_prefix(docs) + name for name in ("doc", "row", "ranges"))
+    found = repeated_ranges(docs, key, text).select("doc_id", "row", "ranges").toDF(doc, row, ranges)
+    joined = docs.join(found, (F.col(key) == F.col(doc)) & (F.xxhash64(text) == F.col(row)), "left")
+    return joined.withColumn(into, _cut(F.col(text), F.col(ranges))).drop(doc, row, ranges)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from editpulse.llm.storage import stored
+from editpulse.llm.storage import free_prefix, stored
 
 #: Labelled texts of each class to learn from.
 TRAINING_ROWS = 4000
@@ -93,8 +93,9 @@ def lexicon_weight(text: Column, lexicon: Lexicon) -> Column:
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text", into: str = "score") -> DataFrame:
     """Add a score from 0 to 1 for every text; all rows and other columns stay.  An empty text scores 0."""
-    weight = lexicon_weight(F.col(text), lexicon)
-    return docs.withColumn("_weight", weight).withColumn(into, F.col("_weight") / (F.col("_weight") + lexicon.middle)).drop("_weight")
+    weight = f"{free_prefix(docs)}weight"
+    weighed = docs.withColumn(weight, lexicon_weight(F.col(text), lexicon))
+    return weighed.withColumn(into, F.col(weight) / (F.col(weight) + lexicon.middle)).drop(weight)
 
 
 def choose_stems(counts: dict[str, tuple[int, int]], toxic: int, clean: int) -> dict[str, float]:
