@@ -149,7 +149,7 @@ def cross_channel_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gap_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions, single-edit sessions and mean size at gaps of 5 to 120 minutes."""
-    edits = Tables(spark, tables_dir).session_edits(dedupe=True)
+    edits = Tables(spark, tables_dir).session_edits(dedupe=True, columns=("seq", "ts_ms", "user"))
     counts = ses.session_counts_by_gap(edits, [5, 15, 30, 60, 120])
     return counts.select(
         F.col("gap_minutes").cast("int").alias("gap_minutes"),

@@ -43,6 +43,13 @@ def test_sessions_shuffle_by_cell_after_a_partial_aggregate(spark):
     assert "ReadSchema: struct<ts_ms:bigint,channel:string,user:string,byte_diff:int>" in plan
 
 
+def test_sessions_of_all_gaps_are_counted_without_a_copy_of_the_cells_for_each_gap(spark):
+    plan = plan_of(sessions.gap_sensitivity(spark, data_dir("sf0.01")))
+    # rows are only multiplied after the last aggregate, which the plan prints further down
+    assert plan.index("Generate") < plan.index("HashAggregate")
+    assert len(re.findall(r"[-+ ]Window ", plan)) == 1
+
+
 def test_prefix_maximum_gathers_only_the_per_chunk_table(spark):
     lines = plan_of(watermarks.late_edits(spark, data_dir("sf0.01"))).splitlines()
     gathers = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]

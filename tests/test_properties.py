@@ -102,6 +102,17 @@ def test_day_pieces_merge_to_whole_sessions(spark):
     assert got == brute_sessions(rows, GAP_MS)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_session_counts_of_all_gaps_equal_brute_force(spark, seed):
+    rows = random_edits(seed)
+    unique = list({r[0]: r for r in rows}.values())
+    gaps = [GAP, 2 * GAP, 3 * GAP, 8 * 60]
+    counts = ses.session_counts_by_gap(dedupe_by_seq(frame(spark, rows)), gaps)
+    sizes = {g: [s[1] for s in brute_sessions(unique, g * MS_PER_MINUTE).values()] for g in gaps}
+    assert {tuple(r) for r in counts.collect()} == {(g, len(s), s.count(1), len(unique)) for g, s in sizes.items()}
+    assert ses.session_counts_by_gap(frame(spark, rows).where("false"), gaps).count() == 0
+
+
 def test_gap_histogram_cells_count_every_gap(spark):
     rows = list(dict.fromkeys(random_edits(8)))
     cells = ses.session_cells(frame(spark, rows), MS_PER_MINUTE)
