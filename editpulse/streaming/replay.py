@@ -3,23 +3,29 @@
 Reprocessing history with the live job's code means feeding stored rows to
 a file-stream source as the collector would have: slice by slice in arrival
 order, each slice a micro-batch.  Slice bounds are quantiles of the order
-column, computed by a distributed approximate-quantile pass; each slice is
-a filtered write that Parquet prunes by the order column's statistics.
+column, computed by a distributed approximate-quantile pass.  All slices are
+then written in one pass, one file each, and handed over one by one, so the
+table is not read again for every slice.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editpulse.streaming.tables import child_names, file_system
+
+#: Bytes of a row group, so that several tasks can read the file of one slice.
+ROW_GROUP_BYTES = 4 << 20
+
 
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` on the cluster file system if it does not exist."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         fs.mkdirs(hpath)
 
@@ -69,13 +75,32 @@ def slice_rows(df: DataFrame, order_col: str, lo, hi) -> DataFrame:
     return df.where(cond)
 
 
+def write_slices(df: DataFrame, order_col: str, path: str, slices: int) -> None:
+    """Write ``df`` to ``path`` in one pass, one file for each slice; file names follow the order of the slices."""
+    inner = [lo for lo, _ in slice_bounds(df, order_col, slices)[1:]]
+    number = F.lit(0)
+    if inner:
+        edges = [float("-inf"), *map(float, inner), float("inf")]
+        df = Bucketizer(splits=edges, inputCol=order_col, outputCol="_slice", handleInvalid="keep").transform(df)
+        number = F.col("_slice").cast("int")
+    sliced = df.repartitionById(len(inner) + 1, number).drop("_slice")
+    sliced.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+
+
 def replay(df: DataFrame, order_col: str, input_dir: str, slices: int,
            after_slice: Callable[[int], None]) -> None:
     """Append ``df`` to ``input_dir`` slice by slice, calling ``after_slice(i)`` after each.
 
     ``after_slice`` typically waits for the running streams to process the
-    new files, so each slice becomes its own micro-batch.
+    new file, so each slice becomes its own micro-batch.
     """
-    for i, (lo, hi) in enumerate(slice_bounds(df, order_col, slices)):
-        slice_rows(df, order_col, lo, hi).write.mode("append").parquet(input_dir)
+    spark = df.sparkSession
+    waiting = f"{input_dir.rstrip('/')}-{uuid.uuid4().hex}"
+    write_slices(df, order_col, waiting, slices)
+    fs, folder = file_system(spark, waiting)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = sorted(name for name in child_names(spark, waiting) if name.startswith("part-"))
+    for i, name in enumerate(files):
+        if not fs.rename(path(folder, name), path(input_dir, name)):
+            raise OSError(f"could not hand over {name} from {waiting}")
         after_slice(i)

@@ -15,7 +15,7 @@ from editpulse.operators.watermark import late_rows, with_prior_max
 from editpulse.plans import streams
 from editpulse.plans.common import Tables
 from editpulse.schema import EDIT
-from editpulse.streaming.replay import median
+from editpulse.streaming.replay import ensure_folder, median, replay
 from editpulse.streaming.tables import newest_rows, store_changes
 from tests.compare import data_dir
 
@@ -95,6 +95,36 @@ def test_late_edits_of_one_user_are_counted_one_by_one(spark, tmp_path, monkeypa
     assert rows[-1]["total_dropped"] == sum(r["dropped_rows"] for r in rows) == 4
 
 
+def test_replay_reads_the_table_once_and_hands_over_slices_in_order(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(seq):
+        reads.add(1)
+        return seq
+
+    counted = F.udf(read, "long").asNondeterministic()
+    table = spark.range(1000).select(((F.col("id") * 7) % 1000).alias("seq")).withColumn("copy", counted("seq"))
+    folder, seen = str(tmp_path / "input"), []
+    ensure_folder(spark, folder)
+    replay(table, "seq", folder, 5, lambda _: seen.append(
+        sorted(r.copy for r in spark.read.schema("copy long").parquet(folder).collect())))
+    assert len(seen) == 5 and seen[-1] == list(range(1000))
+    assert all(rows == list(range(len(rows))) for rows in seen) and all(len(a) < len(b) for a, b in zip(seen, seen[1:]))
+    assert reads.value == 1000
+
+
+def test_state_of_a_stream_has_no_more_parts_than_cores_can_use(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert _scripted(spark, str(tmp_path / "run"), [[("a", 0, 500)], [("b", 9_000_000, 9_000_500)]], guard=True) == {"a": 1}
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in (tmp_path / "run" / "cp" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert 0 < len(parts) <= max(12, spark.sparkContext.defaultParallelism)
+
+
 def test_median_is_exact(spark):
     for values in ([5], [1, 9], [3, 3, 3], [-7, 0, 10**12], list(range(0, 12_800, 128))):
         rows = spark.createDataFrame([(v,) for v in values], "seq long")
