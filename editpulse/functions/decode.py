@@ -32,11 +32,14 @@ def _parse_with_mark(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
-def _object_or_null(parsed: Column, text: Column) -> Column:
-    first = F.try_variant_get(parsed, "$[0]", "variant")
+def _one_object(parsed: Column, text: Column) -> Column:
     alone = (F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)) & F.try_variant_get(
         parsed, "$[2]", "variant").isNull()
-    return F.when(F.schema_of_variant(first).startswith("OBJECT") & alone, first)
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & alone
+
+
+def _object_or_null(parsed: Column, text: Column) -> Column:
+    return F.when(_one_object(parsed, text), F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def edits_from_json(messages: DataFrame) -> DataFrame:
@@ -47,9 +50,14 @@ def edits_from_json(messages: DataFrame) -> DataFrame:
     other messages are null.
     """
     fields = T.StructType([*EDIT.fields, T.StructField("_unread", T.StringType())])
-    parsed = messages.select(
-        "value", F.from_json("value", fields, {"columnNameOfCorruptRecord": "_unread"}).alias("e"),
-        json_object("value").isNotNull().alias("whole"))
-    readable = F.coalesce(F.col("whole") & F.col("e._unread").isNull(), F.lit(False))
-    return parsed.select(*[F.when(readable, F.col(f"e.`{f.name}`")).alias(f.name) for f in EDIT.fields],
-                         "value", readable.alias("readable"))
+    parsed = F.struct(F.from_json("value", fields, {"columnNameOfCorruptRecord": "_unread"}).alias("e"),
+                      F.transform(F.array(_parse_with_mark(F.col("value"))),
+                                  lambda p: _one_object(p, F.col("value")))[0].alias("whole"))
+
+    def edit(p: Column) -> Column:
+        readable = F.coalesce(p["whole"] & p["e"]["_unread"].isNull(), F.lit(False))
+        return F.struct(*[F.when(readable, p["e"][f.name]).alias(f.name) for f in EDIT.fields], readable.alias("readable"))
+
+    # Filters on columns of a generator stay behind it; anywhere else, each field in them would parse the text again.
+    edits = messages.select("value", F.inline_outer(F.transform(F.array(parsed), edit)))
+    return edits.select(*[f"`{f.name}`" for f in EDIT.fields], "value", "readable")
