@@ -23,17 +23,21 @@ from editpulse.sources import feed as fd
 from editpulse.streaming import jobs as live
 from editpulse.streaming.metrics import CounterListener, count_messages, open_edits
 from editpulse.streaming.monitor import LiveMonitor, written_messages
-from editpulse.streaming.replay import ensure_folder, median, replay, slice_rows
+from editpulse.streaming.replay import READ_OPTIONS, ensure_folder, median, replay, slice_rows
 from editpulse.streaming.tables import SnapshotTable, ingest_feed_batches, newest_rows, replace_all, store_changes
 
-#: Rows of a replay's micro-batch; small tables are cut into ``LEAST_SLICES`` all the same.
-SLICE_ROWS = 1_000_000
+#: Rows of a file that a replay writes.
+FILE_ROWS = 1_000_000
+#: Micro-batches of a replay.  Each takes seconds to start and to store its state, however many
+#: rows it has, so large tables get larger ones, of several files, and not ever more of them.
 LEAST_SLICES = 4
+MOST_SLICES = 12
 
 
-def slices_of(table: DataFrame) -> int:
-    """Micro-batches that a replay of ``table`` is cut into."""
-    return max(LEAST_SLICES, -(-table.count() // SLICE_ROWS))
+def slices_of(rows: int) -> tuple[int, int]:
+    """Micro-batches that a replay of so many rows is cut into, and the files of each."""
+    slices = min(MOST_SLICES, max(LEAST_SLICES, -(-rows // FILE_ROWS)))
+    return slices, max(1, -(-rows // (slices * FILE_ROWS)))
 
 
 class Run:
@@ -51,7 +55,7 @@ class Run:
 
     def stream(self, schema) -> DataFrame:
         """The input folder as a stream with a declared schema."""
-        return self.spark.readStream.schema(schema).parquet(self.input)
+        return self.spark.readStream.schema(schema).options(**READ_OPTIONS).parquet(self.input)
 
     def feed(self, table: DataFrame, queries, after_slice: Callable[[Run], None] | None = None) -> None:
         """Replay ``table`` in ``seq`` order, letting every query finish each slice."""
@@ -61,7 +65,8 @@ class Run:
                 self.listener.poll(q)
             if after_slice:
                 after_slice(self)
-        replay(table, "seq", self.input, slices_of(table), drain)
+        slices, files = slices_of(table.count())
+        replay(table, "seq", self.input, slices, drain, files)
 
     def stop(self, queries) -> None:
         for q in queries:

@@ -4,8 +4,8 @@ Reprocessing history with the live job's code means feeding stored rows to
 a file-stream source as the collector would have: slice by slice in arrival
 order, each slice a micro-batch.  Slice bounds are quantiles of the order
 column, computed by a distributed approximate-quantile pass.  All slices are
-then written in one pass, one file each, and handed over one by one, so the
-table is not read again for every slice.
+then written in one pass, large ones to several files, and handed over one by
+one, so the table is not read again for every slice.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from editpulse.streaming.tables import child_names, file_system
 
 #: Bytes of a row group, so that several tasks can read the file of one slice.
 ROW_GROUP_BYTES = 4 << 20
+#: How a stream reads the folder of a replay: every slice is a folder in it.
+READ_OPTIONS = {"recursiveFileLookup": "true"}
 
 
 def ensure_folder(spark: SparkSession, path: str) -> None:
@@ -88,19 +90,30 @@ def write_slices(df: DataFrame, order_col: str, path: str, slices: int) -> None:
 
 
 def replay(df: DataFrame, order_col: str, input_dir: str, slices: int,
-           after_slice: Callable[[int], None]) -> None:
-    """Append ``df`` to ``input_dir`` slice by slice, calling ``after_slice(i)`` after each.
+           after_slice: Callable[[int], None], files: int = 1) -> None:
+    """Add ``df`` to ``input_dir`` slice by slice, calling ``after_slice(i)`` after each.
 
     ``after_slice`` typically waits for the running streams to process the
-    new file, so each slice becomes its own micro-batch.
+    new slice.  Each slice is a folder of up to ``files`` files that appears
+    as a whole, so it becomes its own micro-batch; streams have to read
+    ``input_dir`` with :data:`READ_OPTIONS`.
     """
     spark = df.sparkSession
     waiting = f"{input_dir.rstrip('/')}-{uuid.uuid4().hex}"
-    write_slices(df, order_col, waiting, slices)
+    write_slices(df, order_col, waiting, slices * files)
     fs, folder = file_system(spark, waiting)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    files = sorted(name for name in child_names(spark, waiting) if name.startswith("part-"))
-    for i, name in enumerate(files):
-        if not fs.rename(path(folder, name), path(input_dir, name)):
-            raise OSError(f"could not hand over {name} from {waiting}")
+
+    def move(source, target) -> None:
+        if not fs.rename(source, target):
+            raise OSError(f"could not hand over {source} from {waiting}")
+
+    names = sorted(name for name in child_names(spark, waiting) if name.startswith("part-"))
+    for i, start in enumerate(range(0, len(names), files)):
+        # named after the run too, so that a second replay into the same folder adds to the first
+        whole = f"slice={folder.getName()}-{i}"
+        fs.mkdirs(path(folder, whole))
+        for name in names[start:start + files]:
+            move(path(folder, name), path(path(folder, whole), name))
+        move(path(folder, whole), path(input_dir, whole))
         after_slice(i)

@@ -15,7 +15,7 @@ from editpulse.operators.watermark import late_rows, with_prior_max
 from editpulse.plans import streams
 from editpulse.plans.common import Tables
 from editpulse.schema import EDIT
-from editpulse.streaming.replay import ensure_folder, median, replay
+from editpulse.streaming.replay import READ_OPTIONS, ensure_folder, median, replay
 from editpulse.streaming.tables import newest_rows, store_changes
 from tests.compare import data_dir
 
@@ -113,6 +113,23 @@ def test_replay_reads_the_table_once_and_hands_over_slices_in_order(spark, tmp_p
     assert reads.value == 1000
 
 
+def test_large_tables_get_larger_slices_not_more_of_them(spark, tmp_path):
+    assert [streams.slices_of(rows) for rows in (0, 10, 5_000_000)] == [(4, 1), (4, 1), (5, 1)]
+    for rows in (18_000_000, 108_000_000, 10**10):
+        slices, files = streams.slices_of(rows)
+        assert slices <= 12 and slices * files * streams.FILE_ROWS >= rows
+    folder, sizes = str(tmp_path / "input"), []
+    ensure_folder(spark, folder)
+    stream = spark.readStream.schema("seq long").options(**READ_OPTIONS).parquet(folder)
+    query = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(sorted(r.seq for r in batch.collect()))).option(
+        "checkpointLocation", str(tmp_path / "checkpoint")).start()
+    try:
+        replay(spark.range(1000).toDF("seq"), "seq", folder, 4, lambda _: query.processAllAvailable(), files=3)
+    finally:
+        query.stop()
+    assert len(sizes) == 4 and sum(sizes, []) == list(range(1000))
+
+
 def test_state_of_a_stream_has_no_more_parts_than_cores_can_use(spark, tmp_path):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "40")
