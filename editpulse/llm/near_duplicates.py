@@ -9,8 +9,9 @@ prefix shingles have no partner.
 For the others, each shared shingle proposes one hub, and sets with the same hub are a family.
 Each set is first compared within the family of most of its shingles, which joins nearly all
 copies.  Then all pairs that are not yet in one component and share enough of their prefixes
-are compared.  Every comparison is exact, on whole sets, and only links that join two
-components leave a task.
+are compared.  Prefixes alone tell which sets can have a partner, and only their texts are
+fetched.  Every comparison is exact, on whole sets, and only links that join two components
+leave a task.
 """
 
 from __future__ import annotations
@@ -43,6 +44,9 @@ COUNTER_ROWS = 64
 BLOCK_SETS = 1500
 BLOCK_SHINGLES = 2_000_000
 
+#: Bits of the table that tells which documents' texts to fetch; 8 MB if all are in use.
+KEY_BITS = 1 << 25
+
 
 def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of all texts in a block, and the row of each; short texts are one shingle."""
@@ -149,37 +153,56 @@ def _whole_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(flat), np.concatenate(([0], np.cumsum(np.concatenate(sizes)))), np.concatenate(same)
 
 
-def _joining(group: pa.Table, prefixes: pa.Table) -> pa.Table:
-    """Of one or two blocks of a family, similar sets that join two components; a pair that adds nothing is left out.
+class _Family:
+    """One or two blocks of a family, and how many of the shingles that propose it each two sets share."""
+
+    def __init__(self, group: pa.Table):
+        self.same, self.component, self.block, self.n, self.p, self.total = (
+            group[c].to_numpy() for c in ("same", "component", "block", "n", "p", "total"))
+        self.one_block = group["low"][0].as_py() == group["high"][0].as_py()
+        lists = group["shingles"].combine_chunks()
+        self.size = lists.value_lengths().to_numpy()
+        holder = np.repeat(np.arange(len(self.same)), self.size)
+        shingle = lists.flatten().to_numpy()
+        order = np.argsort(shingle, kind="stable")
+        shingle, holder = shingle[order], holder[order]
+        self.met = np.zeros((len(self.same), len(self.same)), np.int32)
+        edges = np.flatnonzero(np.concatenate(([True], shingle[1:] != shingle[:-1], [True])))
+        for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+            if end - start > 1:
+                own = holder[start:end]
+                self.met[own[:, None], own] += 1
+
+    def partners(self, x: int) -> np.ndarray:
+        """Sets of other components that share enough shingles with set ``x`` to be similar."""
+        met, n, p, total = self.met[x], self.n, self.p, self.total
+        y = np.flatnonzero((met > 0) & (self.component != self.component[x]) & (self.one_block | (self.block != self.block[x])))
+        needed = np.maximum(-(-PERCENT * (n[x] + n[y]) // (100 + PERCENT)) - np.maximum(n[x] - p[x], n[y] - p[y]), 1)
+        # sets that share ``needed`` of ``total`` shingles share at least that part of them in some family
+        enough = (met[y] * total[x] >= needed * self.size[x]) | (met[y] * total[y] >= needed * self.size[y])
+        # no set is similar to one that is a third larger
+        return y[enough & (100 * np.minimum(n[x], n[y]) >= PERCENT * np.maximum(n[x], n[y]))]
+
 
-    ``prefixes`` has the shingles that propose the family, for the same sets.
-    """
+def _with_partner(group: pa.Table) -> pa.Table:
+    """The sets of a family that have to be compared with another one."""
+    family = _Family(group)
+    return group.filter(pa.array([len(family.partners(x)) > 0 for x in range(len(group))], pa.bool_()))
+
+
+def _joining(group: pa.Table) -> pa.Table:
+    """Of one or two blocks of a family, similar sets that join two components; a pair that adds nothing is left out."""
     flat, first, number = _whole_sets(group["text"].combine_chunks())
     # where a document id is repeated with another text, that text came along too
     right = np.flatnonzero(number == group["same"].to_numpy())
     right = right[np.unique(number[right], return_index=True)[1]]
     first, after = first[:-1][right], first[1:][right]
-    group, prefixes = group.drop_columns(["text"]).take(pa.array(right)), prefixes.sort_by("same")
-    same, component, block, n, p, total = (group[c].to_numpy() for c in ("same", "component", "block", "n", "p", "total"))
-    lists = prefixes["shingles"].combine_chunks()
-    size = np.diff(lists.offsets.to_numpy())
-    holder = np.repeat(np.arange(len(same)), size)
-    order = np.argsort(lists.flatten().to_numpy(), kind="stable")
-    shingle, holder = lists.flatten().to_numpy()[order], holder[order]
-    met = np.zeros((len(same), len(same)), np.int32)
-    edges = np.flatnonzero(np.concatenate(([True], shingle[1:] != shingle[:-1], [True])))
-    for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-        if end - start > 1:
-            own = holder[start:end]
-            met[own[:, None], own] += 1
-    one_block = group["low"][0].as_py() == group["high"][0].as_py()
-    component = np.unique(component, return_inverse=True)[1]
+    family = _Family(group.drop_columns(["text"]).take(pa.array(right)))
+    same, n = family.same, family.n
+    family.component = component = np.unique(family.component, return_inverse=True)[1]
     found = []
     for x in range(len(same)):
-        y = np.flatnonzero((met[x] > 0) & (component != component[x]) & (one_block | (block != block[x])))
-        needed = -(-PERCENT * (n[x] + n[y]) // (100 + PERCENT)) - np.maximum(n[x] - p[x], n[y] - p[y])
-        # sets that share ``needed`` of ``total`` shingles share at least that part of them in some family
-        y = y[(met[x, y] * total[x] >= np.maximum(needed, 1) * size[x]) | (met[x, y] * total[y] >= np.maximum(needed, 1) * size[y])]
+        y = family.partners(x)
         if len(y):
             own = flat[first[x]:after[x]]
             others = np.concatenate([flat[first[i]:after[i]] for i in y.tolist()])
@@ -192,43 +215,53 @@ def _joining(group: pa.Table, prefixes: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
-def _family_links(shared: DataFrame, texts: DataFrame, only_main: bool) -> DataFrame:
-    """Similar pairs of different components, enough to join all that have one.
+def _likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is in ``wanted``, and few others.
 
-    Shingles that propose the same hub are a family.  A set goes, whole, to the family of
-    most of its shingles or to all of its families.  There it is compared with the others,
-    in blocks, and only links that join two components leave the task.
+    The wanted keys' hashes are bits of a table of bounded size that every task holds, so
+    rows that a join would drop are dropped before they are shuffled for it.
     """
-    hubs = shared.groupBy("shingle").agg(F.min_by("same", F.xxhash64("same")).alias("family"))
-    held = stored(shared.join(hubs, "shingle").groupBy("family", "same").agg(
+    place = F.pmod(F.xxhash64(key), F.lit(KEY_BITS))
+    bits = wanted.select(place.alias("place")).groupBy(F.expr("place div 64").alias("_word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("_bits"))
+    placed = rows.withColumn("_place", place).withColumn("_word", F.expr("_place div 64"))
+    return placed.join(F.broadcast(bits), "_word").where(F.getbit("_bits", F.expr("cast(_place % 64 as int)")) == 1).select(*rows.columns)
+
+
+def _family_links(shared: DataFrame, found: DataFrame | None, holders: DataFrame, rows: DataFrame, only_main: bool) -> DataFrame:
+    """Similar pairs of different components, enough to join all that have one; ``found`` has the components so far.
+
+    Shingles that propose the same hub are a family; those that only one component holds are
+    settled.  A set goes to the family of most of its shingles or to all of its families.
+    There its prefix is compared with the others, in blocks.  Texts are fetched only for sets
+    that can have a partner; these are compared whole, and only links that join two
+    components leave the task.
+    """
+    named = shared.withColumn("component", F.col("same")) if found is None else shared.join(
+        found.withColumnRenamed("node", "same"), "same", "left").withColumn("component", F.coalesce("component", "same"))
+    hubs = named.groupBy("shingle").agg(F.min("component").alias("l"), F.max("component").alias("h"),
+                                        F.min_by("same", F.xxhash64("same")).alias("family")).where("l < h").drop("l", "h")
+    held = stored(named.join(hubs, "shingle").groupBy("family", "same").agg(
         F.collect_list("shingle").alias("shingles"), *[F.first(c).alias(c) for c in ("component", "n", "p")]), "shingle-families")
     totals = held.groupBy("same").agg(F.sum(F.size("shingles")).alias("total"),
                                       F.max_by("family", F.struct(F.size("shingles"), "family")).alias("main"))
-    member = held.select("family", "same", "component", "n", "p").join(totals, "same")
+    member = held.join(totals, "same")
     if only_main:
         member = member.where("family = main")
     blocks_of = member.groupBy("family").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).alias("n_blocks"),
         F.min("component").alias("l"), F.max("component").alias("h")).where("l < h").drop("l", "h")
-    # stored, so that Spark knows how small this is before it joins the texts
-    placed = stored(member.drop("main").join(blocks_of, "family")
-                    .withColumn("block", F.pmod(F.xxhash64("same"), "n_blocks"))
-                    .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
-                    .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-                    .drop("n_blocks", "other"), "shingle-blocks")
+    placed = (member.drop("main").join(blocks_of, "family")
+              .withColumn("block", F.pmod(F.xxhash64("same"), "n_blocks"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+              .drop("n_blocks", "other"))
     group = ["family", "low", "high"]
-    prefixes = held.select("family", "same", "shingles").join(placed.select(*group, "same"), ["family", "same"]).select(
-        *[F.col(c).alias(f"{c}_") for c in group], "same", "shingles")
-    return placed.join(texts, "same").groupBy(*group).cogroup(prefixes.groupBy(*[f"{c}_" for c in group])).applyInArrow(
-        _joining, "a long, b long")
-
-
-def _relabel(shared: DataFrame, found: DataFrame) -> DataFrame:
-    """Shared shingles with their sets' components; those that only one component holds are settled."""
-    named = shared.drop("component").join(found.withColumnRenamed("node", "same"), "same", "left").withColumn(
-        "component", F.coalesce("component", "same"))
-    unsettled = named.groupBy("shingle").agg(F.min("component").alias("l"), F.max("component").alias("h")).where("l < h")
-    return named.join(unsettled.select("shingle"), "shingle", "left_semi")
+    # stored, so that Spark knows how small this is before it joins the texts
+    likely = stored(placed.groupBy(*group).applyInArrow(_with_partner, placed.schema), "likely-near")
+    wanted = stored(holders.join(likely.select("same").distinct(), "same"), "likely-documents")
+    texts = _likely_among(rows, wanted, "doc_id").join(wanted, "doc_id").select("same", "text")
+    return likely.join(texts, "same").groupBy(*group).applyInArrow(_joining, "a long, b long")
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -248,16 +281,13 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
                     .where("l < h").drop("l", "h").distinct(), "shared-shingles")
     enough = 1 + F.floor(F.col("n") * MATCH_SHARES[0] * PERCENT / 100 - 1e-9)
     hopeful = stored(shared.groupBy("same", "n").count().where(F.col("count") >= enough).select("same"), "hopeful-sets")
-    shared = shared.join(hopeful, "same", "left_semi").withColumn("component", F.col("same"))
+    shared = stored(shared.join(hopeful, "same", "left_semi"), "shared-shingles")
 
     holders = stored(members.join(hopeful, "same", "left_semi").groupBy("same").agg(F.min("doc_id").alias("doc_id")), "set-holders")
-    texts = stored(rows.join(holders, "doc_id").select("same", "text"), "hopeful-texts")
 
-    links = None
-    found = hopeful.select(F.col("same").alias("node"), F.col("same").alias("component"))
+    links = found = None
     for only_main in (True, False):
-        shared = stored(_relabel(shared, found), "shared-shingles")
-        new = _family_links(shared, texts, only_main)
+        new = _family_links(shared, found, holders, rows, only_main)
         links = stored(new if links is None else links.union(new), "near-links")
         found = components(links)
 

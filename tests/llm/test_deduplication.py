@@ -46,6 +46,25 @@ def test_near_duplicates_equal_brute_force(documents, seed):
     assert {r[0]: (r[1], r[2]) for r in found} == classes(rows)
 
 
+def test_texts_are_fetched_only_for_possible_partners(documents, monkeypatch):
+    words = [f"w{i}" for i in range(500)]
+    short, more, copied = words[:200], words[200:300], words[300:]
+    # the second text shares most of its shingles with others, but is too long to be similar to them
+    rows = [(1, short), (2, short + more), (3, more), (4, copied), (5, copied[:-1] + ["changed"])]
+    fetched, store = [], near_duplicates.stored
+
+    def watched(df, name):
+        table = store(df, name)
+        if name == "likely-documents":
+            fetched.extend(row.doc_id for row in table.collect())
+        return table
+
+    monkeypatch.setattr(near_duplicates, "stored", watched)
+    found = near_duplicates.near_duplicate_classes(documents([(i, " ".join(text)) for i, text in rows])).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 2, 3: 3, 4: 4, 5: 4}
+    assert sorted(fetched) == [4, 5]
+
+
 def test_one_document_of_each_group_stays(documents):
     docs = documents([(1, "a b c d e f"), (2, "a b c d e f"), (3, None), (4, None), (None, "a b c d e f")])
     kept = near_duplicates.keep_one_of_each(docs)
